@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.jobs.daily_export import write_daily_csv
 from sprintloom.jobs.intake import load_workbook_records
-from sprintloom.operators.allocation import VALUE_COLUMNS, allocate_hours, daily_item_hours
+from sprintloom.operators.allocation import ITEM_SPAN, VALUE_COLUMNS, allocate_hours, item_rates
+from sprintloom.operators.intervals import expand_days
 from sprintloom.operators.kpis import kpi_panels
 from sprintloom.session import use_all_cores
-from sprintloom.sources.storage import write_csv, write_table
+from sprintloom.sources.storage import write_table
 
-DAILY_HOURS_COLUMNS = """
+_ITEM_COLUMNS = """
     pk_id sprint_id sprint_num num_weeks num_developers time_spent_value start_date end_date category_id
-    category_name item_value total_time_spent_value total_time_spent_hrs daily_time_spent_hrs work_date
+    category_name item_value total_time_spent_value total_time_spent_hrs daily_time_spent_hrs
 """.split()
 
 
 def export_daily_hours(items: DataFrame, dataset: str, output: str) -> DataFrame:
     """Write one dataset's hours per item and day to the CSV folder `<dataset>_daily_hours`, and return them."""
     items = items.where(F.col("dataset") == dataset)
-    daily = daily_item_hours(use_all_cores(allocate_hours(items), sized_like=items))
-    daily = daily.select(DAILY_HOURS_COLUMNS).withColumnRenamed("item_value", VALUE_COLUMNS[dataset])
-    write_csv(daily, output, f"{dataset}_daily_hours")
-    return daily
+    rates = item_rates(allocate_hours(items)).select(_ITEM_COLUMNS)
+    rates = rates.withColumnRenamed("item_value", VALUE_COLUMNS[dataset])
+    columns = [*rates.columns, "work_date"]
+    write_daily_csv(use_all_cores(rates, sized_like=items), ITEM_SPAN, columns, output, f"{dataset}_daily_hours")
+    return expand_days(rates, ITEM_SPAN)
 
 
 def report_kpis(workbook_files: DataFrame, output: str) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintloom.functions.numbers import is_positive, sum_or_zero
+from sprintloom.jobs.daily_export import write_daily_csv
 from sprintloom.jobs.intake import load_csv_records
-from sprintloom.operators.snapshots import daily_snapshot_hours, with_export_outcome
+from sprintloom.operators.intervals import expand_days
+from sprintloom.operators.snapshots import SNAPSHOT_SPAN, daily_snapshot_hours, snapshot_rates, with_export_outcome
 from sprintloom.session import use_all_cores
-from sprintloom.sources.storage import read_csv, write_csv, write_table
+from sprintloom.sources.storage import read_csv, write_table
 
 DAILY_HOURS_COLUMNS = """
     bbid bb_ref_category bb_ref_name snapshot_id snapshot_name snapshot_status snapshot_start_date
@@ -24,8 +26,9 @@ def export_daily_hours(csv_files: DataFrame, output: str) -> DataFrame:
     snapshots, sprints = (
         write_table(load_csv_records(csv_files, kind, output), output, kind) for kind in ("snapshots", "sprints")
     )
-    daily = daily_snapshot_hours(snapshots, sprints).select(DAILY_HOURS_COLUMNS)
-    return read_csv(daily.sparkSession, write_csv(daily, output, "daily_hours"), daily.schema)
+    rates = snapshot_rates(snapshots, sprints)
+    export = write_daily_csv(rates, SNAPSHOT_SPAN, DAILY_HOURS_COLUMNS, output, "daily_hours")
+    return read_csv(rates.sparkSession, export, expand_days(rates, SNAPSHOT_SPAN).select(DAILY_HOURS_COLUMNS).schema)
 
 
 def store_daily_hours(snapshots: DataFrame, sprints: DataFrame, output: str) -> DataFrame:

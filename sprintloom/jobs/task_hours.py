@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintloom.operators.allocation import allocate_hours
-from sprintloom.operators.joins import lookup_join
+from sprintloom.operators.joins import lookup_join, semi_join
 from sprintloom.operators.versions import changes_from, current_versions
-from sprintloom.session import checkpoint
 from sprintloom.sources.batch_table import BatchTable
 
 _TASK_COLUMNS = "pk_id exported_at sprint_id sprint_num num_weeks num_developers time_spent_value".split()
@@ -43,8 +42,7 @@ class TaskHoursTable:
         changes = self.changes.write(batch_id, changes.withColumn("batch_id", F.lit(batch_id)))
 
         history = self.changes.read_all(batch_id + 1).drop("batch_id")
-        touched = lookup_join(history, changes.select("sprint_id").distinct(), ["sprint_id"])
-        members = checkpoint(current_versions(touched)).withColumn("dataset", F.lit("tasks"))
+        members = current_versions(semi_join(history, changes, ["sprint_id"])).withColumn("dataset", F.lit("tasks"))
         self.hours.write(batch_id, allocate_hours(members).select(*_HOURS_COLUMNS, F.lit(batch_id).alias("batch_id")))
 
     def merge_by_year(self, tasks: DataFrame) -> None:

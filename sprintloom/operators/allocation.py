@@ -6,9 +6,10 @@ Features and tasks describe the same work twice, so each `dataset` gets a sprint
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.functions.dates import daily_rate
 from sprintloom.functions.numbers import finite, is_positive
 from sprintloom.operators.groups import with_group_total
-from sprintloom.operators.intervals import Span, spread_over_days
+from sprintloom.operators.intervals import Span
 
 HOURS_PER_DEVELOPER = 40
 ITEM_SPAN = Span("start_date", "end_date")
@@ -52,7 +53,8 @@ def allocate_hours(items: DataFrame, hours_per_developer: Column | float = HOURS
     return totalled.withColumn("total_time_spent_hrs", share * hours_per_developer * F.col("num_developers"))
 
 
-def daily_item_hours(allocated: DataFrame) -> DataFrame:
-    """One row per allocated item with hours and `work_date`, with that day's `daily_time_spent_hrs`."""
-    with_hours = allocated.where(F.col("total_time_spent_hrs") != 0)
-    return spread_over_days(with_hours, ITEM_SPAN, "total_time_spent_hrs", "daily_time_spent_hrs")
+def item_rates(allocated: DataFrame) -> DataFrame:
+    """The allocated items that have hours and days, each with `daily_time_spent_hrs`, its hours per day."""
+    hours = F.col("total_time_spent_hrs")
+    worked = allocated.where((hours != 0) & ITEM_SPAN.has_days)
+    return worked.withColumn("daily_time_spent_hrs", daily_rate(hours, *ITEM_SPAN.bounds))

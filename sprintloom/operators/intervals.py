@@ -100,7 +100,8 @@ def load_segments(df: DataFrame, keys: Sequence[str], span: Span, amount: str, s
     intervals = merge_equal_intervals(df, keys, span, amount)
     intervals = intervals.withColumn("_alone", F.count("*").over(Window.partitionBy(*keys)) == 1)
     start, end = span.bounds
-    pieces = intervals.withColumn("_day", F.explode(_count_from_zero(F.when(F.col("_alone"), 1).otherwise(span.n_days))))
+    n_pieces = F.when(F.col("_alone"), 1).otherwise(span.n_days)
+    pieces = intervals.withColumn("_day", F.explode(_count_from_zero(n_pieces)))
     first_day = F.date_add(start, "_day")
     last_day = F.when(F.col("_alone"), end).otherwise(first_day)
     segments = pieces.groupBy(*keys, first_day.alias(segment.start), last_day.alias(segment.end))

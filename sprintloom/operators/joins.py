@@ -51,6 +51,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return equi_join(facts, lookup, keys, how, right_is_unique=True)
 
 
+def semi_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose keys occur in `lookup`."""
+    if fits_broadcast(lookup.select(*keys)) or fits_broadcast(facts):
+        return facts.join(lookup.select(*keys), list(keys), "left_semi")
+    return lookup_join(facts, lookup.select(*keys).distinct(), keys)
+
+
 def interval_join(
     points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str, bin_days: int = 16
 ) -> DataFrame:
@@ -84,7 +91,8 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n
 def _salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, right_is_unique: bool
 ) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(left, None if right_is_unique else right, keys))
+    can_match = F.lit(True) if nulls_match else reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+    hot_keys = F.broadcast(_hot_keys(left, None if right_is_unique else right, keys, can_match))
 
     def salted(side: DataFrame, name: str) -> DataFrame:
         # The input partition tells identical rows apart, and unlike a random number or a row
@@ -92,7 +100,7 @@ def _salted_join(
         origin = F.spark_partition_id()
         draw = origin if right_is_unique else F.hash(origin, *side.columns)
         marked = _join_on(side, hot_keys, keys, "left", nulls_match=True)
-        n_pieces, copied = F.coalesce("_n_pieces", F.lit(1)), F.col("_copied_side").eqNullSafe(name)
+        n_pieces, copied = F.coalesce("_n_pieces", F.lit(1)), F.col("_copied_side").eqNullSafe(name) & can_match
         salts = F.when(copied, F.sequence(F.lit(0), n_pieces - 1)).otherwise(F.array(F.pmod(draw, n_pieces)))
         return marked.select(*side.columns, copied.alias(f"_{name}_copied"), F.explode(salts).alias("_salt"))
 
@@ -102,14 +110,15 @@ def _salted_join(
     return joined.where(paired | ~F.coalesce("_left_copied", "_right_copied"))
 
 
-def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str], can_match: Column) -> DataFrame:
     """The keys that need several pieces. There are at most two per task, whatever the size of the input."""
     rows = left.select(*keys, F.lit(True).alias("_is_left"))
     if right is not None:
         rows = rows.unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
     n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    n_pairs = F.when(can_match, n_left.cast("double") * n_right).otherwise(0)
     per_key = rows.groupBy(*keys).agg(
-        (n_left.cast("double") * n_right + n_left + n_right).alias("_work"),
+        (n_pairs + n_left + n_right).alias("_work"),
         F.greatest(n_left, n_right).alias("_n_split_rows"),
         F.when(n_left >= n_right, "right").otherwise("left").alias("_copied_side"),
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.functions.dates import daily_rate
 from sprintloom.functions.numbers import finite, is_positive, tagged_number
-from sprintloom.operators.intervals import Span, spread_over_days
+from sprintloom.operators.intervals import Span, expand_days
 from sprintloom.operators.joins import equi_join, lookup_join
 
 SNAPSHOT_SPAN = Span("snapshot_start_date", "snapshot_end_date")
@@ -28,16 +29,21 @@ def with_sprint_known(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:
     return matched.withColumn("sprint_known", F.col("sprint_known").isNotNull())
 
 
-def daily_snapshot_hours(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:
-    """One row per usable snapshot, matching sprint row and `work_date`, with that day's `exp_person_hours`.
+def snapshot_rates(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:
+    """One row per usable snapshot and matching sprint row, with `exp_person_hours`, its hours per day.
 
-    Sprints are joined first, so the many daily rows never pass through a shuffle. A snapshot without
-    a sprint id matches a sprint row without one, and both sides' `engagement_id` get _x and _y.
+    A snapshot without a sprint id matches a sprint row without one. The snapshot's `engagement_id`
+    gets the suffix _x, and the sprint's _y.
     """
     details = sprints.withColumnRenamed("pkid", "snapshot_id").withColumn("budget_hours", finite(F.col("budget_hours")))
     numbered = with_sprint_number(usable_snapshots(snapshots))
     enriched = equi_join(numbered, details, ["snapshot_id"], nulls_match=True)
-    return spread_over_days(enriched, SNAPSHOT_SPAN, "person_hours", "exp_person_hours")
+    return enriched.withColumn("exp_person_hours", daily_rate(F.col("person_hours"), *SNAPSHOT_SPAN.bounds))
+
+
+def daily_snapshot_hours(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:
+    """The `snapshot_rates` repeated for each `work_date`. Days come last, so they never pass through a shuffle."""
+    return expand_days(snapshot_rates(snapshots, sprints), SNAPSHOT_SPAN)
 
 
 def with_export_outcome(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:

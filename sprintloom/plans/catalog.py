@@ -24,7 +24,9 @@ from sprintloom.plans import (
     workload,
 )
 
-TOPICS = (files, snapshots, workload, tags, sprints, work_items, kpis, corpus, terms, features, models, followups, streams)
+_EFFORT_TOPICS = (snapshots, workload, tags, sprints, work_items, kpis)
+_TEXT_TOPICS = (corpus, terms, features, models, followups)
+TOPICS = (files, *_EFFORT_TOPICS, *_TEXT_TOPICS, streams)
 
 Query = Callable[..., DataFrame]
 

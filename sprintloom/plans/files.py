@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sprintloom.jobs.intake import load_csv_records, load_workbook_records, screen_deliveries
 from sprintloom.operators.corpus import TEXT_FIELDS
 from sprintloom.session import output_folder
-from sprintloom.sources.csv_files import infer_column_types
+from sprintloom.sources.csv_files import infer_column_types, infer_layout, read_csv_records
 from sprintloom.sources.deliveries import read_deliveries
 from sprintloom.sources.storage import read_csv, write_csv
 from sprintloom.sources.tables import read_table
@@ -36,6 +36,12 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_deliveries(spark, data_dir, "csv_files"))
 
 
+def sprint_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the sprint CSV files without a declared layout: every column that they have, in its inferred type."""
+    csv_files = read_deliveries(spark, data_dir, "csv_files")
+    return read_csv_records(csv_files, "sprints", infer_layout(csv_files, "sprints"))
+
+
 def file_intake_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every delivered file a status and quarantine the unusable ones, so that none vanishes unnoticed."""
     csv_files, workbook_files = (read_deliveries(spark, data_dir, name) for name in ("csv_files", "workbook_files"))

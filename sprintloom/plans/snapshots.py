@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sprintloom.functions.numbers import finite, is_not_zero, is_positive
+from sprintloom.functions.numbers import finite, is_not_zero, is_positive, sum_or_zero
 from sprintloom.jobs.snapshot_hours import audit_rejects, export_daily_hours, store_daily_hours
 from sprintloom.operators.intervals import spread_over_days
 from sprintloom.operators.joins import equi_join
-from sprintloom.operators.snapshots import SNAPSHOT_SPAN, with_sprint_number
+from sprintloom.operators.snapshots import SNAPSHOT_SPAN, usable_snapshots, with_sprint_number
+from sprintloom.operators.versions import latest_versions
 from sprintloom.plans.inputs import read_usable_snapshots
 from sprintloom.session import output_folder, use_all_cores
 from sprintloom.sources.deliveries import read_deliveries
@@ -45,6 +46,24 @@ def snapshot_reject_audit(spark: SparkSession, data_dir: str, output: str | None
     return audit_rejects(snapshots, sprints, output_folder(spark, output))
 
 
+def repeated_export_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per engagement how far copies and superseded exports of a block inflate the booked hours.
+
+    The daily hours count every snapshot row. This sets them against counting each block's latest export once.
+    """
+    snapshots = read_table(spark, data_dir, "block_snapshots")
+    latest = latest_versions(snapshots, "bbid", "exported_at").withColumn("is_latest", F.lit(True))
+    rows = usable_snapshots(snapshots.withColumn("is_latest", F.lit(False)).unionByName(latest))
+    is_latest, hours = F.col("is_latest"), F.col("person_hours")
+    engagements = rows.groupBy("engagement_id").agg(
+        F.count_if(~is_latest).alias("n_rows"),
+        F.count_if(is_latest).alias("n_latest"),
+        sum_or_zero(F.when(~is_latest, hours)).alias("booked_hours"),
+        sum_or_zero(F.when(is_latest, hours)).alias("latest_hours"),
+    )
+    return engagements.withColumn("inflation", F.try_divide("booked_hours", "latest_hours"))
+
+
 def spread_signed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread uncleaned hours over their days, so that negative corrections and unknown hours stay visible."""
     snapshots = read_table(spark, data_dir, "block_snapshots").where(is_not_zero(F.col("person_hours")))

@@ -69,7 +69,8 @@ def solution_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = F.col("person_hours") / SNAPSHOT_SPAN.n_days * F.col("days_in_period")
     months = split_by_period(exported, SNAPSHOT_SPAN, "month").groupBy(*keys, "month_start")
     months = months.agg(F.sum(hours).alias("month_hours"), F.count_distinct("bbid").alias("n_blocks"))
-    return months.withColumn("hours_to_date", F.sum("month_hours").over(Window.partitionBy(*keys).orderBy("month_start")))
+    so_far = Window.partitionBy(*keys).orderBy("month_start")
+    return months.withColumn("hours_to_date", F.sum("month_hours").over(so_far))
 
 
 def calendar_span(spark: SparkSession, data_dir: str) -> DataFrame:

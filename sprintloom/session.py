@@ -48,6 +48,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """As `checkpoint`, but as a Parquet table: later joins see its real size and read only their columns."""
+    path = output_folder(df.sparkSession, None)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of `df`; no job is run to get it."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -64,9 +71,15 @@ def use_all_cores(df: DataFrame, sized_like: DataFrame | None = None) -> DataFra
     An input with at least one file split per core is parallel already and is not shuffled. Spark
     cannot estimate the size of a join, so for one, name the table that it is `sized_like`.
     """
+    if _is_small(df if sized_like is None else sized_like):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df
+
+
+def deal_evenly(df: DataFrame, sized_like: DataFrame) -> DataFrame:
+    """Deal out rows that a few tasks made in very uneven numbers, to at least as many tasks as there are cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df if sized_like is None else sized_like)
-    return df if size >= cores * _sql_settings(df).filesMaxPartitionBytes() else df.repartition(cores)
+    return df.repartition(cores if _is_small(sized_like) else max(cores, shuffle_partitions(df)))
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -81,5 +94,10 @@ def run_side_by_side(spark: SparkSession, step: Callable, arguments: Sequence) -
         return [call.result() for call in running]
 
 
+def _is_small(df: DataFrame) -> bool:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(df) < cores * _sql_settings(df).filesMaxPartitionBytes()
+
+
 def _sql_settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()

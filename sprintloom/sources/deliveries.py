@@ -69,4 +69,5 @@ def null_if_missing(cell: Column) -> Column:
 
 
 def _by_kind(headers: Mapping[str, list[str]]) -> Column:
-    return F.coalesce(*(F.when(F.col("kind") == kind, F.lit(names)) for kind, names in headers.items()))
+    choices = (F.when(F.col("kind") == kind, F.lit(names)) for kind, names in headers.items())
+    return F.coalesce(*choices).cast("array<string>")

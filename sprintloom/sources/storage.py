@@ -1,7 +1,8 @@
 """Writing and reading results on any file system that Spark reaches.
 
 A write replaces the earlier result of the same name, so running a job again, also after a stop,
-leaves one complete copy. Nothing else in the output location is touched.
+leaves one complete copy. Nothing else in the output location is touched, and a folder of that name
+that holds anything but Spark's own part files is never replaced.
 """
 
 import posixpath
@@ -20,10 +21,10 @@ _CSV_DIALECT = {
 }
 
 
-def write_table(df: DataFrame, output: str, name: str) -> DataFrame:
+def write_table(df: DataFrame, output: str, name: str, **options: str | int) -> DataFrame:
     """Store `df` as the Parquet table `<output>/<name>` and return the stored rows."""
-    path = posixpath.join(output, name)
-    df.write.mode("overwrite").parquet(path)
+    path = _result_folder(df.sparkSession, output, name)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -32,7 +33,7 @@ def write_csv(df: DataFrame, output: str, name: str, separator: str = ",") -> st
 
     Null and empty text both become an empty cell, and timestamps are written to the second.
     """
-    path = posixpath.join(output, name)
+    path = _result_folder(df.sparkSession, output, name)
     writer = df.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
     writer.csv(path, sep=separator, emptyValue="")
     return path
@@ -40,7 +41,8 @@ def write_csv(df: DataFrame, output: str, name: str, separator: str = ",") -> st
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
     """Read what `write_csv` wrote. A header or a cell that does not fit the schema is an error."""
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
+    # Left at its default, charToEscapeQuoteEscaping is NUL, and NUL would vanish from quoted cells.
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, charToEscapeQuoteEscaping='"')
     return reader.csv(path, sep=separator, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
@@ -64,6 +66,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def _result_folder(spark: SparkSession, output: str, name: str) -> str:
+    path = posixpath.join(output, name)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        parts_and_markers = file_system.globStatus(location.suffix("/{part-,_,.}*"))
+        if len(file_system.listStatus(location)) > len(parts_and_markers):
+            raise FileExistsError(f"{path} holds files that are not an earlier result. Choose another output location.")
+    return path
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sprintloom.session import estimated_bytes
 from sprintloom.sources.storage import is_complete, is_folder, write_table
 from sprintloom.sources.tables import SCHEMAS, read_table, table_path
 
@@ -14,6 +15,8 @@ from sprintloom.sources.tables import SCHEMAS, read_table, table_path
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_MIN_BYTES_PER_FILE = 2**16
+
 
 class StreamJob(ABC):
     """Keeps the tables in one output location current, batch by batch.
@@ -65,7 +68,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, output: str) ->
     if not is_folder(spark, path):
         path = posixpath.join(output, "backlog")
         if not is_complete(spark, path):
-            write_table(read_table(spark, data_dir, name).repartition(BACKLOG_BATCHES), output, "backlog")
+            _cut_into_files(read_table(spark, data_dir, name), output)
     n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
     files_per_batch = min(math.ceil(n_files / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _cut_into_files(table: DataFrame, output: str) -> None:
+    """Write the rows as they are, in files small enough to give each core one in every batch."""
+    most_files = estimated_bytes(table) // (BACKLOG_BATCHES * _MIN_BYTES_PER_FILE) + 1
+    n_files = BACKLOG_BATCHES * min(table.sparkSession.sparkContext.defaultParallelism, most_files)
+    write_table(table, output, "backlog", maxRecordsPerFile=math.ceil(table.count() / n_files))

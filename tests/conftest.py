@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from sprintloom.session import build_session
+from sprintloom.sources.tables import literal_table
+from tests.awkward_tables import STOP_WORDS, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
         "spark.log.level": "ERROR",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
@@ -32,3 +35,33 @@ def without_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging small tasks, so that the balance between them shows."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(data_dir)
+    return str(data_dir)
+
+
+@pytest.fixture(scope="session")
+def stop_words(spark):
+    return literal_table(spark, [(word,) for word in STOP_WORDS], "word string")

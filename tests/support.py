@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -7,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sprintloom.plans.catalog import sql_definitions
-from sprintloom.sources.tables import SCHEMAS, table_path
+from sprintloom.sources.batch_table import BatchTable
+from sprintloom.sources.tables import SCHEMAS, literal_table, table_path
 
 
 def rows_of(df, *columns):
@@ -24,6 +28,12 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def evaluate(spark, function, values, data_type="string"):
+    """A column function's result for each of the values, by value."""
+    table = literal_table(spark, [(value,) for value in values], f"value {data_type}")
+    return dict(table.select("value", function(F.col("value"))).collect())
+
+
 def write_input(data_dir, name, rows, part=None):
     """Store dicts as an input table, or as one more `part` file of it. Columns that a dict lacks are null."""
     path = Path(table_path(str(data_dir), name))
@@ -68,9 +78,29 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stopping_during_write(table_name, batch_id):
+    """Expect the job inside to die when it has written a batch's files but not yet marked them as complete."""
+    write = BatchTable.write
+
+    def write_and_stop(table, written_id, rows):
+        stored = write(table, written_id, rows)
+        if (table.name, written_id) == (table_name, batch_id):
+            Path(table.output, table.name, f"batch={batch_id}", "_SUCCESS").unlink()
+            raise RuntimeError("stopped for the test")
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(BatchTable, "write", write_and_stop)
+        yield
+
+
 def _comparable(table):
     """Lists of text joined into text, and rows sorted by their exact columns before their rounded doubles."""
-    columns = [pc.binary_join(column, "\0") if pa.types.is_list(column.type) else column for column in table.columns]
+    columns = [
+        pc.binary_join(column.cast(pa.list_(pa.string())), "\0") if pa.types.is_list(column.type) else column
+        for column in table.columns
+    ]
     exact = [column for column in columns if not pa.types.is_floating(column.type)]
     rounded = [column.cast(pa.float32()) for column in columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(number): column for number, column in enumerate(exact + rounded)})
