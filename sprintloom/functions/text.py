@@ -50,6 +50,11 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{_spelled_out(WHITE_SPACE)}]"), "")
 
 
+def split_at_spaces(text: Column) -> Column:
+    """As `split_words`, but faster, for text whose only white space is the ordinary space."""
+    return F.array_remove(F.split(text, " "), "")
+
+
 def split_on(text: Column, separator: str) -> Column:
     """The pieces between occurrences of a literal separator; empty pieces stay."""
     return F.split(text, _spelled_out(separator))

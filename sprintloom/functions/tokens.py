@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sprintloom.functions.text import split_words
+from sprintloom.functions.text import split_at_spaces
 
 # Endings of English contractions and possessives.
 CLITICS = ("'s", "n't", "'ll", "'re", "'ve", "'d", "'m")
@@ -44,7 +44,7 @@ def tokenize(text: Column) -> Column:
 
     No character is lost: "$40 'couldn't'" gives $, 40, ', could, n't and '.
     """
-    return split_words(_space_out_affixes(text))
+    return split_at_spaces(_space_out_affixes(text))
 
 
 def tokenize_with_exceptions(text: Column) -> Column:
@@ -52,7 +52,7 @@ def tokenize_with_exceptions(text: Column) -> Column:
 
     "cannot ship 10gb" gives can, not, ship, 10 and gb; "dont" gives do and nt.
     """
-    return split_words(F.regexp_replace(_space_out_affixes(text), _SPECIAL_HEAD, "$0 "))
+    return split_at_spaces(F.regexp_replace(_space_out_affixes(text), _SPECIAL_HEAD, "$0 "))
 
 
 def token_pairs(tokens: Column) -> Column:

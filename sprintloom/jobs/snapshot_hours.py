@@ -26,7 +26,7 @@ def export_daily_hours(csv_files: DataFrame, output: str) -> DataFrame:
     snapshots, sprints = (
         write_table(load_csv_records(csv_files, kind, output), output, kind) for kind in ("snapshots", "sprints")
     )
-    rates = snapshot_rates(snapshots, sprints)
+    rates = snapshot_rates(snapshots, sprints, sprints_may_repeat=True)
     export = write_daily_csv(rates, SNAPSHOT_SPAN, DAILY_HOURS_COLUMNS, output, "daily_hours")
     return read_csv(rates.sparkSession, export, expand_days(rates, SNAPSHOT_SPAN).select(DAILY_HOURS_COLUMNS).schema)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintloom.operators.allocation import allocate_hours
+from sprintloom.operators.history import near_keys
 from sprintloom.operators.joins import lookup_join, semi_join
 from sprintloom.operators.versions import changes_from, current_versions
 from sprintloom.sources.batch_table import BatchTable
@@ -41,7 +42,7 @@ class TaskHoursTable:
         changes = changes_from(tasks.select(_TASK_COLUMNS), self.changes.read_all(batch_id), "pk_id", "exported_at")
         changes = self.changes.write(batch_id, changes.withColumn("batch_id", F.lit(batch_id)))
 
-        history = self.changes.read_all(batch_id + 1).drop("batch_id")
+        history = near_keys(self.changes.read_all(batch_id + 1), changes, "sprint_id").drop("batch_id")
         members = current_versions(semi_join(history, changes, ["sprint_id"])).withColumn("dataset", F.lit("tasks"))
         self.hours.write(batch_id, allocate_hours(members).select(*_HOURS_COLUMNS, F.lit(batch_id).alias("batch_id")))
 

@@ -9,8 +9,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sprintloom.functions.text import split_words
+from sprintloom.functions.text import split_at_spaces
 from sprintloom.functions.tokens import tokenize, with_pairs
+from sprintloom.functions.vectors import vector_entries
 from sprintloom.operators.terms import count_terms, most_frequent
 from sprintloom.sources.storage import write_table
 from sprintloom.sources.tables import literal_table
@@ -35,7 +36,7 @@ class FeatureSet:
 
 
 COUNTS = FeatureSet("counts", tokenize, 30)
-TFIDF = FeatureSet("tfidf", split_words, 30, idf_weighted=True)
+TFIDF = FeatureSet("tfidf", split_at_spaces, 30, idf_weighted=True)
 BIGRAMS = FeatureSet("bigrams", tokenize, 2_000, token_pairs=True)
 
 
@@ -45,13 +46,6 @@ def choose_vocabulary(counts: DataFrame, n_terms: int) -> DataFrame:
     return kept.withColumn("term_index", F.row_number().over(Window.orderBy("term")) - 1)
 
 
-def vector_entries(vector: Column | str) -> tuple[Column, Column]:
-    """The stored indices and values of an MLlib vector, sparse or dense, as two arrays."""
-    parts = F.unwrap_udt(vector)
-    every_index = F.sequence(F.lit(0), F.size(parts["values"]) - 1)
-    return F.coalesce(parts["indices"], every_index), parts["values"]
-
-
 @dataclass(frozen=True)
 class Vectorizer:
     """A feature set fitted to a corpus: its terms in index order, each with its inverse document frequency."""
@@ -91,7 +85,7 @@ class Vectorizer:
 
     def transform_to_rows(self, documents: DataFrame) -> DataFrame:
         """The vectors in long form: a row with `term_index`, `term`, `idf` and `weight` per term in a document."""
-        entries = F.inline(F.arrays_zip(*vector_entries("features"))).alias("term_index", "weight")
+        entries = F.inline(F.arrays_zip(*vector_entries(F.col("features")))).alias("term_index", "weight")
         rows = self.transform(documents).select(*documents.columns, entries)
         terms, idf = F.lit(self.terms).cast("array<string>"), F.lit(self.idf).cast("array<double>")
         return rows.withColumns({"term": F.get(terms, "term_index"), "idf": F.get(idf, "term_index")})

@@ -1,0 +1,27 @@
+"""Reading only the part of a long stored history that a new batch can concern."""
+
+import operator
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sprintloom.session import is_small
+
+_KEY_RANGES = 32
+
+
+def near_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A part of `history` that holds every row whose integer `key` occurs in `batch`.
+
+    The batch's keys are covered with a few ranges, which become a filter on the scan. Ids mostly
+    rise over time, so Parquet's statistics then rule out most files of earlier batches. A short
+    history is cheaper to read whole.
+    """
+    if is_small(history):
+        return history
+    bounds, value = (F.min(key), F.max(key)), F.col(key)
+    lowest, highest = batch.agg(*bounds).first()
+    stretch = F.width_bucket(value, F.lit(lowest), F.lit(highest), _KEY_RANGES)
+    ranges = batch.where(value.isNotNull()).groupBy(stretch).agg(*bounds).collect()
+    return history.where(reduce(operator.or_, (value.between(low, high) for _, low, high in ranges), F.lit(False)))

@@ -29,7 +29,7 @@ def with_sprint_known(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:
     return matched.withColumn("sprint_known", F.col("sprint_known").isNotNull())
 
 
-def snapshot_rates(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:
+def snapshot_rates(snapshots: DataFrame, sprints: DataFrame, sprints_may_repeat: bool = False) -> DataFrame:
     """One row per usable snapshot and matching sprint row, with `exp_person_hours`, its hours per day.
 
     A snapshot without a sprint id matches a sprint row without one. The snapshot's `engagement_id`
@@ -37,7 +37,7 @@ def snapshot_rates(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:
     """
     details = sprints.withColumnRenamed("pkid", "snapshot_id").withColumn("budget_hours", finite(F.col("budget_hours")))
     numbered = with_sprint_number(usable_snapshots(snapshots))
-    enriched = equi_join(numbered, details, ["snapshot_id"], nulls_match=True)
+    enriched = equi_join(numbered, details, ["snapshot_id"], nulls_match=True, right_is_unique=not sprints_may_repeat)
     return enriched.withColumn("exp_person_hours", daily_rate(F.col("person_hours"), *SNAPSHOT_SPAN.bounds))
 
 

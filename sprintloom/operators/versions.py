@@ -7,7 +7,9 @@ same row with `sign` -1 withdraws it. Results that are sums can be updated from
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.operators.history import near_keys
 from sprintloom.operators.ranking import top_rows_per_group
+from sprintloom.session import fits_broadcast
 
 
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -17,15 +19,20 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
 
 def changes_from(arrivals: DataFrame, history: DataFrame, key: str, version: str) -> DataFrame:
     """The changes that `arrivals` add to `history`; rows that are not newer than what it holds add none."""
-    record = F.struct(*arrivals.columns)
-    offered = latest_versions(arrivals, key, version)
-    entered = history.where(F.col("sign") == 1).join(offered.select(key), key, "left_semi")
-    held = latest_versions(entered, key, version).select(key, record.alias("_old"))
-    pairs = offered.select(key, record.alias("_new")).join(held, key, "left")
+    entered = near_keys(history, arrivals, key).where(F.col("sign") == 1)
+    if fits_broadcast(arrivals.select(key)):
+        entered = entered.join(arrivals.select(key), key, "left_semi")
 
-    new, old = F.col("_new"), F.col("_old")
+    # With the version as its first field, the greatest record is the latest one.
+    record = F.struct(version, *(name for name in arrivals.columns if name not in (key, version)))
+    offered, held = arrivals.select(key, record.alias("new")), entered.select(key, record.alias("old"))
+    both = offered.unionByName(held, allowMissingColumns=True)
+    latest = both.groupBy(key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+
+    new, old = F.col("new"), F.col("old")
     changes = F.array_compact(F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1))))
-    return pairs.where(old.isNull() | (new[version] > old[version])).select(F.inline(changes))
+    changed = latest.where(old.isNull() | (new[version] > old[version])).select(key, F.inline(changes))
+    return changed.select(*arrivals.columns, "sign")
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintloom.functions import tokens
-from sprintloom.functions.text import normalize, split_words
+from sprintloom.functions.text import normalize, split_at_spaces
 from sprintloom.operators.corpus import count_classes, with_prepared_text
 from sprintloom.operators.ranking import row_at, top_rows
 from sprintloom.operators.reshape import columns_to_rows
 from sprintloom.plans.inputs import read_content_words, read_documents, read_prepared_documents
 from sprintloom.session import use_all_cores
-from sprintloom.sources.tables import read_table
+from sprintloom.sources.tables import read_stop_words
 
 
 def labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +54,15 @@ def tokenize_with_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_first_rows(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
     """Preview the first documents by bbid beside their prepared text."""
     first = top_rows(read_documents(spark, data_dir), ["bbid"], n_rows, "row_index", first_rank=0)
-    prepared = with_prepared_text(first, read_table(spark, data_dir, "stop_words"))
+    prepared = with_prepared_text(first, read_stop_words(spark, data_dir))
     return prepared.select("row_index", "bbid", "label", "doc_text", "text_processed")
 
 
 def corpus_row_at(spark: SparkSession, data_dir: str, position: int = 5) -> DataFrame:
     """Show the tokens of the document at one position under both ways of tokenising, as a spot check."""
     document = row_at(read_documents(spark, data_dir), ["bbid"], position)
-    prepared, text = with_prepared_text(document, read_table(spark, data_dir, "stop_words")), F.col("text_processed")
-    methods = {"split": split_words(text), "rules": tokens.tokenize(text)}
+    prepared, text = with_prepared_text(document, read_stop_words(spark, data_dir)), F.col("text_processed")
+    methods = {"split": split_at_spaces(text), "rules": tokens.tokenize(text)}
     by_method = columns_to_rows(prepared.withColumns(methods), ["bbid"], list(methods), "method", "tokens")
     listed = by_method.select("*", F.posexplode("tokens").alias("token_index", "token"))
     return listed.select("method", "token_index", "bbid", "token")

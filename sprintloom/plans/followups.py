@@ -11,7 +11,7 @@ from sprintloom.operators.ranking import top_rows_per_group
 from sprintloom.operators.terms import by_frequency, count_occurrences
 from sprintloom.plans.inputs import read_documents, read_usable_snapshots
 from sprintloom.session import use_all_cores
-from sprintloom.sources.tables import read_table
+from sprintloom.sources.tables import read_stop_words, read_table
 
 
 def followup_effort_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def followup_effort_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def predicted_followup_hours(spark: SparkSession, data_dir: str, forest: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Show per engagement the hours on blocks that are known, or by the model expected, to need a follow-up."""
-    requests, stop_words = read_table(spark, data_dir, "feature_requests"), read_table(spark, data_dir, "stop_words")
+    requests, stop_words = read_table(spark, data_dir, "feature_requests"), read_stop_words(spark, data_dir)
     scored = score_unreviewed(requests, stop_words, train_model(requests, stop_words, forest))
     known = labeled(read_documents(spark, data_dir)).select("bbid", "label")
     verdicts = known.unionByName(scored.select("bbid", "probability"), allowMissingColumns=True)
@@ -49,7 +49,7 @@ def category_top_words(spark: SparkSession, data_dir: str, n_words: int = 20) ->
     categories = read_table(spark, data_dir, "block_snapshots").select("bbid", "bb_ref_category").dropna().distinct()
     documents = read_documents(spark, data_dir)
     placed = use_all_cores(documents.join(categories, "bbid"), sized_like=documents)
-    worded = with_content_words(placed, read_table(spark, data_dir, "stop_words"))
+    worded = with_content_words(placed, read_stop_words(spark, data_dir))
     counts = count_occurrences(worded, F.col("words"), ["bb_ref_category"])
     top = top_rows_per_group(counts, ["bb_ref_category"], by_frequency(), n_words, "word_rank")
     return top.select("bb_ref_category", "word_rank", F.col("term").alias("word"), "n_occurrences")

@@ -6,7 +6,7 @@ from sprintloom.operators.allocation import as_work_items
 from sprintloom.operators.corpus import as_documents, with_content_words, with_prepared_text
 from sprintloom.operators.snapshots import usable_snapshots
 from sprintloom.session import use_all_cores
-from sprintloom.sources.tables import read_table
+from sprintloom.sources.tables import read_stop_words, read_table
 
 
 def read_usable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +28,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with each document's unstemmed content `words`."""
     documents = use_all_cores(read_documents(spark, data_dir))
-    return with_content_words(documents, read_table(spark, data_dir, "stop_words")).drop("doc_text")
+    return with_content_words(documents, read_stop_words(spark, data_dir)).drop("doc_text")
 
 
 def read_prepared_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus as the models take it: `bbid`, `label` and `text_processed`."""
     documents = use_all_cores(read_documents(spark, data_dir))
-    return with_prepared_text(documents, read_table(spark, data_dir, "stop_words")).drop("doc_text")
+    return with_prepared_text(documents, read_stop_words(spark, data_dir)).drop("doc_text")

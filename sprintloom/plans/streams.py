@@ -7,7 +7,7 @@ from sprintloom.functions.numbers import sum_or_zero
 from sprintloom.jobs.classification import has_model, load_model, store_model, train_model
 from sprintloom.learning.forest import DEFAULT_FOREST, ForestSettings
 from sprintloom.session import output_folder
-from sprintloom.sources.tables import read_table
+from sprintloom.sources.tables import read_stop_words, read_table
 from sprintloom.streaming.requests import ScoringStream, WordCountStream
 from sprintloom.streaming.snapshots import CategoryLoadStream, DailyHoursStream
 from sprintloom.streaming.stream_job import stream_table
@@ -45,7 +45,7 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str, output: str | Non
 
 def stream_class_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the count of every content word per class current as requests arrive."""
-    job = WordCountStream(read_table(spark, data_dir, "stop_words"), output_folder(spark, output))
+    job = WordCountStream(read_stop_words(spark, data_dir), output_folder(spark, output))
     return job.catch_up(stream_table(spark, data_dir, "feature_requests", job.output))
 
 
@@ -53,7 +53,7 @@ def stream_followup_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Flag arriving requests without a label. The first run trains and stores the model that all later runs use."""
-    stop_words, output = read_table(spark, data_dir, "stop_words"), output_folder(spark, output)
+    stop_words, output = read_stop_words(spark, data_dir), output_folder(spark, output)
     if not has_model(spark, output):
         store_model(spark, train_model(read_table(spark, data_dir, "feature_requests"), stop_words, forest), output)
     job = ScoringStream(load_model(spark, output), stop_words, output)

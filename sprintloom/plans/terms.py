@@ -15,7 +15,7 @@ from sprintloom.operators.terms import (
 from sprintloom.operators.word_clouds import phrase_weights, word_weights
 from sprintloom.plans.inputs import read_content_words, read_documents, read_prepared_documents
 from sprintloom.session import use_all_cores
-from sprintloom.sources.tables import read_table
+from sprintloom.sources.tables import read_stop_words
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,12 @@ def top_terms(spark: SparkSession, data_dir: str, n_terms: int = 20) -> DataFram
 
 def class_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the data for each class's word cloud: its most frequent raw words, weighted against the top one."""
-    return word_weights(use_all_cores(read_documents(spark, data_dir)), read_table(spark, data_dir, "stop_words"))
+    return word_weights(use_all_cores(read_documents(spark, data_dir)), read_stop_words(spark, data_dir))
 
 
 def class_phrase_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give full word-cloud data per class: plurals merged, commonest spellings, and significant two-word phrases."""
-    return phrase_weights(use_all_cores(read_documents(spark, data_dir)), read_table(spark, data_dir, "stop_words"))
+    return phrase_weights(use_all_cores(read_documents(spark, data_dir)), read_stop_words(spark, data_dir))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, n_words: int = 200) -> DataFrame:

@@ -65,13 +65,19 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether `df` is less than one full file split for each core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(df) < cores * _sql_settings(df).filesMaxPartitionBytes()
+
+
 def use_all_cores(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal out a small input to all cores ahead of work that is heavy per row.
 
-    An input with at least one file split per core is parallel already and is not shuffled. Spark
-    cannot estimate the size of a join, so for one, name the table that it is `sized_like`.
+    A larger input is parallel already and is not shuffled. Spark cannot estimate the size of a
+    join, so for one, name the table that it is `sized_like`.
     """
-    if _is_small(df if sized_like is None else sized_like):
+    if is_small(df if sized_like is None else sized_like):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
@@ -79,7 +85,7 @@ def use_all_cores(df: DataFrame, sized_like: DataFrame | None = None) -> DataFra
 def deal_evenly(df: DataFrame, sized_like: DataFrame) -> DataFrame:
     """Deal out rows that a few tasks made in very uneven numbers, to at least as many tasks as there are cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores if _is_small(sized_like) else max(cores, shuffle_partitions(df)))
+    return df.repartition(cores if is_small(sized_like) else max(cores, shuffle_partitions(df)))
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -94,10 +100,5 @@ def run_side_by_side(spark: SparkSession, step: Callable, arguments: Sequence) -
         return [call.result() for call in running]
 
 
-def _is_small(df: DataFrame) -> bool:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(df) < cores * _sql_settings(df).filesMaxPartitionBytes()
-
-
 def _sql_settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()

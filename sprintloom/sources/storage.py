@@ -54,6 +54,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is a folder."""
     file_system, location = _locate(spark, path)
@@ -62,8 +68,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to `folder` ran to its end, which Spark marks with a _SUCCESS file."""
-    file_system, marker = _locate(spark, posixpath.join(folder, "_SUCCESS"))
-    return file_system.exists(marker)
+    return exists(spark, posixpath.join(folder, "_SUCCESS"))
 
 
 def _result_folder(spark: SparkSession, output: str, name: str) -> str:

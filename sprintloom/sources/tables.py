@@ -4,10 +4,13 @@ import posixpath
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sprintloom.sources.storage import exists
+
 _WORK_ITEM = """
     pk_id bigint, sprint_id bigint, sprint_num double, num_weeks double, num_developers double,
     time_spent_value double, start_date date, end_date date, category_id bigint, category_name string
@@ -47,6 +50,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stop list or, if the folder has none, the English one that comes with Spark."""
+    if exists(spark, table_path(data_dir, "stop_words")):
+        return read_table(spark, data_dir, "stop_words")
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return literal_table(spark, [(word,) for word in words], SCHEMAS["stop_words"])
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A small table of given rows. Sent as Arrow, it needs no Python worker and Spark knows its size."""
     columns = StructType.fromDDL(schema)

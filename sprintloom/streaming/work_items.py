@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintloom.operators.allocation import as_work_items
+from sprintloom.operators.history import near_keys
 from sprintloom.operators.kpis import effort_sums, hour_sums, kpis_by
 from sprintloom.session import checkpoint
 from sprintloom.sources.batch_table import BatchTable
@@ -45,7 +46,8 @@ class TaskKpiStream(StreamJob):
         sums = sums.withColumn("sprint_range", F.shiftright("sprint_id", _SPRINT_RANGE_BITS))
         touched = self.effort_sums.write(batch_id, sums).select("sprint_range").distinct()
 
-        affected = self.effort_sums.read_all(before=batch_id + 1).join(touched, "sprint_range", "left_semi")
+        history = near_keys(self.effort_sums.read_all(before=batch_id + 1), touched, "sprint_range")
+        affected = history.join(touched, "sprint_range", "left_semi")
         totals = (F.sum(name).alias(name) for name in ("hours", "value_hours", "value_days"))
         renewed = hour_sums(affected).groupBy("sprint_range", "category_name").agg(*totals)
         unchanged = self.range_hours.read_last(before=batch_id).join(touched, "sprint_range", "left_anti")

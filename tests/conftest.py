@@ -56,7 +56,7 @@ def small_dir(data_root):
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def awkward_dir(spark, tmp_path_factory):
     data_dir = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(data_dir)
     return str(data_dir)

@@ -124,6 +124,12 @@ def test_token_pairs(spark):
     assert evaluate(spark, lambda text: token_pairs(tokenize(text)), expected) == expected
 
 
+def test_without_a_stored_stop_list_the_english_one_applies(spark, tmp_path):
+    write_input(tmp_path, "feature_requests", [{"bbid": 1, "altsolutions": "It's the user's report"}])
+    (document,) = corpus.remove_stop_words(spark, str(tmp_path)).collect()
+    assert document.words == ["featureexplanation", "businesspurpose", "altsolutions", "user's", "report"]
+
+
 def test_a_stop_list_too_long_to_send_along_gives_the_same_words(spark, awkward_dir, stop_words):
     documents = read_documents(spark, awkward_dir)
     joined = with_content_words(documents, stop_words, max_inline=2)
