@@ -32,7 +32,7 @@ def equi_join(
 
     Each key column appears once, and other names that both sides use get `suffixes`. With
     `nulls_match`, a null key is a value like any other. `right_is_unique` only saves counting the
-    right side's keys; the result does not depend on it.
+    right side's keys; the result does not depend on it. On large tables, the keys are counted at once.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be 'inner', 'left' or 'full', not {how!r}")
@@ -41,9 +41,19 @@ def equi_join(
     right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashes})
     columns = left.columns + [name for name in right.columns if name not in keys]
 
+    plain = _join_on(left, right, keys, how, nulls_match).select(columns)
     if (how != "full" and fits_broadcast(right)) or (right_is_unique and fits_broadcast(left)):
-        return _join_on(left, right, keys, how, nulls_match).select(columns)
-    return _salted_join(left, right, keys, how, nulls_match, right_is_unique).select(columns)
+        return plain
+    hot_keys = _hot_keys(left, None if right_is_unique else right, keys, nulls_match)
+    if hot_keys is None:
+        return plain
+
+    left = _with_salt(left, "left", keys, hot_keys, by_content=not right_is_unique)
+    right = _with_salt(right, "right", keys, hot_keys, by_content=not right_is_unique)
+    joined = _join_on(left, right, [*keys, "_salt"], how, nulls_match)
+    # The key of a copied row has partners, so a copy that met none in its piece is not an unmatched row.
+    paired = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
+    return joined.where(paired | ~F.coalesce("_left_copied", "_right_copied")).select(columns)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -88,30 +98,9 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n
     return joined.drop(*twins.values())
 
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, right_is_unique: bool
-) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str], nulls_match: bool) -> DataFrame | None:
+    """The keys that need several pieces, if any. There are at most two per task, whatever the size of the input."""
     can_match = F.lit(True) if nulls_match else reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
-    hot_keys = F.broadcast(_hot_keys(left, None if right_is_unique else right, keys, can_match))
-
-    def salted(side: DataFrame, name: str) -> DataFrame:
-        # The input partition tells identical rows apart, and unlike a random number or a row
-        # counter it stays the same when a lost task is run again.
-        origin = F.spark_partition_id()
-        draw = origin if right_is_unique else F.hash(origin, *side.columns)
-        marked = _join_on(side, hot_keys, keys, "left", nulls_match=True)
-        n_pieces, copied = F.coalesce("_n_pieces", F.lit(1)), F.col("_copied_side").eqNullSafe(name) & can_match
-        salts = F.when(copied, F.sequence(F.lit(0), n_pieces - 1)).otherwise(F.array(F.pmod(draw, n_pieces)))
-        return marked.select(*side.columns, copied.alias(f"_{name}_copied"), F.explode(salts).alias("_salt"))
-
-    joined = _join_on(salted(left, "left"), salted(right, "right"), [*keys, "_salt"], how, nulls_match)
-    # The key of a copied row has partners, so a copy that met none in its piece is not an unmatched row.
-    paired = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
-    return joined.where(paired | ~F.coalesce("_left_copied", "_right_copied"))
-
-
-def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str], can_match: Column) -> DataFrame:
-    """The keys that need several pieces. There are at most two per task, whatever the size of the input."""
     rows = left.select(*keys, F.lit(True).alias("_is_left"))
     if right is not None:
         rows = rows.unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
@@ -120,8 +109,21 @@ def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str], can
     per_key = rows.groupBy(*keys).agg(
         (n_pairs + n_left + n_right).alias("_work"),
         F.greatest(n_left, n_right).alias("_n_split_rows"),
-        F.when(n_left >= n_right, "right").otherwise("left").alias("_copied_side"),
+        F.when(can_match, F.when(n_left >= n_right, "right").otherwise("left")).alias("_copied_side"),
     )
     work_per_piece = per_key.agg(F.sum("_work")).scalar() / shuffle_partitions(left) * _PIECE_SIZE
     n_pieces = F.least(F.floor(F.col("_work") / work_per_piece), "_n_split_rows").cast("int")
-    return per_key.select(*keys, "_copied_side", n_pieces.alias("_n_pieces")).where(F.col("_n_pieces") > 1)
+    hot = per_key.select(*keys, "_copied_side", n_pieces.alias("_n_pieces")).where(F.col("_n_pieces") > 1)
+    found = hot.toArrow()
+    return left.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+
+
+def _with_salt(side: DataFrame, name: str, keys: Sequence[str], hot_keys: DataFrame, by_content: bool) -> DataFrame:
+    """Give each row the `_salt` of one piece of its key or, on the side that is copied, of every piece."""
+    # The input partition tells identical rows apart, and unlike a random number or a row counter
+    # it stays the same when a lost task is run again.
+    draw = F.hash(F.spark_partition_id(), *side.columns) if by_content else F.spark_partition_id()
+    n_pieces, copied = F.coalesce("_n_pieces", F.lit(1)), F.col("_copied_side").eqNullSafe(name)
+    salts = F.when(copied, F.sequence(F.lit(0), n_pieces - 1)).otherwise(F.array(F.pmod(draw, n_pieces)))
+    marked = _join_on(side, F.broadcast(hot_keys), keys, "left", nulls_match=True)
+    return marked.select(*side.columns, copied.alias(f"_{name}_copied"), F.explode(salts).alias("_salt"))

@@ -68,7 +68,7 @@ def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled documents at random, but repeatably, into a training set and a test set of one fifth."""
-    return with_holdout(labeled(read_documents(spark, data_dir)).select("bbid", "label"), "bbid")
+    return with_holdout(checkpoint(labeled(read_documents(spark, data_dir)).select("bbid", "label")), "bbid")
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

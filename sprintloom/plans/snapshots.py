@@ -111,12 +111,14 @@ def hours_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sprint_number_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how hours shift between categories from early to late sprints, by the number in each snapshot's name."""
-    numbered = with_sprint_number(read_usable_snapshots(spark, data_dir))
+    numbered = with_sprint_number(read_usable_snapshots(spark, data_dir).where(F.col("bb_ref_category").isNotNull()))
     numbered = numbered.withColumn("sprint_number", F.when(F.col("snapshot_num") < 2.0**63, F.floor("snapshot_num")))
     mix = numbered.groupBy("sprint_number", "bb_ref_category").agg(
-        F.sum("person_hours").alias("total_hours"), F.count_distinct("engagement_id").alias("n_engagements")
+        F.sum(F.when(F.col("sprint_number").isNotNull(), F.col("person_hours"))).alias("total_hours"),
+        F.count_distinct("engagement_id").alias("n_engagements"),
     )
     share = F.col("total_hours") / F.sum("total_hours").over(Window.partitionBy("sprint_number"))
-    return mix.dropna(subset=["sprint_number", "bb_ref_category"]).select(
+    # A filter on the number itself would move down to the scan and parse every name a second time.
+    return mix.where(F.col("total_hours").isNotNull()).select(
         "sprint_number", "bb_ref_category", "total_hours", share.alias("hours_share"), "n_engagements"
     )
