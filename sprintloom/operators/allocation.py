@@ -13,7 +13,7 @@ from sprintloom.operators.intervals import Span
 
 HOURS_PER_DEVELOPER = 40
 ITEM_SPAN = Span("start_date", "end_date")
-SPRINT_KEYS = ("dataset", "sprint_id")
+SPRINT_KEYS = ("sprint_id", "dataset")
 
 # What each dataset calls the value of an item.
 VALUE_COLUMNS = {"features": "business_value", "tasks": "complexityvalue"}
@@ -25,12 +25,17 @@ def as_work_items(rows: DataFrame, dataset: str) -> DataFrame:
     return items.select(F.lit(dataset).alias("dataset"), "*").withColumn("item_value", finite(F.col("item_value")))
 
 
-def allocatable_items(items: DataFrame) -> DataFrame:
-    """The items that take a share: positive effort, in a sprint with number, length and headcount."""
+def is_allocatable() -> Column:
+    """Whether an item takes a share: it has positive effort, in a sprint with number, length and headcount."""
     kept = is_positive(F.col("time_spent_value")) & F.col("sprint_id").isNotNull()
     for name in ("sprint_num", "num_weeks", "num_developers"):
         kept &= finite(F.col(name)).isNotNull()
-    return items.where(kept)
+    return kept
+
+
+def allocatable_items(items: DataFrame) -> DataFrame:
+    """The items that take a share."""
+    return items.where(is_allocatable())
 
 
 def staffed_effort() -> Column:
@@ -43,14 +48,19 @@ def to_hours(staffed: Column, sprint_effort: Column) -> Column:
     return staffed / sprint_effort * HOURS_PER_DEVELOPER
 
 
+def item_hours(hours_per_developer: Column | float = HOURS_PER_DEVELOPER) -> Column:
+    """The hours of an item that carries its sprint's `total_time_spent_value`."""
+    share = F.col("time_spent_value") / F.col("total_time_spent_value")
+    return share * hours_per_developer * F.col("num_developers")
+
+
 def allocate_hours(items: DataFrame, hours_per_developer: Column | float = HOURS_PER_DEVELOPER) -> DataFrame:
     """Give each allocatable item its sprint's `total_time_spent_value` and its own `total_time_spent_hrs`.
 
     By default a sprint's length plays no part; pass `40 * col("num_weeks")` to make it count.
     """
     totalled = with_group_total(allocatable_items(items), SPRINT_KEYS, "time_spent_value", "total_time_spent_value")
-    share = F.col("time_spent_value") / F.col("total_time_spent_value")
-    return totalled.withColumn("total_time_spent_hrs", share * hours_per_developer * F.col("num_developers"))
+    return totalled.withColumn("total_time_spent_hrs", item_hours(hours_per_developer))
 
 
 def item_rates(allocated: DataFrame) -> DataFrame:

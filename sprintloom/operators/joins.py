@@ -25,14 +25,16 @@ def equi_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    right_is_unique: bool = False,
+    right_is_lookup: bool = False,
     suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
     """An inner, left or full join on equally named keys, which may repeat on both sides.
 
     Each key column appears once, and other names that both sides use get `suffixes`. With
-    `nulls_match`, a null key is a value like any other. `right_is_unique` only saves counting the
-    right side's keys; the result does not depend on it. On large tables, the keys are counted at once.
+    `nulls_match`, a null key is a value like any other. `right_is_lookup` says that the right side
+    has few rows per key, which saves counting them; the result does not depend on it.
+
+    On large tables this call itself runs the job that counts the keys.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be 'inner', 'left' or 'full', not {how!r}")
@@ -42,14 +44,14 @@ def equi_join(
     columns = left.columns + [name for name in right.columns if name not in keys]
 
     plain = _join_on(left, right, keys, how, nulls_match).select(columns)
-    if (how != "full" and fits_broadcast(right)) or (right_is_unique and fits_broadcast(left)):
+    if (how != "full" and fits_broadcast(right)) or (right_is_lookup and fits_broadcast(left)):
         return plain
-    hot_keys = _hot_keys(left, None if right_is_unique else right, keys, nulls_match)
+    hot_keys = _hot_keys(left, None if right_is_lookup else right, keys, nulls_match)
     if hot_keys is None:
         return plain
 
-    left = _with_salt(left, "left", keys, hot_keys, by_content=not right_is_unique)
-    right = _with_salt(right, "right", keys, hot_keys, by_content=not right_is_unique)
+    left = _with_salt(left, "left", keys, hot_keys, by_content=not right_is_lookup)
+    right = _with_salt(right, "right", keys, hot_keys, by_content=not right_is_lookup)
     joined = _join_on(left, right, [*keys, "_salt"], how, nulls_match)
     # The key of a copied row has partners, so a copy that met none in its piece is not an unmatched row.
     paired = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
@@ -58,14 +60,7 @@ def equi_join(
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach to each fact the one row of `lookup` that has its keys."""
-    return equi_join(facts, lookup, keys, how, right_is_unique=True)
-
-
-def semi_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The facts whose keys occur in `lookup`."""
-    if fits_broadcast(lookup.select(*keys)) or fits_broadcast(facts):
-        return facts.join(lookup.select(*keys), list(keys), "left_semi")
-    return lookup_join(facts, lookup.select(*keys).distinct(), keys)
+    return equi_join(facts, lookup, keys, how, right_is_lookup=True)
 
 
 def interval_join(

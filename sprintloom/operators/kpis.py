@@ -44,15 +44,15 @@ def hour_sums(sums: DataFrame) -> DataFrame:
     Effort without a category, days or developers takes its share of the sprint and is then left out.
     The window holds a sprint's few sums, not its items.
     """
-    sprint_effort = F.sum("effort").over(Window.partitionBy(*SPRINT_KEYS))
+    sums = sums.withColumn("sprint_effort", F.sum("effort").over(Window.partitionBy(*SPRINT_KEYS)))
     hours = sums.withColumns(
         {
-            "hours": to_hours(F.col("staffed_effort"), sprint_effort),
-            "value_hours": to_hours(F.col("valued_effort"), sprint_effort),
+            "hours": to_hours(F.col("staffed_effort"), F.col("sprint_effort")),
+            "value_hours": to_hours(F.col("valued_effort"), F.col("sprint_effort")),
         }
     )
     reported = hours.where(F.col("hours").isNotNull() & F.col("category_name").isNotNull())
-    return reported.drop("effort", "staffed_effort", "valued_effort")
+    return reported.drop("effort", "sprint_effort", "staffed_effort", "valued_effort")
 
 
 def kpis_by(hours: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def snapshot_rates(snapshots: DataFrame, sprints: DataFrame, sprints_may_repeat:
     """
     details = sprints.withColumnRenamed("pkid", "snapshot_id").withColumn("budget_hours", finite(F.col("budget_hours")))
     numbered = with_sprint_number(usable_snapshots(snapshots))
-    enriched = equi_join(numbered, details, ["snapshot_id"], nulls_match=True, right_is_unique=not sprints_may_repeat)
+    enriched = equi_join(numbered, details, ["snapshot_id"], nulls_match=True, right_is_lookup=not sprints_may_repeat)
     return enriched.withColumn("exp_person_hours", daily_rate(F.col("person_hours"), *SNAPSHOT_SPAN.bounds))
 
 

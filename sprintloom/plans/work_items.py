@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from sprintloom.functions.numbers import finite, sum_or_zero
 from sprintloom.jobs.item_hours import export_daily_hours
 from sprintloom.jobs.task_hours import TaskHoursTable
-from sprintloom.operators.allocation import (
-    ITEM_SPAN,
-    SPRINT_KEYS,
-    allocatable_items,
-    allocate_hours,
-    staffed_effort,
-    to_hours,
-)
+from sprintloom.operators.allocation import ITEM_SPAN, allocatable_items, allocate_hours, staffed_effort, to_hours
 from sprintloom.operators.reshape import columns_to_rows
 from sprintloom.plans.inputs import read_work_items
 from sprintloom.session import output_folder
@@ -53,7 +46,7 @@ def sprint_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per sprint whether headcounts agree, and how many hours miss the daily export because of bad dates."""
     sprint_effort = F.sum("time_spent_value")
     undated = sum_or_zero(F.when(ITEM_SPAN.n_days.isNull(), staffed_effort()))
-    sprints = allocatable_items(read_work_items(spark, data_dir)).groupBy(*SPRINT_KEYS)
+    sprints = allocatable_items(read_work_items(spark, data_dir)).groupBy("dataset", "sprint_id")
     return sprints.agg(
         F.count("*").alias("n_items"),
         F.min("num_developers").alias("min_developers"),

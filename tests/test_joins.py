@@ -4,7 +4,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from sprintloom.operators.joins import equi_join, interval_join, lookup_join, semi_join
+from sprintloom.operators.joins import equi_join, interval_join, lookup_join
 from sprintloom.sources.tables import literal_table
 from tests.support import in_order, plan_of, rows_of
 
@@ -50,9 +50,9 @@ def test_identical_rows_of_a_hot_key_are_spread_over_several_tasks(spark, withou
     assert max(sizes) < 90_000 / 4
 
 
-def test_semi_join_keeps_each_fact_once(spark, without_broadcasts):
+def test_a_lookup_with_repeated_keys_still_gives_every_pair(spark, without_broadcasts):
     left, right = (literal_table(spark, rows, "key int, value int") for rows in (LEFT, RIGHT))
-    assert rows_of(semi_join(left, right, ["key"])) == in_order(row for row in LEFT if row[0] in (1, 2, 5))
+    assert rows_of(lookup_join(left, right, ["key"], "left")) == join_by_hand("left", nulls_match=False)
 
 
 def test_unknown_join_type_is_refused(spark):
