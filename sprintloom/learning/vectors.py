@@ -1,7 +1,7 @@
 """Turning prepared documents into sparse feature vectors over a small, fixed vocabulary."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sprintloom.functions.text import split_at_spaces
 from sprintloom.functions.tokens import tokenize, with_pairs
 from sprintloom.functions.vectors import vector_entries
-from sprintloom.operators.terms import count_terms, most_frequent
+from sprintloom.operators.ranking import top_rows_per_group
+from sprintloom.operators.terms import by_frequency, count_terms, most_frequent
 from sprintloom.sources.storage import write_table
 from sprintloom.sources.tables import literal_table
 
@@ -40,10 +41,22 @@ TFIDF = FeatureSet("tfidf", split_at_spaces, 30, idf_weighted=True)
 BIGRAMS = FeatureSet("bigrams", tokenize, 2_000, token_pairs=True)
 
 
-def choose_vocabulary(counts: DataFrame, n_terms: int) -> DataFrame:
-    """The `n_terms` most frequent of the counted terms, numbered from 0 in code point order in `term_index`."""
-    kept = most_frequent(counts, n_terms).drop("term_rank")
-    return kept.withColumn("term_index", F.row_number().over(Window.orderBy("term")) - 1)
+def term_index(*by: str) -> Column:
+    """A vocabulary term's number, from 0 in code point order."""
+    return (F.row_number().over(Window.partitionBy(*by).orderBy("term")) - 1).alias("term_index")
+
+
+def choose_vocabularies(documents: DataFrame, feature_sets: Sequence[FeatureSet]) -> DataFrame:
+    """Each feature set's (`experiment`'s) most frequent terms with their counts, from one pass over the texts."""
+    variants = []
+    for feature_set in feature_sets:
+        documents = feature_set.with_terms(documents).withColumnRenamed("terms", feature_set.name)
+        name, size = F.lit(feature_set.name).alias("experiment"), F.lit(feature_set.n_terms).alias("size")
+        variants.append(F.struct(name, size, F.col(feature_set.name).alias("terms")))
+    counts = count_terms(documents.select(F.inline(F.array(*variants))), F.col("terms"), ["experiment", "size"])
+    largest = max(feature_set.n_terms for feature_set in feature_sets)
+    kept = top_rows_per_group(counts, ["experiment"], by_frequency(), largest, "rank").where("rank <= size")
+    return kept.select("experiment", "term", term_index("experiment"), "n_occurrences", "n_documents")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintloom.session import is_small
+from sprintloom.session import estimated_bytes
+
+SHORT_HISTORY_BYTES = 2**28
 
 _KEY_RANGES = 32
 
@@ -18,7 +20,7 @@ def near_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     rise over time, so Parquet's statistics then rule out most files of earlier batches. A short
     history is cheaper to read whole.
     """
-    if is_small(history):
+    if estimated_bytes(history) < SHORT_HISTORY_BYTES:
         return history
     bounds, value = (F.min(key), F.max(key)), F.col(key)
     lowest, highest = batch.agg(*bounds).first()

@@ -17,6 +17,9 @@ from sprintloom.session import fits_broadcast, shuffle_partitions
 # A hot key is cut into pieces of about this fraction of one task's fair share of the work.
 _PIECE_SIZE = 0.25
 
+# An interval is shorter than this many of its bins.
+_MAX_BINS = 128.0
+
 
 def equi_join(
     left: DataFrame,
@@ -69,17 +72,24 @@ def interval_join(
     """Pair each point with the intervals that have its keys and include its time, bounds counting.
 
     Time is cut into bins that join as one more key, so a point meets only the intervals near it
-    instead of all those with its keys.
+    instead of all those with its keys. A very long interval gets wider bins instead of ever more
+    of them, and each point looks once into every width that is in use.
     """
 
+    def day_of(moment: str) -> Column:
+        return F.unix_date(F.col(moment).cast("date"))
+
     def bin_of(moment: str) -> Column:
-        return F.floor(F.unix_date(F.col(moment).cast("date")) / bin_days)
+        return F.floor(day_of(moment) / F.col("_width"))
 
-    points = points.withColumn("_bin", bin_of(at))
-    intervals = intervals.where(F.col(start) <= F.col(end))
+    n_narrow_bins = F.greatest((day_of(end) - day_of(start)) / bin_days, F.lit(1))
+    width = (bin_days * F.pow(_MAX_BINS, F.floor(F.log(_MAX_BINS, n_narrow_bins)))).cast("bigint")
+    intervals = intervals.where(F.col(start) <= F.col(end)).withColumn("_width", width)
+    points = points.withColumn("_width", intervals.agg(F.collect_set("_width")).scalar())
+    points = points.withColumn("_width", F.explode("_width")).withColumn("_bin", bin_of(at))
     intervals = intervals.withColumn("_bin", F.explode(F.sequence(bin_of(start), bin_of(end))))
-    nearby = equi_join(points, intervals, [*keys, "_bin"])
-    return nearby.where(F.col(at).between(F.col(start), F.col(end))).drop("_bin")
+    nearby = equi_join(points, intervals, [*keys, "_width", "_bin"])
+    return nearby.where(F.col(at).between(F.col(start), F.col(end))).drop("_width", "_bin")
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:

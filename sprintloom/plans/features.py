@@ -4,28 +4,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintloom.functions.numbers import sum_or_zero
 from sprintloom.learning.balancing import N_NEIGHBORS, balance, find_minority
 from sprintloom.learning.neighbors import APPROXIMATE_REACH, EXACT_REACH, nearest_neighbors
 from sprintloom.learning.sampling import with_holdout
-from sprintloom.learning.vectors import BIGRAMS, COUNTS, TFIDF, FeatureSet, Vectorizer, choose_vocabulary
+from sprintloom.learning.vectors import BIGRAMS, COUNTS, TFIDF, FeatureSet, Vectorizer, choose_vocabularies, term_index
 from sprintloom.operators.corpus import labeled, unlabeled
-from sprintloom.operators.terms import count_occurrences, count_terms
+from sprintloom.operators.terms import count_occurrences, most_frequent
 from sprintloom.plans.inputs import read_documents, read_prepared_documents
 from sprintloom.session import checkpoint, output_folder
+from sprintloom.sources.tables import literal_table
+
+_EXPERIMENTS = (COUNTS, TFIDF)
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the most frequent terms as the vocabulary of the count and of the TF-IDF experiment."""
-    documents = checkpoint(read_prepared_documents(spark, data_dir))
-    return _vocabulary(documents, COUNTS).unionByName(_vocabulary(documents, TFIDF))
+    return choose_vocabularies(read_prepared_documents(spark, data_dir), _EXPERIMENTS)
 
 
 def bigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the wider vocabulary, in which single tokens and pairs of neighbours compete."""
     counts = count_occurrences(BIGRAMS.with_terms(read_prepared_documents(spark, data_dir)), F.col("terms"))
     n_tokens = F.size(F.split("term", " ")).alias("n_tokens")
-    return choose_vocabulary(counts, BIGRAMS.n_terms).select("term", "term_index", n_tokens, "n_occurrences")
+    return most_frequent(counts, BIGRAMS.n_terms).select("term", term_index(), n_tokens, "n_occurrences")
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +52,12 @@ def tfidf_for_unlabeled(spark: SparkSession, data_dir: str, output: str | None =
 
 def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size and fill of both feature matrices; their vocabularies tell it without building them."""
-    documents = checkpoint(read_prepared_documents(spark, data_dir))
-    n_rows, n_labeled = documents.agg(F.count("*"), F.count("label")).first()
-
-    def shape(feature_set: FeatureSet) -> DataFrame:
-        return _vocabulary(documents, feature_set).agg(
-            F.lit(feature_set.name).alias("experiment"),
-            F.lit(n_rows).cast("bigint").alias("n_rows"),
-            F.lit(n_labeled).cast("bigint").alias("n_labeled"),
-            F.count("*").cast("int").alias("n_columns"),
-            sum_or_zero("n_documents").alias("n_nonzero"),
-        )
-
-    return shape(COUNTS).unionByName(shape(TFIDF))
+    n_rows, n_labeled = read_documents(spark, data_dir).agg(F.count("*"), F.count("label")).first()
+    heights = [(feature_set.name, n_rows, n_labeled) for feature_set in _EXPERIMENTS]
+    shapes = literal_table(spark, heights, "experiment string, n_rows bigint, n_labeled bigint")
+    vocabularies = fit_vocabulary(spark, data_dir).groupBy("experiment")
+    widths = vocabularies.agg(F.count("*").cast("int").alias("n_columns"), F.sum("n_documents").alias("n_nonzero"))
+    return shapes.join(widths, "experiment", "left").fillna(0)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +85,6 @@ def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced.withColumn("features", vector_to_array(F.col("features")))
 
 
-def _vocabulary(documents: DataFrame, feature_set: FeatureSet) -> DataFrame:
-    vocabulary = choose_vocabulary(count_terms(feature_set.with_terms(documents), F.col("terms")), feature_set.n_terms)
-    experiment = F.lit(feature_set.name).alias("experiment")
-    return vocabulary.select(experiment, "term", "term_index", "n_occurrences", "n_documents")
-
-
 def _minority_neighbors(spark: SparkSession, data_dir: str, feature_set: FeatureSet, reach: float) -> DataFrame:
     documents = checkpoint(read_prepared_documents(spark, data_dir))
     minority = documents.where(F.col("label") == find_minority(documents).label)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_DEFAULT_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_MIN_BYTES_PER_TASK = 2**16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("sprintloom").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("sprintloom").config(map=dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -65,27 +65,25 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether `df` is less than one full file split for each core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(df) < cores * _sql_settings(df).filesMaxPartitionBytes()
+def cores_worth_using(df: DataFrame) -> int:
+    """All cores, or fewer if `df` is too small to give each a task that is worth starting."""
+    return min(df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df) // _MIN_BYTES_PER_TASK + 1)
 
 
 def use_all_cores(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal out a small input to all cores ahead of work that is heavy per row.
 
-    A larger input is parallel already and is not shuffled. Spark cannot estimate the size of a
-    join, so for one, name the table that it is `sized_like`.
+    An input with a full file split for each core is parallel already and is not shuffled. Spark
+    cannot estimate the size of a join, so for one, name the table that it is `sized_like`.
     """
-    if is_small(df if sized_like is None else sized_like):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+    source = df if sized_like is None else sized_like
+    return df if _fills_all_cores(source) else df.repartition(cores_worth_using(source))
 
 
 def deal_evenly(df: DataFrame, sized_like: DataFrame) -> DataFrame:
-    """Deal out rows that a few tasks made in very uneven numbers, to at least as many tasks as there are cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores if is_small(sized_like) else max(cores, shuffle_partitions(df)))
+    """Deal out rows that tasks made in very uneven numbers, however large the input that they came from."""
+    cores = cores_worth_using(sized_like)
+    return df.repartition(max(cores, shuffle_partitions(df)) if _fills_all_cores(sized_like) else cores)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -100,5 +98,10 @@ def run_side_by_side(spark: SparkSession, step: Callable, arguments: Sequence) -
         return [call.result() for call in running]
 
 
+def _fills_all_cores(df: DataFrame) -> bool:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(df) >= cores * _sql_settings(df).filesMaxPartitionBytes()
+
+
 def _sql_settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()

@@ -1,13 +1,12 @@
 """Parquet tables that are written one batch at a time."""
 
 import posixpath
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sprintloom.sources.storage import is_complete, list_folder, write_table
+from sprintloom.sources.storage import complete_subfolders, write_table
 from sprintloom.sources.tables import literal_table
 
 
@@ -31,9 +30,8 @@ class BatchTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in rising order, or only those `before` the given one."""
-        found = (re.fullmatch(r"batch=(\d+)", entry) for entry in list_folder(self.spark, self._folder))
-        ids = sorted(int(match[1]) for match in found if match)
-        return [n for n in ids if (before is None or n < before) and is_complete(self.spark, self._batch_folder(n))]
+        finished = (int(name.removeprefix("batch=")) for name in complete_subfolders(self.spark, self._folder))
+        return sorted(batch_id for batch_id in finished if before is None or batch_id < before)
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches."""
@@ -47,10 +45,8 @@ class BatchTable:
     def _folder(self) -> str:
         return posixpath.join(self.output, self.name)
 
-    def _batch_folder(self, batch_id: int) -> str:
-        return posixpath.join(self._folder, f"batch={batch_id}")
-
     def _read(self, batch_ids: list[int]) -> DataFrame:
         if not batch_ids:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._batch_folder, batch_ids))
+        folders = (posixpath.join(self._folder, f"batch={batch_id}") for batch_id in batch_ids)
+        return self.spark.read.schema(self.schema).parquet(*folders)

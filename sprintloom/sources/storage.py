@@ -46,14 +46,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator
     return reader.csv(path, sep=separator, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of a folder; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.isDirectory(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -71,6 +63,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, posixpath.join(folder, "_SUCCESS"))
 
 
+def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders whose write ran to its end."""
+    file_system, markers = _locate(spark, posixpath.join(folder, "*", "_SUCCESS"))
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]
+
+
 def _result_folder(spark: SparkSession, output: str, name: str) -> str:
     path = posixpath.join(output, name)
     file_system, location = _locate(spark, path)

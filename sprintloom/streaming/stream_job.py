@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sprintloom.session import estimated_bytes
+from sprintloom.session import cores_worth_using
 from sprintloom.sources.storage import is_complete, is_folder, write_table
 from sprintloom.sources.tables import SCHEMAS, read_table, table_path
 
@@ -15,8 +15,6 @@ from sprintloom.sources.tables import SCHEMAS, read_table, table_path
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_MIN_BYTES_PER_FILE = 2**16
-
 
 class StreamJob(ABC):
     """Keeps the tables in one output location current, batch by batch.
@@ -63,6 +61,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, output: str) ->
 
     A folder is followed in place, and files that are added later are picked up by the next run. A
     table in one single file would be one huge batch, so it is first cut into `<output>/backlog`.
+    Either way a file is taken once, and later changes to it go unseen.
     """
     path = table_path(data_dir, name)
     if not is_folder(spark, path):
@@ -76,6 +75,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, output: str) ->
 
 def _cut_into_files(table: DataFrame, output: str) -> None:
     """Write the rows as they are, in files small enough to give each core one in every batch."""
-    most_files = estimated_bytes(table) // (BACKLOG_BATCHES * _MIN_BYTES_PER_FILE) + 1
-    n_files = BACKLOG_BATCHES * min(table.sparkSession.sparkContext.defaultParallelism, most_files)
+    n_files = BACKLOG_BATCHES * cores_worth_using(table)
     write_table(table, output, "backlog", maxRecordsPerFile=math.ceil(table.count() / n_files))

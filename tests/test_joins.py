@@ -62,7 +62,8 @@ def test_unknown_join_type_is_refused(spark):
 
 def test_interval_join_matches_a_comparison_of_all_pairs(spark):
     pick = random.Random(2)
-    days = [None, *(date(1969, 11, 1) + timedelta(days=4 * n) for n in range(40))]
+    days = [None, date.min, date(1960, 1, 1), date(1999, 1, 1), date.max]
+    days += [date(1969, 11, 1) + timedelta(days=4 * n) for n in range(40)]
     points = [(pick.choice([1, 2, None]), pick.choice(days)) for _ in range(80)]
     intervals = [(pick.choice([1, 2, None]), pick.choice(days), pick.choice(days)) for _ in range(80)]
     joined = interval_join(
