@@ -6,13 +6,14 @@ A table of deliveries has one row per file: `file_id`, `kind`, `file_name`, `del
 
 import posixpath
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintloom.sources.layouts import MISSING_MARKERS, Layout
 from sprintloom.sources.storage import is_folder
-from sprintloom.sources.tables import read_table
+from sprintloom.sources.tables import literal_table, read_table
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,9 +21,8 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = posixpath.join(data_dir, name)
     if not is_folder(spark, folder):
         return read_table(spark, data_dir, name)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     kind_and_name = F.substring_index("path", "/", -2)
-    return files.select(
+    return _read_plain_files(spark, folder).select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index(kind_and_name, "/", 1).alias("kind"),
         F.substring_index(kind_and_name, "/", -1).alias("file_name"),
@@ -68,6 +68,14 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
+def _read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark lists a file without any byte but gives no row for it. Such a file must be reported too."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listed = literal_table(spark, [(unquote(uri), b"") for uri in files.inputFiles()], "path string, content binary")
+    files, listed = (df.withColumn("path", F.regexp_replace("path", "^[^/]*/+", "/")) for df in (files, listed))
+    return files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
+
+
 def _by_kind(headers: Mapping[str, list[str]]) -> Column:
     choices = (F.when(F.col("kind") == kind, F.lit(names)) for kind, names in headers.items())
     return F.coalesce(*choices).cast("array<string>")

@@ -89,6 +89,16 @@ def test_reading_without_a_layout_keeps_every_column_in_its_inferred_type(spark,
     assert rows_of(sprints) == [(0, None, 2.0, 1), (1, " 7", 0.5, None), (1, "x", None, None)]
 
 
+def test_every_plain_file_is_reported_once_even_an_empty_one(spark, tmp_path):
+    folder = tmp_path / "csv_files" / "sprints"
+    folder.mkdir(parents=True)
+    for name, content in {"empty + 100%.csv": b"", "full + 100%.csv": b"pkid\n1"}.items():
+        (folder / name).write_bytes(content)
+    assert rows_of(queries.sprint_csv_ingest(spark, str(tmp_path), str(tmp_path)), "pkid") == [(1,)]
+    report = spark.read.parquet(str(tmp_path / "sprints_file_report"))
+    assert rows_of(report, "file_name", "status") == [("empty + 100%.csv", "unreadable"), ("full + 100%.csv", "ok")]
+
+
 def test_a_huge_cell_and_a_lone_carriage_return_are_kept_whole(spark, tmp_path):
     text = 'a "quoted",\nline ' * 100_000
     content = REQUEST_HEADER + csv_bytes([[1, text, "", "", 0]]) + b"2,carriage\rreturn,,,1"
