@@ -119,16 +119,18 @@ def calendar(df: DataFrame, span: Span) -> DataFrame:
 
 
 def count_per_day(df: DataFrame, span: Span) -> DataFrame:
-    """For every day of the table's calendar, the intervals that start, end and are open on it."""
-    intervals = df.groupBy(*span).agg(F.count("*").alias("n_entries"))
-    (start, end), day, n_entries = span.bounds, F.col("work_date"), F.col("n_entries")
-    counts = expand_days(intervals, span).groupBy(day)
-    counts = counts.agg(
-        F.sum(F.when(day == start, n_entries)).alias("n_starting"),
-        F.sum(F.when(day == end, n_entries)).alias("n_ending"),
-        F.sum(n_entries).alias("n_open"),
+    """For every day of the table's calendar, the intervals that start, end and are open on it.
+
+    Only starts and ends are counted. Their running balance passes over one row per calendar day.
+    """
+    bounds = df.where(span.has_days).select(F.posexplode(F.array(*span)).alias("_side", "work_date"))
+    is_start = F.col("_side") == 0
+    counts = bounds.groupBy("work_date").agg(
+        F.count_if(is_start).alias("n_starting"), F.count_if(~is_start).alias("n_ending")
     )
-    return calendar(df, span).join(counts, "work_date", "left").fillna(0)
+    days = calendar(df, span).join(counts, "work_date", "left").fillna(0)
+    open_overnight = F.sum(F.col("n_starting") - F.col("n_ending")).over(Window.orderBy("work_date"))
+    return days.withColumn("n_open", open_overnight + F.col("n_ending"))
 
 
 def day_grid(df: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
