@@ -10,28 +10,37 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sprintloom.llm.batches import offsets_of, ranges, run_starts
+from sprintloom.llm.batches import code_points, offsets_of, ranges, run_starts
 from sprintloom.llm.sentences import Sentences
+from sprintloom.llm.shingles import HASH_FACTOR, window_hashes
 from sprintloom.llm.string_kernel import Entries, LandmarkKernel
 
 _ROUNDS = 3
 _SENTENCES_PER_TEXT = 2
 _CUE_LENGTH = 5
+_CUE_BITS = 22
 # The share of an insult's occurrences that are expected in texts labelled toxic.
 _INSULT_PURITY = 0.97
+# The share of toxic texts that calibration expects to hold just one insult, and that in disguise.
+_LONE_INSULT_SHARE = 0.01
 
 
 class FittedSvm(NamedTuple):
-    """A sentence's log-odds are `bias` plus its kernel with each landmark times that landmark's weight."""
+    """A sentence's margin is `bias` plus its kernel with each landmark times that landmark's weight."""
 
     kernel: LandmarkKernel
     weights: np.ndarray
     bias: float
+    calibration: np.ndarray
 
     def word_scores(self, words: list[str]) -> list[float]:
-        """What each word adds to the log-odds of a sentence."""
+        """What each word adds to the margin of a sentence."""
         return _times(self.kernel.entries(words), self.weights, len(words)).tolist()
 
+    def text_scores(self, sentences: Sentences, word_scores: np.ndarray) -> np.ndarray:
+        """Each text's chance of being toxic, from the margins of its two worst sentences."""
+        return _logistic(_evidence(sentences.two_highest(sentences.sums(word_scores)) + self.bias) @ self.calibration)
+
 
 def fit_svm(sentences: Sentences, is_toxic: np.ndarray, n_landmarks: int, cost: float, seed: int) -> FittedSvm:
     """Fit to texts labelled by `is_toxic`. If no word tells the two classes apart, nothing is ever toxic."""
@@ -41,11 +50,11 @@ def fit_svm(sentences: Sentences, is_toxic: np.ndarray, n_landmarks: int, cost:
     toxic_counts, clean_counts = _text_counts(sentences, in_toxic), _text_counts(sentences, in_clean)
     insults = _likely_insults(sentences.words, toxic_counts, clean_counts)[: n_landmarks * 2 // 3]
     if not len(insults):
-        return FittedSvm(LandmarkKernel([]), np.zeros(0), -np.inf)
+        return FittedSvm(LandmarkKernel([]), np.zeros(0), 0.0, np.array([0, 0, -np.inf]))
     kernel = _landmarks(sentences.words, insults, np.flatnonzero(clean_counts > toxic_counts), n_landmarks)
     entries = kernel.entries(sentences.words)
     eigenvalues, eigenvectors = np.linalg.eigh(kernel.matrix(kernel.landmarks))
-    whitening = eigenvectors[:, eigenvalues > 1e-3] / np.sqrt(eigenvalues[eigenvalues > 1e-3])
+    whitening = (eigenvectors[:, eigenvalues > 1e-3] / np.sqrt(eigenvalues[eigenvalues > 1e-3])).astype(np.float32)
 
     word_scores, bias, negatives = np.zeros(n_words), 0.0, np.zeros(0, int)
     word_scores[insults] = 1 + 1 / toxic_counts[insults]
@@ -56,14 +65,15 @@ def fit_svm(sentences: Sentences, is_toxic: np.ndarray, n_landmarks: int, cost:
         negatives = np.union1d(negatives, top[in_clean[top]])
         chosen = _sentence_kernels(sentences, np.concatenate([positives, negatives]), entries, len(whitening))
         disguised = chosen[: len(positives)] + _disguises(sentences, positives, word_scores, kernel, seed)
-        signs = np.repeat([1.0, -1.0], [2 * len(positives), len(negatives)])
+        signs = np.repeat(np.float32([1, -1]), [2 * len(positives), len(negatives)])
         direction, bias = _squared_hinge_svm(np.vstack([disguised, chosen]) @ whitening, signs, cost)
         weights = whitening @ direction
         word_scores = _times(entries, weights, n_words)
 
-    margins = np.concatenate([sentences.text_maxima(sentences.sums(word_scores)), disguised @ weights]) + bias
-    slope, intercept = _platt_scaling(margins, np.concatenate([is_toxic, np.ones(len(disguised), bool)]))
-    return FittedSvm(kernel, slope * weights, slope * bias + intercept)
+    worst = np.vstack([sentences.two_highest(sentences.sums(word_scores)), np.outer(disguised @ weights, [1, 0])])
+    groups = np.concatenate([is_toxic, np.full(len(disguised), 2)])
+    importance = np.array([1, 1, _LONE_INSULT_SHARE])[groups] / np.bincount(groups)[groups]
+    return FittedSvm(kernel, weights, bias, _platt_scaling(_evidence(worst + bias), groups > 0, importance))
 
 
 def _first_of_near_copies(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
@@ -89,13 +99,11 @@ def _likely_insults(words: list[str], toxic_counts: np.ndarray, clean_counts: np
     share = toxic_counts.sum() / (toxic_counts.sum() + clean_counts.sum())
     purity = max(_INSULT_PURITY, (1 + share) / 2)
     log_ratios = toxic_counts * np.log(purity / share) + clean_counts * np.log((1 - purity) / (1 - share))
-    cue_numbers, cues, holders = {}, [], []
-    for code, word in enumerate(words):
-        marked = f"^{word}$"
-        for start in range(max(len(marked) - _CUE_LENGTH, 0) + 1):
-            cues.append(cue_numbers.setdefault(marked[start : start + _CUE_LENGTH], len(cue_numbers)))
-            holders.append(code)
-    cues, holders, evidence = np.array(cues), np.array(holders), log_ratios.copy()
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), [len(word) + 2 for word in words])
+    is_whole = owners[: 1 - _CUE_LENGTH] == owners[_CUE_LENGTH - 1 :]
+    spelled = code_points("".join(f"^{word}$" for word in words)) * np.uint64(HASH_FACTOR)
+    cues = (window_hashes(spelled, _CUE_LENGTH)[is_whole] >> np.uint64(64 - _CUE_BITS)).astype(np.int32)
+    holders, evidence = owners[_CUE_LENGTH - 1 :][is_whole], log_ratios.copy()
     np.maximum.at(evidence, holders, np.bincount(cues, log_ratios[holders])[cues])
     beyond_chance = min(np.log(np.count_nonzero(toxic_counts)) - 1, evidence.max() * 0.75)
     found = np.flatnonzero((evidence >= beyond_chance) & (log_ratios > 0))
@@ -122,8 +130,9 @@ def _sentence_kernels(sentences: Sentences, chosen: np.ndarray, entries: Entries
     per_word = np.bincount(entries.rows, minlength=len(sentences.words))
     cells = ranges(offsets_of(per_word)[codes], per_word[codes])
     rows = np.repeat(np.repeat(np.arange(len(chosen)), lengths), per_word[codes])
-    sums = np.bincount(rows * width + entries.columns[cells], entries.values[cells], len(chosen) * width)
-    return sums.reshape(len(chosen), width)
+    sums = np.zeros((len(chosen), width), np.float32)
+    np.add.at(sums, (rows, entries.columns[cells]), entries.values[cells])
+    return sums
 
 
 def _disguises(
@@ -147,30 +156,40 @@ def _squared_hinge_svm(features: np.ndarray, signs: np.ndarray, cost: float) ->
     def objective(candidate: np.ndarray) -> float:
         return candidate @ candidate + cost * (np.maximum(1 - signs * (features @ candidate), 0) ** 2).sum()
 
-    solution = np.zeros(features.shape[1])
+    solution, ridge = np.zeros(features.shape[1], np.float32), np.eye(features.shape[1], dtype=np.float32) / cost
     for _ in range(50):
         inside = signs * (features @ solution) < 1
         active = features[inside]
-        step = np.linalg.solve(active.T @ active + np.eye(len(solution)) / cost, active.T @ signs[inside]) - solution
+        step = np.linalg.solve(active.T @ active + ridge, active.T @ signs[inside]) - solution
         before = objective(solution)
         while objective(solution + step) > before:
             step /= 2
         solution += step
         if objective(solution) > before * (1 - 1e-4):
             break
-    return solution[:-1], solution[-1]
+    return solution[:-1], float(solution[-1])
+
+
+def _evidence(margins: np.ndarray) -> np.ndarray:
+    """Margins squeezed between 0 and 1, so that one extreme word cannot stand in for two, and a constant 1."""
+    return np.pad(_logistic(3 * margins), [(0, 0), (0, 1)], constant_values=1.0)
 
 
-def _platt_scaling(margins: np.ndarray, is_positive: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn margins into log-odds, with both classes weighted equally."""
+def _platt_scaling(inputs: np.ndarray, is_positive: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, with Platt's softened targets."""
     class_sizes = np.where(is_positive, is_positive.sum(), (~is_positive).sum())
     targets = np.where(is_positive, class_sizes + 1, 1) / (class_sizes + 2)
-    inputs, line = np.column_stack([margins, np.ones_like(margins)]), np.zeros(2)
+    factors, ridge = np.zeros(inputs.shape[1]), 1e-6 * np.eye(inputs.shape[1])
     for _ in range(50):
-        chances = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = inputs.T @ (inputs * (chances * (1 - chances) / class_sizes)[:, None]) + 1e-4 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ ((chances - targets) / class_sizes))
-    return float(line[0]), float(line[1])
+        chances = _logistic(inputs @ factors)
+        curvature = inputs.T @ (inputs * (chances * (1 - chances) * importance)[:, None]) + ridge
+        step = np.linalg.solve(curvature, inputs.T @ ((chances - targets) * importance) + ridge @ factors)
+        factors -= step / max(np.abs(step).max() / 2, 1)
+    return factors
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _times(entries: Entries, weights: np.ndarray, n_rows: int) -> np.ndarray:

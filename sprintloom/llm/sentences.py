@@ -31,6 +31,14 @@ class Sentences(NamedTuple):
         maxima[filled] = np.maximum.reduceat(sentence_values, self.text_offsets[:-1][filled])
         return maxima
 
+    def two_highest(self, sentence_values: np.ndarray) -> np.ndarray:
+        """Per text, the highest and the second highest value among its sentences; neither is below 0."""
+        values, texts = np.maximum(sentence_values, 0), self.texts()
+        highest = self.text_maxima(values)
+        tops = np.flatnonzero(values == highest[texts])
+        values[tops[run_starts(texts[tops])]] = 0
+        return np.column_stack([highest, self.text_maxima(values)])
+
     def texts(self) -> np.ndarray:
         """Per sentence, the number of its text."""
         return np.repeat(np.arange(len(self.text_offsets) - 1), np.diff(self.text_offsets))

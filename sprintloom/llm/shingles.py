@@ -9,7 +9,8 @@ import xxhash
 
 from sprintloom.llm.batches import offsets_of, ranges, run_starts, split_words
 
-_BASE = 0x9E3779B97F4A7C15
+# 2**64 divided by the golden ratio: multiplying by it spreads any change over the high bits.
+HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,8 +26,8 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
         return values
     step = size // 2
     halves = window_hashes(values, step)
-    hashes = halves[:-step] * np.uint64(pow(_BASE, step, 2**64)) + halves[step:]
-    return hashes[:-1] * np.uint64(_BASE) + values[size - 1 :] if size % 2 else hashes
+    hashes = halves[:-step] * np.uint64(pow(HASH_FACTOR, step, 2**64)) + halves[step:]
+    return hashes[:-1] * np.uint64(HASH_FACTOR) + values[size - 1 :] if size % 2 else hashes
 
 
 def window_minima(values: np.ndarray, size: int) -> np.ndarray:

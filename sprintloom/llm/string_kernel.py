@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from sprintloom.llm.batches import bounded_runs, code_points, ranges, run_starts
+from sprintloom.llm.shingles import HASH_FACTOR
 
 MAX_SKIPPED = 3
 GAP_DECAY = 0.7
@@ -20,7 +21,6 @@ DEGREE = 3
 # Smaller values are taken as 0, which keeps the kernel matrix sparse.
 FLOOR = 2e-3
 
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _KEY_BITS = 44
 _BLOCK_CHARACTERS = 2**13
 
@@ -61,7 +61,8 @@ class LandmarkKernel:
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         """The same as `entries`, as a dense matrix."""
-        dense, (rows, columns, values) = np.zeros((len(words), len(self.landmarks))), self.entries(words)
+        rows, columns, values = self.entries(words)
+        dense = np.zeros((len(words), len(self.landmarks)), np.float32)
         dense[rows, columns] = values
         return dense
 
@@ -74,7 +75,7 @@ def _subsequences(words: Sequence[str]) -> Entries:
     packed = []
     for second, third in combinations(range(1, MAX_SKIPPED + 3), 2):
         spelled = points[:-third] << np.uint64(42) | points[second : second - third] << np.uint64(21) | points[third:]
-        keys = spelled * _HASH_FACTOR >> np.uint64(64 - _KEY_BITS)
+        keys = spelled * np.uint64(HASH_FACTOR) >> np.uint64(64 - _KEY_BITS)
         numbers = (owners[third:] << np.uint64(_KEY_BITS) | keys) << np.uint64(2) | np.uint64(third - 2)
         packed.append(numbers[owners[:-third] == owners[third:]])
     numbers = np.sort(np.concatenate(packed)).view(np.int64)

@@ -49,7 +49,7 @@ def fit_toxicity_model(
 
 
 def toxicity_score(text: Column, model: FittedSvm) -> Column:
-    """From 0 to 1, the score of the most toxic sentence of each whole text, however long.
+    """From 0 to 1, how likely each text is toxic, by the two worst of all its sentences however many there are.
 
     Null and empty texts score as a harmless sentence does, and equal texts get equal scores.
     """
@@ -58,8 +58,7 @@ def toxicity_score(text: Column, model: FittedSvm) -> Column:
         word_scores = BatchCache(model.word_scores)
         for texts in text_chunks(batches):
             sentences = split_sentences(texts)
-            log_odds = sentences.text_maxima(sentences.sums(np.array(word_scores(sentences.words)))) + model.bias
-            yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+            yield pa.array(model.text_scores(sentences, np.array(word_scores(sentences.words))))
 
     return batch_function(score, "double")(text.cast("string"))
 
