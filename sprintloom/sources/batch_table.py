@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sprintloom.sources.storage import complete_subfolders, write_table
+from sprintloom.sources.storage import complete_folders, write_table
 from sprintloom.sources.tables import literal_table
 
 
@@ -30,7 +30,8 @@ class BatchTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in rising order, or only those `before` the given one."""
-        finished = (int(name.removeprefix("batch=")) for name in complete_subfolders(self.spark, self._folder))
+        folders = complete_folders(self.spark, posixpath.join(self._folder, "batch=*"))
+        finished = (int(folder.rpartition("=")[2]) for folder in folders)
         return sorted(batch_id for batch_id in finished if before is None or batch_id < before)
 
     def read_all(self, before: int | None = None) -> DataFrame:

@@ -63,10 +63,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, posixpath.join(folder, "_SUCCESS"))
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders whose write ran to its end."""
-    file_system, markers = _locate(spark, posixpath.join(folder, "*", "_SUCCESS"))
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the folders that match a glob pattern and whose write ran to its end."""
+    file_system, markers = _locate(spark, posixpath.join(pattern, "_SUCCESS"))
+    return [marker.getPath().getParent().toString() for marker in file_system.globStatus(markers)]
 
 
 def _result_folder(spark: SparkSession, output: str, name: str) -> str:
