@@ -4,17 +4,20 @@
 each task before the shuffle, so a frequent term costs no more than a rare one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sprintloom.operators.ranking import top_rows
-from sprintloom.session import checkpoint
 
-# A frequent-items sketch that tracks this many terms errs by less than 1/18,000 of all occurrences.
-_TRACKED_TERMS = 49_152
-_SKETCHES_PER_MERGE = 256
+_TRACKED_TERMS = 20_000
+
+# Per tracked term: the occurrences seen since it is tracked, and those not yet set against dropped terms.
+_SUMMARY = pa.schema({"term": pa.string(), "seen": pa.int64(), "credit": pa.int64()})
 
 # 2^14 registers give distinct counts a standard error below 1%.
 _DISTINCT_SKETCH_BITS = 14
@@ -44,22 +47,22 @@ def most_frequent(counts: DataFrame, k: int) -> DataFrame:
 
 
 def estimate_most_frequent(documents: DataFrame, terms: Column, k: int, tracked: int = _TRACKED_TERMS) -> DataFrame:
-    """As `most_frequent`, from one sketch per task; what is shuffled does not grow with the vocabulary.
+    """As `most_frequent`, in one scan in which a task passes on at most `tracked` terms, whatever the vocabulary.
 
-    A sketch reports only terms that stand out from its error. If fewer than `k` do, the terms are
-    counted in full instead.
+    Each task keeps a Misra-Gries summary. An estimate is positive, never too high, and too low by
+    at most one in `tracked` of all occurrences.
     """
-    # Merging in two steps keeps the last task from receiving a sketch from every task of the scan.
-    sketches = (
-        _uses(documents, terms)
-        .withColumn("_merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .groupBy("_merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
-    )
-    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-    estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")))
-    top = checkpoint(most_frequent(estimates.toDF("term", "n_occurrences"), k))
-    return top if top.count() == k else most_frequent(count_occurrences(documents, terms), k)
+    capacity = max(tracked, k)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = _SUMMARY.empty_table()
+        for batch in batches:
+            found, counts = batch["terms"].flatten().drop_null().value_counts().flatten()
+            summary = _merge_summaries(summary, pa.table([found, counts, counts], schema=_SUMMARY), capacity)
+        yield from summary.to_batches()
+
+    summaries = documents.select(terms.alias("terms")).mapInArrow(summarize, from_arrow_schema(_SUMMARY))
+    return most_frequent(summaries.groupBy("term").agg(F.sum("seen").alias("n_occurrences")), k)
 
 
 def sketch_distinct_terms(documents: DataFrame, terms: Column, by: Sequence[str]) -> DataFrame:
@@ -68,6 +71,15 @@ def sketch_distinct_terms(documents: DataFrame, terms: Column, by: Sequence[str]
     return _uses(documents, terms).groupBy(*by).agg(F.count("*").alias("n_occurrences"), sketch.alias("sketch"))
 
 
+def _merge_summaries(first: pa.Table, second: pa.Table, capacity: int) -> pa.Table:
+    grouped = pa.concat_tables([first, second]).group_by("term", use_threads=False)
+    merged = grouped.aggregate([("seen", "sum"), ("credit", "sum")]).rename_columns(_SUMMARY.names)
+    if merged.num_rows <= capacity:
+        return merged
+    term, seen, credit = merged.sort_by([("credit", "descending"), ("term", "ascending")]).columns
+    return pa.table([term, seen, pc.subtract(credit, credit[capacity])], schema=_SUMMARY)[:capacity]
+
+
 def _uses(documents: DataFrame, terms: Column) -> DataFrame:
     """One row per occurrence of a `term`, with its `_place` in the document.
 

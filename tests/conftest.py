@@ -13,6 +13,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.excludedPatterns": "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+        "spark.eventLog.rolling.enabled": "false",
         "spark.log.level": "ERROR",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import json
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -78,6 +80,21 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measuring(spark):
+    """Count, from Spark's event log, the `rows_read` and `rows_shuffled` of the jobs that run inside."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events, work = spark.sparkContext._jsc.sc().listenerBus(), Counter()
+    events.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(log.stat().st_size)
+        yield work
+        events.waitUntilEmpty()
+        for task in (json.loads(line)["Task Metrics"] for line in lines if b'"Task Metrics"' in line):
+            work["rows_read"] += task["Input Metrics"]["Records Read"]
+            work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 @contextmanager
 def stopping_during_write(table_name, batch_id):
     """Expect the job inside to die when it has written a batch's files but not yet marked them as complete."""

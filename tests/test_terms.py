@@ -12,7 +12,7 @@ from sprintloom.operators.terms import estimate_most_frequent
 from sprintloom.operators.word_clouds import phrase_weights
 from sprintloom.plans import terms
 from sprintloom.sources.tables import literal_table
-from tests.support import defined_result, rows_of, run_sql
+from tests.support import defined_result, measuring, rows_of, run_sql
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -37,12 +37,20 @@ def test_a_full_sketch_still_finds_the_frequent_terms(spark):
     assert top == [(f"hot{n}", pytest.approx(100_000, abs=80)) for n in range(4)]
 
 
-def test_terms_are_counted_in_full_when_too_few_stand_out(spark):
+def test_rare_terms_fill_the_list_when_too_few_stand_out(spark):
     documents = spark.range(5_000).selectExpr("array(string(id), 'hot') AS words")
     top = estimate_most_frequent(documents, F.col("words"), 3, tracked=48)
     assert rows_of(top, "term_rank", "term", "n_occurrences") == [(1, "hot", 5_000), (2, "0", 1), (3, "1", 1)]
 
 
+def test_a_flat_and_very_large_vocabulary_takes_one_scan_and_a_bounded_shuffle(spark):
+    documents = spark.range(1_200_000, numPartitions=2).selectExpr("array(string(id % 400000)) AS words")
+    with measuring(spark) as work:
+        top = rows_of(estimate_most_frequent(documents, F.col("words"), 200), "term", "n_occurrences")
+    assert len(dict(top)) == 200 and all(1 <= estimate <= 3 for _, estimate in top)
+    assert work["rows_read"] == 1_200_000 and work["rows_shuffled"] < 45_000
+
+
 def test_vocabulary_size_estimates_are_within_five_percent(spark, data_dir):
     labels = {row["bbid"]: row["label"] for row in defined_result(data_dir, "labeled_corpus").to_pylist()}
     used = defaultdict(list)
