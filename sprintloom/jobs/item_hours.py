@@ -8,7 +8,7 @@ from sprintloom.jobs.intake import load_workbook_records
 from sprintloom.operators.allocation import ITEM_SPAN, VALUE_COLUMNS, allocate_hours, item_rates
 from sprintloom.operators.intervals import expand_days
 from sprintloom.operators.kpis import kpi_panels
-from sprintloom.session import use_all_cores
+from sprintloom.session import stage, use_all_cores
 from sprintloom.sources.storage import write_table
 
 _ITEM_COLUMNS = """
@@ -18,12 +18,15 @@ _ITEM_COLUMNS = """
 
 
 def export_daily_hours(items: DataFrame, dataset: str, output: str) -> DataFrame:
-    """Write one dataset's hours per item and day to the CSV folder `<dataset>_daily_hours`, and return them."""
+    """Write one dataset's hours per item and day to the CSV folder `<dataset>_daily_hours`, and return them.
+
+    `items` is read twice: for the sprints' totals, and for the rates from which both results are expanded.
+    """
     items = items.where(F.col("dataset") == dataset)
     rates = item_rates(allocate_hours(items)).select(_ITEM_COLUMNS)
-    rates = rates.withColumnRenamed("item_value", VALUE_COLUMNS[dataset])
+    rates = stage(rates.withColumnRenamed("item_value", VALUE_COLUMNS[dataset]))
     columns = [*rates.columns, "work_date"]
-    write_daily_csv(use_all_cores(rates, sized_like=items), ITEM_SPAN, columns, output, f"{dataset}_daily_hours")
+    write_daily_csv(use_all_cores(rates), ITEM_SPAN, columns, output, f"{dataset}_daily_hours")
     return expand_days(rates, ITEM_SPAN)
 
 

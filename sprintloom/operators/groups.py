@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintloom.functions.numbers import sum_or_zero
-from sprintloom.operators.joins import lookup_join
+from sprintloom.operators.joins import equi_join, lookup_join
+from sprintloom.session import fits_broadcast, stage
 
 
 def with_group_total(df: DataFrame, keys: Sequence[str], column: str, total: str) -> DataFrame:
     """Add `total`, the group's sum of `column`; it is 0 for a group without values."""
-    totals = df.groupBy(*keys).agg(sum_or_zero(column).alias(total))
-    return lookup_join(df, totals, keys, "left")
+    totals = df.groupBy(*keys).agg(sum_or_zero(column).alias(total), F.count("*").alias("n_rows"))
+    if not fits_broadcast(totals):
+        # Stored, the totals tell the join their real size and the hot keys without another pass over `df`.
+        totals = stage(totals)
+    return equi_join(df, totals.drop("n_rows"), keys, "left", right_is_lookup=True, left_counts=totals)
 
 
 def with_group_share(df: DataFrame, keys: Sequence[str], column: str, total: str, share: str) -> DataFrame:

@@ -30,6 +30,7 @@ def equi_join(
     nulls_match: bool = False,
     right_is_lookup: bool = False,
     suffixes: tuple[str, str] = ("_x", "_y"),
+    left_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or full join on equally named keys, which may repeat on both sides.
 
@@ -37,7 +38,8 @@ def equi_join(
     `nulls_match`, a null key is a value like any other. `right_is_lookup` says that the right side
     has few rows per key, which saves counting them; the result does not depend on it.
 
-    On large tables this call itself runs the job that counts the keys.
+    On large tables this call itself runs the job that counts the keys. That job need not read
+    `left` if `left_counts` gives its keys, each with its number of rows as `n_rows`.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be 'inner', 'left' or 'full', not {how!r}")
@@ -49,7 +51,9 @@ def equi_join(
     plain = _join_on(left, right, keys, how, nulls_match).select(columns)
     if (how != "full" and fits_broadcast(right)) or (right_is_lookup and fits_broadcast(left)):
         return plain
-    hot_keys = _hot_keys(left, None if right_is_lookup else right, keys, nulls_match)
+    if left_counts is None:
+        left_counts = left.select(*keys, F.lit(1).alias("n_rows"))
+    hot_keys = _hot_keys(left_counts, None if right_is_lookup else right, keys, nulls_match)
     if hot_keys is None:
         return plain
 
@@ -106,10 +110,10 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n
 def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str], nulls_match: bool) -> DataFrame | None:
     """The keys that need several pieces, if any. There are at most two per task, whatever the size of the input."""
     can_match = F.lit(True) if nulls_match else reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
-    rows = left.select(*keys, F.lit(True).alias("_is_left"))
+    rows = left.select(*keys, F.col("n_rows").alias("_n_left"), F.lit(0).alias("_n_right"))
     if right is not None:
-        rows = rows.unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
-    n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+        rows = rows.union(right.select(*keys, F.lit(0), F.lit(1)))
+    n_left, n_right = F.sum("_n_left"), F.sum("_n_right")
     n_pairs = F.when(can_match, n_left.cast("double") * n_right).otherwise(0)
     per_key = rows.groupBy(*keys).agg(
         (n_pairs + n_left + n_right).alias("_work"),

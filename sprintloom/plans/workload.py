@@ -57,8 +57,7 @@ def block_load_with_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = load_segments(usable_snapshots(snapshots), ["bbid"], SNAPSHOT_SPAN, "person_hours", segment)
     details = ["exported_at", "snapshot_id", *SNAPSHOT_SPAN, "person_hours"]
     sources = snapshots.select("bbid", *details).withColumn("person_hours", finite(F.col("person_hours")))
-    # A block has at most one segment per calendar day, however many snapshots it has.
-    days = expand_days(equi_join(sources, segments, ["bbid"], right_is_lookup=True), segment)
+    days = expand_days(equi_join(sources, segments, ["bbid"]), segment)
     return days.select("bbid", "work_date", F.col("load").alias("load_hours"), *details)
 
 

@@ -10,6 +10,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A CSV file with line breaks in its cells can only be read by one task, so no file may grow with the data.
+MAX_CSV_FILE_ROWS = 1_000_000
+
 # Standard CSV: inner quotes are doubled, and white space and line breaks in cells stay as they are.
 _CSV_DIALECT = {
     "header": True,
@@ -35,7 +38,7 @@ def write_csv(df: DataFrame, output: str, name: str, separator: str = ",") -> st
     """
     path = _result_folder(df.sparkSession, output, name)
     writer = df.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
-    writer.csv(path, sep=separator, emptyValue="")
+    writer.csv(path, sep=separator, emptyValue="", maxRecordsPerFile=MAX_CSV_FILE_ROWS)
     return path
 
 

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import json
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -82,7 +83,7 @@ def plan_of(df):
 
 @contextmanager
 def measuring(spark):
-    """Count, from Spark's event log, the `rows_read` and `rows_shuffled` of the jobs that run inside."""
+    """Count, from Spark's event log, the `rows_read`, the `rows_shuffled` and each table's scans by the jobs inside."""
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     events, work = spark.sparkContext._jsc.sc().listenerBus(), Counter()
     events.waitUntilEmpty()
@@ -90,9 +91,12 @@ def measuring(spark):
         lines.seek(log.stat().st_size)
         yield work
         events.waitUntilEmpty()
-        for task in (json.loads(line)["Task Metrics"] for line in lines if b'"Task Metrics"' in line):
-            work["rows_read"] += task["Input Metrics"]["Records Read"]
-            work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        for event in map(json.loads, lines):
+            if task := event.get("Task Metrics"):
+                work["rows_read"] += task["Input Metrics"]["Records Read"]
+                work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            elif event["Event"].endswith("SQLExecutionStart"):
+                work.update(re.findall(r"^Location: .*/([^/]+)]$", event["physicalPlanDescription"], re.MULTILINE))
 
 
 @contextmanager
