@@ -3,49 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintloom.operators.allocation import allocatable_items, is_allocatable, item_hours
-from sprintloom.operators.history import near_keys
-from sprintloom.operators.joins import lookup_join
-from sprintloom.operators.versions import changes_from, current_versions
-from sprintloom.sources.batch_table import BatchTable
+from sprintloom.operators.allocation import allocatable_items, item_hours
+from sprintloom.operators.groups import with_group_total
+from sprintloom.operators.versions import apply_changes, merge_latest
+from sprintloom.sources.range_table import RANGE_BITS, RangeTable
 
 _TASK_COLUMNS = ("pk_id", "exported_at", "sprint_id", "sprint_num", "num_weeks", "num_developers", "time_spent_value")
 
-_TASK_CHANGES = """
+_TASKS = """
     pk_id bigint, exported_at timestamp_ntz, sprint_id bigint, sprint_num double, num_weeks double,
-    num_developers double, time_spent_value double, sign int, batch_id int
+    num_developers double, time_spent_value double
 """
-_SPRINT_TOTALS = "sprint_id bigint, total_time_spent_value double, batch_id int"
 _TASK_HOURS = """
     pk_id bigint, exported_at timestamp_ntz, sprint_id bigint, num_developers double, time_spent_value double,
-    total_time_spent_value double, total_time_spent_hrs double, batch_id int
+    total_time_spent_value double, total_time_spent_hrs double
 """
 
+# A sprint has some 2^4 tasks, so ranges of task ids are that much wider than ranges of sprints.
+_TASKS_PER_SPRINT_BITS = 4
+
 
 class TaskHoursTable:
     """The hours of each task's latest export.
 
-    A merge stores the `task_changes`, then the `sprint_totals` of just the sprints that gained, lost
-    or changed a task, and then those sprints' `task_hours`. It counts once that last write is complete;
-    one that was stopped earlier is invisible. Merging a batch twice or out of order changes nothing.
+    A merge updates `tasks`, stored by ranges of task ids, and then `task_hours` in just the ranges
+    of sprints that gained, lost or changed a task. It counts once that last write is complete; one
+    that was stopped earlier is invisible. Merging a batch twice or out of order changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.changes = BatchTable(spark, output, "task_changes", _TASK_CHANGES)
-        self.totals = BatchTable(spark, output, "sprint_totals", _SPRINT_TOTALS)
-        self.hours = BatchTable(spark, output, "task_hours", _TASK_HOURS)
+    def __init__(self, spark: SparkSession, output: str, range_bits: int = RANGE_BITS) -> None:
+        self.tasks = RangeTable(spark, output, "tasks", _TASKS, "pk_id", range_bits + _TASKS_PER_SPRINT_BITS)
+        self.hours = RangeTable(spark, output, "task_hours", _TASK_HOURS, "sprint_id", range_bits)
 
     def merge(self, tasks: DataFrame) -> None:
         """Take in a batch of exported tasks. Merges must not overlap in time."""
-        batch_id = self._next_batch_id()
-        earlier = self.changes.read_all(before=batch_id)
-        changes = changes_from(tasks.select(*_TASK_COLUMNS), earlier, "pk_id", "exported_at")
-        changes = self.changes.write(batch_id, changes.withColumn("batch_id", F.lit(batch_id)))
+        batch_id = max(self.hours.index.batch_ids(), default=-1) + 1
+        changes = allocatable_items(merge_latest(self.tasks, batch_id, tasks.select(*_TASK_COLUMNS), "exported_at"))
 
-        history = near_keys(self.changes.read_all(before=batch_id + 1), changes, "sprint_id")
-        totals = self.totals.write(batch_id, _sprint_totals(history).where(F.col("batch_id") == batch_id))
-        members = current_versions(lookup_join(allocatable_items(history).drop("batch_id"), totals, ["sprint_id"]))
-        self.hours.write(batch_id, members.withColumn("total_time_spent_hrs", item_hours()))
+        stored, parts = self.hours.version(before=batch_id), self.hours.parts_of(changes)
+        held = stored.read(parts).drop("total_time_spent_value", "total_time_spent_hrs")
+        members = apply_changes(held, changes, "pk_id")
+        totalled = with_group_total(members, ["sprint_id"], "time_spent_value", "total_time_spent_value")
+        stored.replace(batch_id, parts, totalled.withColumn("total_time_spent_hrs", item_hours()))
 
     def merge_by_year(self, tasks: DataFrame) -> None:
         """Take in a history of exports, one batch per calendar year of `exported_at`."""
@@ -57,22 +56,5 @@ class TaskHoursTable:
             self.merge(tasks.where(exported_at.between(*bounds)))
 
     def read(self) -> DataFrame:
-        """One row per allocatable task, from the last merge that touched its sprint."""
-        end = self._next_batch_id()
-        hours, totals = self.hours.read_all(before=end), self.totals.read_all(before=end)
-        last_touched = totals.groupBy("sprint_id").agg(F.max("batch_id").alias("batch_id"))
-        return lookup_join(hours, last_touched, ["sprint_id", "batch_id"]).drop("batch_id")
-
-    def _next_batch_id(self) -> int:
-        return max(self.hours.batch_ids(), default=-1) + 1
-
-
-def _sprint_totals(history: DataFrame) -> DataFrame:
-    """Per sprint, the effort of its present tasks and the last `batch_id` that touched it.
-
-    Tasks are counted per effort value first, so withdrawing one leaves no rounding error behind.
-    """
-    effort = F.when(is_allocatable(), F.col("time_spent_value")).alias("effort")
-    counts = history.groupBy("sprint_id", effort).agg(F.sum("sign").alias("n_tasks"), F.max("batch_id").alias("last"))
-    total = F.sum(F.col("effort") * F.col("n_tasks")).alias("total_time_spent_value")
-    return counts.groupBy("sprint_id").agg(total, F.max("last").alias("batch_id")).dropna(subset=["sprint_id"])
+        """One row per allocatable task, as of the last finished merge."""
+        return self.hours.version().read()

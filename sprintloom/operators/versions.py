@@ -1,15 +1,15 @@
 """Following records that are exported again and again, where only the latest export counts.
 
-The history of a table is kept as changes: a row with `sign` 1 enters a version of a record, and the
-same row with `sign` -1 withdraws it. Results that are sums can be updated from the changes alone.
+What a batch does to such a table is told as changes: a row with `sign` 1 enters a version of a record,
+and one with `sign` -1 withdraws it. Results that are sums can be updated from the changes alone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintloom.operators.history import near_keys
 from sprintloom.operators.ranking import top_rows_per_group
-from sprintloom.session import fits_broadcast
+from sprintloom.session import stage
+from sprintloom.sources.range_table import RangeTable
 
 
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -17,16 +17,12 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
     return top_rows_per_group(rows, [key], [F.desc(version)], 1, "_recency").drop("_recency")
 
 
-def changes_from(arrivals: DataFrame, history: DataFrame, key: str, version: str) -> DataFrame:
-    """The changes that `arrivals` add to `history`; rows that are not newer than what it holds add none."""
-    entered = near_keys(history, arrivals, key).where(F.col("sign") == 1)
-    if fits_broadcast(arrivals.select(key)):
-        entered = entered.join(arrivals.select(key), key, "left_semi")
-
+def changes_from(arrivals: DataFrame, held: DataFrame, key: str, version: str) -> DataFrame:
+    """The changes that `arrivals` make to the records `held`; rows that are not newer than those make none."""
     # With the version as its first field, the greatest record is the latest one.
     record = F.struct(version, *(name for name in arrivals.columns if name not in (key, version)))
-    offered, held = arrivals.select(key, record.alias("new")), entered.select(key, record.alias("old"))
-    both = offered.unionByName(held, allowMissingColumns=True)
+    offered, known = arrivals.select(key, record.alias("new")), held.select(key, record.alias("old"))
+    both = offered.unionByName(known, allowMissingColumns=True)
     latest = both.groupBy(key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
 
     new, old = F.col("new"), F.col("old")
@@ -35,7 +31,17 @@ def changes_from(arrivals: DataFrame, history: DataFrame, key: str, version: str
     return changed.select(*arrivals.columns, "sign")
 
 
-def current_versions(history: DataFrame) -> DataFrame:
-    """The rows that `history` has entered and not withdrawn."""
-    columns = [name for name in history.columns if name != "sign"]
-    return history.groupBy(columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") > 0).drop("sign")
+def apply_changes(held: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The records `held` that `changes` does not withdraw, and those that it enters, in the columns of `held`."""
+    withdrawn = changes.where(F.col("sign") == -1).select(F.col(key).alias("_withdrawn"))
+    remaining = held.join(withdrawn, F.col(key).eqNullSafe(F.col("_withdrawn")), "left_anti")
+    return remaining.unionByName(changes.where(F.col("sign") == 1).select(held.columns))
+
+
+def merge_latest(table: RangeTable, batch_id: int, arrivals: DataFrame, version: str) -> DataFrame:
+    """Bring a table of each key's latest record up to date with a batch, and return the changes."""
+    stored = table.version(before=batch_id)
+    changes = stage(changes_from(arrivals, stored.read(table.parts_of(arrivals)), table.key, version))
+    parts = table.parts_of(changes)
+    stored.replace(batch_id, parts, apply_changes(stored.read(parts), changes, table.key))
+    return changes

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sprintloom.sources.storage import complete_folders, write_table
+from sprintloom.sources.storage import complete_folders, is_complete, write_table
 from sprintloom.sources.tables import literal_table
 
 
@@ -39,7 +39,9 @@ class BatchTable:
         return self._read(self.batch_ids(before))
 
     def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the last finished batch."""
+        """The rows of the last finished batch. A running job finds it without listing the others."""
+        if before and is_complete(self.spark, posixpath.join(self._folder, f"batch={before - 1}")):
+            return self._read([before - 1])
         return self._read(self.batch_ids(before)[-1:])
 
     @property

@@ -31,6 +31,16 @@ def write_table(df: DataFrame, output: str, name: str, **options: str | int) ->
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_parts(df: DataFrame, output: str, name: str) -> list[int]:
+    """Store `df` as `<output>/<name>`, with a Parquet subfolder per value of its `part`; return those values."""
+    path = _result_folder(df.sparkSession, output, name)
+    writer = df.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("part").parquet(path)
+    file_system, location = _locate(df.sparkSession, path)
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]
+
+
 def write_csv(df: DataFrame, output: str, name: str, separator: str = ",") -> str:
     """Store `df` as the folder `<output>/<name>` of CSV files, each with a header, and return its path.
 
@@ -61,6 +71,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's size and the time of its last change, which together tell whether it is still the same."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to `folder` ran to its end, which Spark marks with a _SUCCESS file."""
     return exists(spark, posixpath.join(folder, "_SUCCESS"))
@@ -76,7 +93,7 @@ def _result_folder(spark: SparkSession, output: str, name: str) -> str:
     path = posixpath.join(output, name)
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
-        parts_and_markers = file_system.globStatus(location.suffix("/{part-,_,.}*"))
+        parts_and_markers = file_system.globStatus(location.suffix("/{part-,part=,_,.}*"))
         if len(file_system.listStatus(location)) > len(parts_and_markers):
             raise FileExistsError(f"{path} holds files that are not an earlier result. Choose another output location.")
     return path

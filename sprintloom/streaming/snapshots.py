@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from sprintloom.functions.dates import daily_rate
 from sprintloom.operators.intervals import add_up_days
 from sprintloom.operators.snapshots import SNAPSHOT_SPAN, daily_snapshot_hours, usable_snapshots
-from sprintloom.operators.versions import changes_from
+from sprintloom.operators.versions import merge_latest
 from sprintloom.session import use_all_cores
 from sprintloom.sources.batch_table import BatchTable
+from sprintloom.sources.range_table import RangeTable
 from sprintloom.streaming.stream_job import StreamJob
 
 _DAILY_HOURS = """
@@ -16,7 +17,7 @@ _DAILY_HOURS = """
     work_date date, exp_person_hours double
 """
 _INTERVAL = "bb_ref_category string, snapshot_start_date date, snapshot_end_date date"
-_BLOCK_CHANGES = f"bbid bigint, exported_at timestamp_ntz, {_INTERVAL}, person_hours double, sign int"
+_BLOCKS = f"bbid bigint, exported_at timestamp_ntz, {_INTERVAL}, person_hours double"
 _INTERVAL_TOTALS = f"{_INTERVAL}, magnitude bigint, n_entries bigint, hours double"
 _DAILY_LOAD = "bb_ref_category string, work_date date, n_blocks bigint, load_hours double"
 
@@ -39,21 +40,20 @@ class DailyHoursStream(StreamJob):
 class CategoryLoadStream(StreamJob):
     """Keeps `daily_load` per category current, with each block's latest export replacing its earlier ones.
 
-    A batch appends the block versions that it enters and withdraws to `block_changes`. Those changes
+    A batch updates the latest versions in `blocks`, in the ranges of ids that it touches. Its changes
     alone update `interval_totals`, whose size depends on categories and dates but not on the number
     of blocks, and the daily load is spread anew from there.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(output)
-        self.changes = BatchTable(spark, output, "block_changes", _BLOCK_CHANGES)
+        self.blocks = RangeTable(spark, output, "blocks", _BLOCKS, "bbid", range_bits=16)
         self.totals = BatchTable(spark, output, "interval_totals", _INTERVAL_TOTALS)
         self.daily_load = BatchTable(spark, output, "daily_load", _DAILY_LOAD)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.select("bbid", "exported_at", "bb_ref_category", *SNAPSHOT_SPAN, "person_hours")
-        changes = changes_from(arrivals, self.changes.read_all(before=batch_id), "bbid", "exported_at")
-        changes = self.changes.write(batch_id, changes)
+        changes = merge_latest(self.blocks, batch_id, arrivals, "exported_at")
         totals = self.totals.write(batch_id, _apply_changes(self.totals.read_last(before=batch_id), changes))
         intervals = totals.withColumn("load", daily_rate(F.col("hours"), *SNAPSHOT_SPAN.bounds))
         days = add_up_days(intervals, ["bb_ref_category"], SNAPSHOT_SPAN)

@@ -5,16 +5,18 @@ import posixpath
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from sprintloom.session import cores_worth_using
-from sprintloom.sources.storage import is_complete, is_folder, write_table
-from sprintloom.sources.tables import SCHEMAS, read_table, table_path
+from sprintloom.sources.storage import file_stamp, is_complete, is_folder, write_table
+from sprintloom.sources.tables import SCHEMAS, literal_table, read_table, table_path
 
 # The files that are waiting when a stream starts are taken in about this many batches.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_STAMP = "n_bytes bigint, modified_at bigint"
+
 
 class StreamJob(ABC):
     """Keeps the tables in one output location current, batch by batch.
@@ -61,19 +63,29 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, output: str) ->
 
     A folder is followed in place, and files that are added later are picked up by the next run. A
     table in one single file would be one huge batch, so it is first cut into `<output>/backlog`.
-    Either way a file is taken once, and later changes to it go unseen.
+    That happens once, so a later run fails if the file has changed since.
     """
     path = table_path(data_dir, name)
     if not is_folder(spark, path):
-        path = posixpath.join(output, "backlog")
-        if not is_complete(spark, path):
-            _cut_into_files(read_table(spark, data_dir, name), output)
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(n_files / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path = _backlog_of(read_table(spark, data_dir, name), path, output)
+    return _paced_reader(spark.read.schema(SCHEMAS[name]).parquet(path)).parquet(path)
 
 
-def _cut_into_files(table: DataFrame, output: str) -> None:
-    """Write the rows as they are, in files small enough to give each core one in every batch."""
-    n_files = BACKLOG_BATCHES * cores_worth_using(table)
-    write_table(table, output, "backlog", maxRecordsPerFile=math.ceil(table.count() / n_files))
+def _paced_reader(waiting: DataFrame) -> DataStreamReader:
+    """A stream reader for files like the `waiting` ones, which it takes in several batches."""
+    n_files = len(waiting._jdf.inputFiles())
+    files_per_batch = min(math.ceil(n_files / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
+    return waiting.sparkSession.readStream.schema(waiting.schema).option("maxFilesPerTrigger", files_per_batch)
+
+
+def _backlog_of(table: DataFrame, file: str, output: str) -> str:
+    """The folder with the rows as they are, in files small enough to give each core one in every batch."""
+    spark, backlog = table.sparkSession, posixpath.join(output, "backlog")
+    stamp = file_stamp(spark, file)
+    if not is_complete(spark, backlog):
+        write_table(literal_table(spark, [stamp], _STAMP), output, "backlog_source")
+        n_files = BACKLOG_BATCHES * cores_worth_using(table)
+        write_table(table, output, "backlog", maxRecordsPerFile=math.ceil(table.count() / n_files))
+    elif spark.read.schema(_STAMP).parquet(posixpath.join(output, "backlog_source")).first() != stamp:
+        raise RuntimeError(f"{file} has changed since it was streamed. Add files to a folder, or use a new output.")
+    return backlog

@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintloom.operators.allocation import as_work_items
-from sprintloom.operators.history import near_keys
+from sprintloom.operators.allocation import SPRINT_KEYS, as_work_items
 from sprintloom.operators.kpis import effort_sums, hour_sums, kpis_by
 from sprintloom.session import checkpoint
 from sprintloom.sources.batch_table import BatchTable
 from sprintloom.sources.layouts import WORKBOOK_LAYOUTS
+from sprintloom.sources.range_table import RANGE_BITS, RangeTable
 from sprintloom.sources.workbooks import inspect_workbooks, open_workbooks, read_workbook_records
 from sprintloom.streaming.stream_job import StreamJob
 
-# Hours are stored per range of 2^8 neighbouring sprint ids.
-_SPRINT_RANGE_BITS = 8
-
-_EFFORT_SUMS = """
-    sprint_range bigint, dataset string, sprint_id bigint, category_name string,
-    effort double, staffed_effort double, valued_effort double, value_days double
-"""
-_RANGE_HOURS = "sprint_range bigint, category_name string, hours double, value_hours double, value_days double"
+_EFFORTS = ("effort", "staffed_effort", "valued_effort", "value_days")
+_EFFORT_SUMS = "dataset string, sprint_id bigint, category_name string, " + ", ".join(f"{e} double" for e in _EFFORTS)
+_PART_HOURS = "part int, category_name string, hours double, value_hours double, value_days double"
 _KPIS = "category_name string, total_hours double, weighted_value double, value_density double"
 _WORK_ITEMS = "file_id bigint, dataset string, " + ", ".join(
     f"{field.name} {field.data_type}" for field in WORKBOOK_LAYOUTS["tasks"]
@@ -30,27 +25,26 @@ _FILE_REPORT = "file_id bigint, kind string, file_name string, status string, mi
 class TaskKpiStream(StreamJob):
     """Keeps the `kpis` per category current, although each new task changes the hours of its whole sprint.
 
-    A batch appends its tasks' sums to `effort_sums`. The hours of the ranges of sprints that it
-    touched are worked out anew from those sums; the other rows of `range_hours` carry over. Nothing is
-    ever subtracted, so no rounding error builds up.
+    A batch adds its tasks to the `effort_sums` of the ranges of sprints that it touches. The hours
+    of those ranges are worked out anew; the other rows of `range_hours` carry over. Nothing is ever
+    subtracted, so no rounding error builds up.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, range_bits: int = RANGE_BITS) -> None:
         super().__init__(output)
-        self.effort_sums = BatchTable(spark, output, "effort_sums", _EFFORT_SUMS)
-        self.range_hours = BatchTable(spark, output, "range_hours", _RANGE_HOURS)
+        self.effort_sums = RangeTable(spark, output, "effort_sums", _EFFORT_SUMS, "sprint_id", range_bits)
+        self.range_hours = BatchTable(spark, output, "range_hours", _PART_HOURS)
         self.kpis = BatchTable(spark, output, "kpis", _KPIS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        sums = effort_sums(as_work_items(batch, "tasks"))
-        sums = sums.withColumn("sprint_range", F.shiftright("sprint_id", _SPRINT_RANGE_BITS))
-        touched = self.effort_sums.write(batch_id, sums).select("sprint_range").distinct()
+        stored, parts = self.effort_sums.version(before=batch_id), self.effort_sums.parts_of(batch)
+        sums = stored.read(parts).unionByName(effort_sums(as_work_items(batch, "tasks")))
+        merged = sums.groupBy(*SPRINT_KEYS, "category_name").agg(*(F.sum(name).alias(name) for name in _EFFORTS))
+        affected = stored.replace(batch_id, parts, merged).read(parts)
 
-        history = near_keys(self.effort_sums.read_all(before=batch_id + 1), touched, "sprint_range")
-        affected = history.join(touched, "sprint_range", "left_semi")
         totals = (F.sum(name).alias(name) for name in ("hours", "value_hours", "value_days"))
-        renewed = hour_sums(affected).groupBy("sprint_range", "category_name").agg(*totals)
-        unchanged = self.range_hours.read_last(before=batch_id).join(touched, "sprint_range", "left_anti")
+        renewed = hour_sums(affected).groupBy(self.effort_sums.part(), "category_name").agg(*totals)
+        unchanged = self.range_hours.read_last(before=batch_id).where(~F.col("part").isin(parts))
         range_hours = self.range_hours.write(batch_id, unchanged.unionByName(renewed).hint("rebalance"))
         self.kpis.write(batch_id, kpis_by(range_hours, ["category_name"]))
 

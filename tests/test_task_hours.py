@@ -16,12 +16,12 @@ def test_a_merge_rewrites_only_the_sprints_that_gained_lost_or_changed_a_task(sp
     first = [task(1, 2022, 10, 1.0), task(2, 2022, 10, 3.0), task(3, 2022, 20, 1.0), task(4, 2022, 30, 1.0)]
     untouched, moved, now_unusable = task(5, 2022, 40, 2.0), task(2, 2023, 20, 3.0), task(4, 2023, None, 1.0)
     write_input(tmp_path, "dev_tasks", [*first, untouched, moved, moved, now_unusable])
-    table = TaskHoursTable(spark, str(tmp_path / "output"))
+    table = TaskHoursTable(spark, str(tmp_path / "output"), range_bits=0)
     table.merge_by_year(read_table(spark, str(tmp_path), "dev_tasks"))
 
     hours = rows_of(table.read(), "pk_id", "sprint_id", "total_time_spent_hrs")
     assert hours == [(1, 10, 40.0), (2, 20, 30.0), (3, 20, 10.0), (5, 40, 40.0)]
-    assert rows_of(table.hours.read_last(), "pk_id") == [(1,), (2,), (3,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "output/task_hours/batch=1")), "pk_id") == [(1,), (2,), (3,)]
 
 
 def test_order_replays_and_a_stop_in_mid_merge_change_nothing(spark, awkward_dir, tmp_path):
@@ -29,7 +29,7 @@ def test_order_replays_and_a_stop_in_mid_merge_change_nothing(spark, awkward_dir
     earlier, later = (tasks.where(F.year("exported_at") == year) for year in (2023, 2024))
     table.merge(later)
     before_the_stop = rows_of(table.read())
-    with stopping_during_write("task_hours", batch_id=1):
+    with stopping_during_write("task_hours_index", batch_id=1):
         table.merge(earlier)
     assert rows_of(table.read()) == before_the_stop
 
