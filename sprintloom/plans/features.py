@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintloom.learning.balancing import N_NEIGHBORS, balance, find_minority
-from sprintloom.learning.neighbors import APPROXIMATE_REACH, EXACT_REACH, nearest_neighbors
+from sprintloom.learning.neighbors import nearest_neighbors
 from sprintloom.learning.sampling import with_holdout
 from sprintloom.learning.vectors import BIGRAMS, COUNTS, TFIDF, FeatureSet, Vectorizer, choose_vocabularies, term_index
 from sprintloom.operators.corpus import labeled, unlabeled
@@ -67,13 +67,13 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exactly the five nearest same-class documents of each minority document, by their count vectors."""
-    neighbors = _minority_neighbors(spark, data_dir, COUNTS, EXACT_REACH)
+    neighbors = _minority_neighbors(spark, data_dir, COUNTS, exact=True)
     return neighbors.withColumn("squared_distance", F.col("squared_distance").cast("bigint"))
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find near same-class neighbours among TF-IDF vectors, searching only the closest parts of the space."""
-    neighbors = _minority_neighbors(spark, data_dir, TFIDF, APPROXIMATE_REACH)
+    neighbors = _minority_neighbors(spark, data_dir, TFIDF, exact=False)
     return neighbors.withColumn("distance", F.sqrt("squared_distance")).drop("squared_distance")
 
 
@@ -85,8 +85,8 @@ def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced.withColumn("features", vector_to_array(F.col("features")))
 
 
-def _minority_neighbors(spark: SparkSession, data_dir: str, feature_set: FeatureSet, reach: float) -> DataFrame:
+def _minority_neighbors(spark: SparkSession, data_dir: str, feature_set: FeatureSet, exact: bool) -> DataFrame:
     documents = checkpoint(read_prepared_documents(spark, data_dir))
     minority = documents.where(F.col("label") == find_minority(documents).label)
     vectors = Vectorizer.fit(feature_set, documents).transform(minority)
-    return nearest_neighbors(vectors, "bbid", N_NEIGHBORS, reach).withColumnRenamed("neighbor", "neighbor_bbid")
+    return nearest_neighbors(vectors, "bbid", N_NEIGHBORS, exact).withColumnRenamed("neighbor", "neighbor_bbid")
