@@ -1,20 +1,24 @@
 """Writing one CSV row per interval and day."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.functions.names import named
 from sprintloom.operators.intervals import Span, expand_days
 from sprintloom.sources.storage import write_csv
 
 
-def write_daily_csv(rows: DataFrame, span: Span, columns: Sequence[str], output: str, name: str) -> str:
-    """Write the `columns` of `expand_days(rows, span)` as CSV, and return the folder's path.
+def write_daily_csv(
+    rows: DataFrame, span: Span, columns: Sequence[str], headers: Mapping[str, str], output: str, name: str
+) -> str:
+    """Write the `columns` of `expand_days(rows, span)` as CSV, some under other `headers`, and return the folder.
 
     Formatting numbers and dates is most of the cost, so it is done before each row is repeated.
     """
     days = Span("_first_day", "_last_day")
-    cells = (F.col(column).cast("string") for column in columns if column != "work_date")
+    cells = (named(column).cast("string") for column in columns if column != "work_date")
     formatted = rows.select(*cells, F.col(span.start).alias(days.start), F.col(span.end).alias(days.end))
-    return write_csv(expand_days(formatted, days).select(*columns), output, name)
+    headed = (named(column).alias(headers.get(column, column)) for column in columns)
+    return write_csv(expand_days(formatted, days).select(*headed), output, name)

@@ -9,6 +9,7 @@ from sprintloom.operators.allocation import ITEM_SPAN, VALUE_COLUMNS, allocate_h
 from sprintloom.operators.intervals import expand_days
 from sprintloom.operators.kpis import kpi_panels
 from sprintloom.session import stage, use_all_cores
+from sprintloom.sources.layouts import FileSettings
 from sprintloom.sources.storage import write_table
 
 _ITEM_COLUMNS = """
@@ -17,7 +18,7 @@ _ITEM_COLUMNS = """
 """.split()
 
 
-def export_daily_hours(items: DataFrame, dataset: str, output: str) -> DataFrame:
+def export_daily_hours(items: DataFrame, dataset: str, output: str, settings: FileSettings) -> DataFrame:
     """Write one dataset's hours per item and day to the CSV folder `<dataset>_daily_hours`, and return them.
 
     `items` is read twice: for the sprints' totals, and for the rates from which both results are expanded.
@@ -26,13 +27,15 @@ def export_daily_hours(items: DataFrame, dataset: str, output: str) -> DataFrame
     rates = item_rates(allocate_hours(items)).select(_ITEM_COLUMNS)
     rates = stage(rates.withColumnRenamed("item_value", VALUE_COLUMNS[dataset]))
     columns = [*rates.columns, "work_date"]
-    write_daily_csv(use_all_cores(rates), ITEM_SPAN, columns, output, f"{dataset}_daily_hours")
+    read_from = {field.name: field.header for field in settings.workbook_layouts[dataset]}
+    headers = settings.export_headers({**read_from, VALUE_COLUMNS[dataset]: read_from["item_value"]})
+    write_daily_csv(use_all_cores(rates), ITEM_SPAN, columns, headers, output, f"{dataset}_daily_hours")
     return expand_days(rates, ITEM_SPAN)
 
 
-def report_kpis(workbook_files: DataFrame, output: str) -> DataFrame:
+def report_kpis(workbook_files: DataFrame, output: str, settings: FileSettings) -> DataFrame:
     """From workbooks, write `work_items`, both datasets' daily hours and `kpi_panels`, which is returned."""
-    items = write_table(load_workbook_records(workbook_files, output), output, "work_items")
+    items = write_table(load_workbook_records(workbook_files, output, settings), output, "work_items")
     for dataset in VALUE_COLUMNS:
-        export_daily_hours(items, dataset, output)
+        export_daily_hours(items, dataset, output, settings)
     return write_table(kpi_panels(items), output, "kpi_panels")

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.functions.names import named
 from sprintloom.functions.numbers import is_positive, sum_or_zero
 from sprintloom.jobs.daily_export import write_daily_csv
 from sprintloom.jobs.intake import load_csv_records
 from sprintloom.operators.intervals import expand_days
 from sprintloom.operators.snapshots import SNAPSHOT_SPAN, daily_snapshot_hours, snapshot_rates, with_export_outcome
 from sprintloom.session import use_all_cores
+from sprintloom.sources.csv_files import infer_layout
+from sprintloom.sources.layouts import FileSettings, Layout
 from sprintloom.sources.storage import read_csv, write_table
 
 DAILY_HOURS_COLUMNS = """
@@ -18,17 +21,25 @@ DAILY_HOURS_COLUMNS = """
 """.split()
 
 
-def export_daily_hours(csv_files: DataFrame, output: str) -> DataFrame:
+def export_daily_hours(
+    snapshot_files: DataFrame, sprint_files: DataFrame, output: str, settings: FileSettings
+) -> DataFrame:
     """Turn delivered snapshot and sprint files into the CSV folder `daily_hours`, and return its rows.
 
     The typed `snapshots` and `sprints` and the reports on their files are stored beside it.
     """
-    snapshots, sprints = (
-        write_table(load_csv_records(csv_files, kind, output), output, kind) for kind in ("snapshots", "sprints")
-    )
+    snapshot_layout, sprint_layout = settings.csv_layouts["snapshots"], settings.csv_layouts["sprints"]
+    extras = _undeclared_columns(sprint_files, sprint_layout) if settings.all_sprint_columns else ()
+    snapshots = write_table(load_csv_records(snapshot_files, "snapshots", snapshot_layout, output), output, "snapshots")
+    sprints = write_table(load_csv_records(sprint_files, "sprints", sprint_layout + extras, output), output, "sprints")
     rates = snapshot_rates(snapshots, sprints, sprints_may_repeat=True)
-    export = write_daily_csv(rates, SNAPSHOT_SPAN, DAILY_HOURS_COLUMNS, output, "daily_hours")
-    return read_csv(rates.sparkSession, export, expand_days(rates, SNAPSHOT_SPAN).select(DAILY_HOURS_COLUMNS).schema)
+
+    columns = [*DAILY_HOURS_COLUMNS, *(field.name for field in extras)]
+    fields, suffixes = snapshot_layout + sprint_layout, ("", "_x", "_y")
+    headers = settings.export_headers({name + end: header + end for header, name, *_ in fields for end in suffixes})
+    export = write_daily_csv(rates, SNAPSHOT_SPAN, columns, headers, output, "daily_hours")
+    headed = (named(column).alias(headers.get(column, column)) for column in columns)
+    return read_csv(rates.sparkSession, export, expand_days(rates, SNAPSHOT_SPAN).select(*headed).schema)
 
 
 def store_daily_hours(snapshots: DataFrame, sprints: DataFrame, output: str) -> DataFrame:
@@ -44,3 +55,16 @@ def audit_rejects(snapshots: DataFrame, sprints: DataFrame, output: str) -> Data
     return judged.groupBy("engagement_id", "outcome").agg(
         F.count("*").alias("n_rows"), sum_or_zero(F.when(is_positive(hours), hours)).alias("positive_hours")
     )
+
+
+def _undeclared_columns(sprint_files: DataFrame, declared: Layout) -> Layout:
+    """The other columns that sprint files have, in their inferred types. A name that is taken gets the suffix _y."""
+    headers = {field.header for field in declared}
+    taken, extras = {"file_id", "pkid", "engagement_id", *DAILY_HOURS_COLUMNS}, []
+    for field in infer_layout(sprint_files, "sprints"):
+        if field.header not in headers:
+            while field.name.lower() in taken:
+                field = field._replace(name=f"{field.name}_y")
+            taken.add(field.name.lower())
+            extras.append(field)
+    return tuple(extras)

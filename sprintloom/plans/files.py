@@ -5,30 +5,40 @@ from pyspark.sql import DataFrame, SparkSession
 from sprintloom.jobs.intake import load_csv_records, load_workbook_records, screen_deliveries
 from sprintloom.operators.corpus import TEXT_FIELDS
 from sprintloom.session import output_folder
-from sprintloom.sources.csv_files import infer_column_types, infer_layout, read_csv_records
+from sprintloom.sources.csv_files import infer_column_types, infer_layout, open_csv_files, read_csv_records
 from sprintloom.sources.deliveries import read_deliveries
+from sprintloom.sources.layouts import DEFAULT_FILES, FileSettings
 from sprintloom.sources.storage import read_csv, write_csv
 from sprintloom.sources.tables import read_table
 
 
-def snapshot_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def snapshot_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Read the delivered snapshot CSV files into one typed table."""
-    return load_csv_records(read_deliveries(spark, data_dir, "csv_files"), "snapshots", output_folder(spark, output))
+    return _ingest_csv(spark, data_dir, "snapshots", output, files)
 
 
-def sprint_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sprint_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Read the delivered sprint CSV files into one typed lookup table."""
-    return load_csv_records(read_deliveries(spark, data_dir, "csv_files"), "sprints", output_folder(spark, output))
+    return _ingest_csv(spark, data_dir, "sprints", output, files)
 
 
-def request_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def request_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Read the delivered CSV files of labelled free text, keeping the text character for character."""
-    return load_csv_records(read_deliveries(spark, data_dir, "csv_files"), "requests", output_folder(spark, output))
+    return _ingest_csv(spark, data_dir, "requests", output, files)
 
 
-def workbook_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def workbook_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Read the delivered feature and task workbooks into one typed table."""
-    return load_workbook_records(read_deliveries(spark, data_dir, "workbook_files"), output_folder(spark, output))
+    workbook_files = read_deliveries(spark, data_dir, "workbook_files")
+    return load_workbook_records(workbook_files, output_folder(spark, output), files)
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +48,16 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sprint_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sprint CSV files without a declared layout: every column that they have, in its inferred type."""
-    csv_files = read_deliveries(spark, data_dir, "csv_files")
-    return read_csv_records(csv_files, "sprints", infer_layout(csv_files, "sprints"))
+    csv_files = read_deliveries(spark, data_dir, "csv_files", "sprints")
+    return read_csv_records(open_csv_files(csv_files), "sprints", infer_layout(csv_files, "sprints"))
 
 
-def file_intake_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def file_intake_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Give every delivered file a status and quarantine the unusable ones, so that none vanishes unnoticed."""
     csv_files, workbook_files = (read_deliveries(spark, data_dir, name) for name in ("csv_files", "workbook_files"))
-    report = screen_deliveries(csv_files, workbook_files, output_folder(spark, output))
+    report = screen_deliveries(csv_files, workbook_files, output_folder(spark, output), files)
     return report.select("file_type", "file_id", "kind", "status", "missing_columns", "n_records")
 
 
@@ -53,3 +65,8 @@ def request_csv_round_trip(spark: SparkSession, data_dir: str, output: str | Non
     """Export the requests' free text as a folder of CSV files, and return what reads back from it."""
     requests = read_table(spark, data_dir, "feature_requests").select("bbid", *TEXT_FIELDS, "followup")
     return read_csv(spark, write_csv(requests, output_folder(spark, output), "requests"), requests.schema)
+
+
+def _ingest_csv(spark: SparkSession, data_dir: str, kind: str, output: str | None, files: FileSettings) -> DataFrame:
+    csv_files = read_deliveries(spark, data_dir, "csv_files", kind)
+    return load_csv_records(csv_files, kind, files.csv_layouts[kind], output_folder(spark, output))

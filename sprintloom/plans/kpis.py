@@ -17,12 +17,15 @@ from sprintloom.operators.kpis import (
 from sprintloom.plans.inputs import read_work_items
 from sprintloom.session import output_folder
 from sprintloom.sources.deliveries import read_deliveries
+from sprintloom.sources.layouts import DEFAULT_FILES, FileSettings
 from sprintloom.sources.tables import read_table
 
 
-def sprint_kpi_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sprint_kpi_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """From feature and task workbooks, allocate capacity, export daily hours and report the KPIs per category."""
-    return report_kpis(read_deliveries(spark, data_dir, "workbook_files"), output_folder(spark, output))
+    return report_kpis(read_deliveries(spark, data_dir, "workbook_files"), output_folder(spark, output), files)
 
 
 def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

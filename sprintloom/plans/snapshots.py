@@ -12,6 +12,7 @@ from sprintloom.operators.versions import latest_versions
 from sprintloom.plans.inputs import read_usable_snapshots
 from sprintloom.session import output_folder, use_all_cores
 from sprintloom.sources.deliveries import read_deliveries
+from sprintloom.sources.layouts import DEFAULT_FILES, FileSettings
 from sprintloom.sources.tables import literal_table, read_table
 
 # Name, exclusive lower bound and inclusive upper bound, in hours.
@@ -24,9 +25,12 @@ SIZE_BANDS = (
 )
 
 
-def snapshot_hours_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def snapshot_hours_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Turn delivered snapshot and sprint CSV files into a CSV export of hours per block and calendar day."""
-    return export_daily_hours(read_deliveries(spark, data_dir, "csv_files"), output_folder(spark, output))
+    snapshots, sprints = (read_deliveries(spark, data_dir, "csv_files", kind) for kind in ("snapshots", "sprints"))
+    return export_daily_hours(snapshots, sprints, output_folder(spark, output), files)
 
 
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

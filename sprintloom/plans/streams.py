@@ -7,6 +7,7 @@ from sprintloom.functions.numbers import sum_or_zero
 from sprintloom.jobs.classification import has_model, load_model, store_model, train_model
 from sprintloom.learning.forest import DEFAULT_FOREST, ForestSettings
 from sprintloom.session import output_folder
+from sprintloom.sources.layouts import DEFAULT_FILES, FileSettings
 from sprintloom.sources.tables import read_stop_words, read_table
 from sprintloom.streaming.requests import ScoringStream, WordCountStream
 from sprintloom.streaming.snapshots import CategoryLoadStream, DailyHoursStream
@@ -32,10 +33,11 @@ def stream_task_kpis(spark: SparkSession, data_dir: str, output: str | None = No
     return job.catch_up(stream_table(spark, data_dir, "dev_tasks", job.output))
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_workbook_intake(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Load each delivered workbook exactly once, and summarise the loaded records per sprint."""
-    job = WorkbookStream(spark, output_folder(spark, output))
-    items, effort = job.catch_up(stream_table(spark, data_dir, "workbook_files", job.output)), F.col("time_spent_value")
+    items, effort = WorkbookStream(spark, output_folder(spark, output), files).load(data_dir), F.col("time_spent_value")
     return items.groupBy("dataset", "sprint_id").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("file_id").alias("n_files"),

@@ -10,6 +10,7 @@ from sprintloom.operators.allocation import ITEM_SPAN, allocatable_items, alloca
 from sprintloom.operators.reshape import columns_to_rows
 from sprintloom.plans.inputs import read_work_items
 from sprintloom.session import output_folder
+from sprintloom.sources.layouts import DEFAULT_FILES, FileSettings
 from sprintloom.sources.tables import read_table
 
 FEATURE_MEASURES = ("sprint_num", "num_weeks", "num_developers", "time_spent_value", "business_value")
@@ -25,14 +26,18 @@ def allocate_sprint_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocated.drop("sprint_num", "num_weeks", "category_id", "exported_at")
 
 
-def feature_daily_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feature_daily_hours(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Export the allocated hours per application feature and calendar day as CSV."""
-    return export_daily_hours(read_work_items(spark, data_dir), "features", output_folder(spark, output))
+    return export_daily_hours(read_work_items(spark, data_dir), "features", output_folder(spark, output), files)
 
 
-def task_daily_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def task_daily_hours(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
     """Export the allocated hours per development task and calendar day as CSV."""
-    return export_daily_hours(read_work_items(spark, data_dir), "tasks", output_folder(spark, output))
+    return export_daily_hours(read_work_items(spark, data_dir), "tasks", output_folder(spark, output), files)
 
 
 def task_hours_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

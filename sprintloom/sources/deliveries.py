@@ -1,34 +1,67 @@
 """Delivered files as rows of a table, and the checks that CSV files and workbooks share.
 
-A table of deliveries has one row per file: `file_id`, `kind`, `file_name`, `delivered_at` and
-`file_bytes`. Each file is judged on its own, so a bad one never stops a load.
+A table of deliveries has one row per file: `file_id`, `kind`, `file_name`, `delivered_at`,
+`file_bytes` and any `problem` in getting those. Each file is judged on its own, so a bad one never stops a load.
 """
 
 import posixpath
+import re
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintloom.sources.layouts import MISSING_MARKERS, Layout
-from sprintloom.sources.storage import is_folder
-from sprintloom.sources.tables import literal_table, read_table
+from sprintloom.sources.storage import absolute_path, hidden_files, is_folder, listed_files, literal_pattern
+from sprintloom.sources.tables import SCHEMAS, literal_table, read_table
 
+_MAX_BYTES_SETTING = "spark.sql.sources.binaryFile.maxLength"
 
-def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the plain files `<data_dir>/<name>/<kind>/*` if there is such a folder, else the stored table."""
-    folder = posixpath.join(data_dir, name)
+
+def read_deliveries(spark: SparkSession, data_dir: str, name: str, kind: str | None = None) -> DataFrame:
+    """The plain files under `<data_dir>/<name>` if there is such a folder, else the stored table; all, or one `kind`.
+
+    A plain file's kind is the first folder under that root, and its name the rest of its path. One
+    that Spark cannot read has no bytes and the `problem` 'hidden_name' or 'too_large'.
+    """
+    root = posixpath.join(data_dir, name)
+    if not is_folder(spark, root):
+        stored = without_problems(read_table(spark, data_dir, name))
+        return stored if kind is None else stored.where(F.col("kind") == kind)
+    folder = posixpath.join(root, kind or "")
     if not is_folder(spark, folder):
-        return read_table(spark, data_dir, name)
-    kind_and_name = F.substring_index("path", "/", -2)
-    return _read_plain_files(spark, folder).select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index(kind_and_name, "/", 1).alias("kind"),
-        F.substring_index(kind_and_name, "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("content").alias("file_bytes"),
+        return without_problems(literal_table(spark, [], SCHEMAS[name]))
+    return as_deliveries(list_plain_files(spark, folder), root).unionByName(unlisted_deliveries(spark, root, folder))
+
+
+def without_problems(stored: DataFrame) -> DataFrame:
+    """Rows of a stored table of deliveries, whose bytes are always at hand."""
+    return stored.withColumn("problem", F.lit(None).cast("string"))
+
+
+def list_plain_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's rows for the files at any depth under a folder."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_pattern(folder))
+
+
+def as_deliveries(files: DataFrame, root: str) -> DataFrame:
+    """Turn Spark's rows, or its stream of rows, for the plain files under `root` into deliveries."""
+    fits = F.col("length") <= int(files.sparkSession.conf.get(_MAX_BYTES_SETTING))
+    too_large = files.where(~fits).drop("content").withColumn("problem", F.lit("too_large"))
+    return _describe(files.where(fits).unionByName(too_large, allowMissingColumns=True), root)
+
+
+def unlisted_deliveries(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The files under `folder` for which Spark gives no row: those without a byte, and those named `_*` or `.*`."""
+    files = list_plain_files(spark, folder)
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = listed_files(files).select(_without_scheme(decoded))
+    empty = listed.join(files.select(_without_scheme(F.col("path"))), "path", "left_anti")
+    hidden = literal_table(spark, [(path,) for path in hidden_files(spark, folder)], "path string")
+    unlisted = empty.withColumn("content", F.lit(b"")).unionByName(
+        hidden.withColumn("problem", F.lit("hidden_name")), allowMissingColumns=True
     )
+    return _describe(unlisted.withColumn("modificationTime", F.lit(None)), root)
 
 
 def header_places(layouts: Mapping[str, Layout]) -> Column:
@@ -68,12 +101,21 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
-def _read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark lists a file without any byte but gives no row for it. Such a file must be reported too."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listed = literal_table(spark, [(unquote(uri), b"") for uri in files.inputFiles()], "path string, content binary")
-    files, listed = (df.withColumn("path", F.regexp_replace("path", "^[^/]*/+", "/")) for df in (files, listed))
-    return files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
+def _describe(files: DataFrame, root: str) -> DataFrame:
+    prefix = re.escape(absolute_path(files.sparkSession, root))
+    relative = F.regexp_replace(_without_scheme(F.col("path")), f"^{prefix}/", "")
+    return files.select(
+        F.xxhash64(relative).alias("file_id"),
+        F.regexp_extract(relative, "^([^/]*)/", 1).alias("kind"),
+        F.regexp_replace(relative, "^[^/]*/", "").alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
+        F.col("content").alias("file_bytes"),
+        "problem",
+    )
+
+
+def _without_scheme(path: Column) -> Column:
+    return F.regexp_replace(path, "^[^/]*:(//[^/]*)?", "").alias("path")
 
 
 def _by_kind(headers: Mapping[str, list[str]]) -> Column:

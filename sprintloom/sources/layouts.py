@@ -1,5 +1,7 @@
 """The kinds of files that are delivered, and the columns that each kind holds."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 
@@ -70,3 +72,48 @@ WORKBOOK_LAYOUTS: dict[str, Layout] = {
     "features": (*_WORK_ITEM_FIELDS, Field("Business Value", "item_value", "double")),
     "tasks": (*_WORK_ITEM_FIELDS, Field("Complexityvalue", "item_value", "double")),
 }
+
+
+@dataclass(frozen=True)
+class FileSettings:
+    """How a team's files differ from the declared layouts, and what its exports should look like.
+
+    `input_headers` maps a declared header to the one that the files use, and `output_headers` an
+    exported column to its header. With `source_headers`, the other exported columns get the header
+    that they were read from. With `all_sprint_columns`, the daily hours of snapshots also carry
+    every undeclared column of the sprint files.
+    """
+
+    sheet_name: str = "Sheet1"
+    input_headers: Mapping[str, str] = field(default_factory=dict)
+    output_headers: Mapping[str, str] = field(default_factory=dict)
+    source_headers: bool = False
+    all_sprint_columns: bool = False
+
+    def __post_init__(self) -> None:
+        declared = {column.header for layout in (CSV_LAYOUTS | WORKBOOK_LAYOUTS).values() for column in layout}
+        if unknown := sorted(self.input_headers.keys() - declared):
+            raise ValueError(f"No kind of file has the headers {unknown}.")
+
+    @property
+    def csv_layouts(self) -> dict[str, Layout]:
+        """The layouts of CSV files, under the headers that they use."""
+        return self._renamed(CSV_LAYOUTS)
+
+    @property
+    def workbook_layouts(self) -> dict[str, Layout]:
+        """The layouts of workbooks, under the headers that they use."""
+        return self._renamed(WORKBOOK_LAYOUTS)
+
+    def export_headers(self, read_from: Mapping[str, str]) -> dict[str, str]:
+        """The exported columns that get another header, given the header that each was `read_from`."""
+        return {**(read_from if self.source_headers else {}), **self.output_headers}
+
+    def _renamed(self, layouts: Mapping[str, Layout]) -> dict[str, Layout]:
+        def rename(column: Field) -> Field:
+            return column._replace(header=self.input_headers.get(column.header, column.header))
+
+        return {kind: tuple(map(rename, layout)) for kind, layout in layouts.items()}
+
+
+DEFAULT_FILES = FileSettings()

@@ -6,6 +6,8 @@ that holds anything but Spark's own part files is never replaced.
 """
 
 import posixpath
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -89,6 +91,36 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.getPath().getParent().toString() for marker in file_system.globStatus(markers)]
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` from the root of its file system, without scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def listed_files(df: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark has listed for `df`. The list stays in the JVM that holds it already."""
+    spark = df.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(df._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return type(df)(listed.toDF(), spark).toDF("uri")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files under `folder` that Spark skips, because their name or a subfolder's starts with `_` or `.`."""
+    file_system, level = _locate(spark, literal_pattern(folder))
+    while file_system.globStatus(level):
+        for hidden in file_system.globStatus(level.suffix("/[_.]*")):
+            files = file_system.listFiles(hidden.getPath(), True)
+            while files.hasNext():
+                yield files.next().getPath().toString()
+        level = level.suffix("/[^_.]*")
+
+
 def _result_folder(spark: SparkSession, output: str, name: str) -> str:
     path = posixpath.join(output, name)
     file_system, location = _locate(spark, path)

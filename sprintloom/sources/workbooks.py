@@ -15,10 +15,8 @@ from sprintloom.functions.dates import parse_date
 from sprintloom.functions.numbers import to_integer, to_number
 from sprintloom.session import use_all_cores
 from sprintloom.sources.deliveries import header_places, intake_report, missing_headers, null_if_missing
-from sprintloom.sources.layouts import WORKBOOK_LAYOUTS
-from sprintloom.sources.sheets import read_sheet
-
-RECORDS_SHEET = "Sheet1"
+from sprintloom.sources.layouts import FileSettings
+from sprintloom.sources.sheets import Sheet, read_sheet
 
 _ROWS_PER_CHUNK = 2_000
 _CHUNK = pa.schema(
@@ -36,40 +34,41 @@ _CHUNK = pa.schema(
 )
 
 
-def open_workbooks(files: DataFrame, sheet_name: str = RECORDS_SHEET) -> DataFrame:
+def open_workbooks(files: DataFrame, settings: FileSettings) -> DataFrame:
     """Unzip one sheet of each workbook into at least one chunk of rows.
 
     This is the costly step; store its result before both inspecting it and reading its records.
     """
-    wanted_headers = {field.header for layout in WORKBOOK_LAYOUTS.values() for field in layout}
+    wanted_headers = {field.header for layout in settings.workbook_layouts.values() for field in layout}
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
-            sheet = read_sheet(file["file_bytes"], sheet_name, wanted_headers)
+            content, problem = file["file_bytes"], file["problem"]
+            sheet = Sheet(problem) if problem else read_sheet(content, settings.sheet_name, wanted_headers)
             facts = {**file, **sheet._asdict(), "n_records": len(sheet.rows)}
             for first_row in range(0, max(len(sheet.rows), 1), _ROWS_PER_CHUNK):
                 chunk = {**facts, "first_row": first_row, "rows": sheet.rows[first_row : first_row + _ROWS_PER_CHUNK]}
                 yield pa.RecordBatch.from_pylist([chunk], _CHUNK)
 
-    files = use_all_cores(files.select("file_id", "kind", "file_name", "file_bytes"))
+    files = use_all_cores(files.select("file_id", "kind", "file_name", "file_bytes", "problem"))
     return files.mapInArrow(unzip, from_arrow_schema(_CHUNK))
 
 
-def inspect_workbooks(opened: DataFrame) -> DataFrame:
+def inspect_workbooks(opened: DataFrame, settings: FileSettings) -> DataFrame:
     """One row per opened workbook with its `status`, any `missing_columns` and its `n_records`."""
-    return intake_report(opened.where(F.col("first_row") == 0), WORKBOOK_LAYOUTS)
+    return intake_report(opened.where(F.col("first_row") == 0), settings.workbook_layouts)
 
 
-def read_workbook_records(opened: DataFrame) -> DataFrame:
+def read_workbook_records(opened: DataFrame, settings: FileSettings) -> DataFrame:
     """The typed work items of all usable workbooks, each with its `file_id` and `dataset`.
 
     A cell that is absent, an error, marked as missing or unfit for its type becomes null; its row stays.
     """
-    usable = F.array_size(missing_headers(WORKBOOK_LAYOUTS)) == 0
-    placed = opened.withColumn("places", header_places(WORKBOOK_LAYOUTS))
+    usable = F.array_size(missing_headers(settings.workbook_layouts)) == 0
+    placed = opened.withColumn("places", header_places(settings.workbook_layouts))
     records = placed.withColumn("row", F.explode(F.when(usable, F.col("rows"))))
     records = records.withColumn("cells", F.transform("places", lambda place: F.get("row", place)))
-    layout = WORKBOOK_LAYOUTS["features"]
+    layout = settings.workbook_layouts["features"]
     fields = (_typed(F.get("cells", index), field.data_type).alias(field.name) for index, field in enumerate(layout))
     return records.select("file_id", F.col("kind").alias("dataset"), *fields)
 

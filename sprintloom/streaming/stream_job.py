@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from sprintloom.session import cores_worth_using
-from sprintloom.sources.storage import file_stamp, is_complete, is_folder, write_table
+from sprintloom.sources.deliveries import as_deliveries, list_plain_files
+from sprintloom.sources.storage import file_stamp, is_complete, is_folder, literal_pattern, write_table
 from sprintloom.sources.tables import SCHEMAS, literal_table, read_table, table_path
 
 # The files that are waiting when a stream starts are taken in about this many batches.
@@ -71,11 +72,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, output: str) ->
     return _paced_reader(spark.read.schema(SCHEMAS[name]).parquet(path)).parquet(path)
 
 
+def stream_plain_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read the files at any depth under `root` as a stream of deliveries, each file once."""
+    reader = _paced_reader(list_plain_files(spark, root)).format("binaryFile").option("recursiveFileLookup", True)
+    return as_deliveries(reader.load(literal_pattern(root)), root)
+
+
 def _paced_reader(waiting: DataFrame) -> DataStreamReader:
     """A stream reader for files like the `waiting` ones, which it takes in several batches."""
     n_files = len(waiting._jdf.inputFiles())
     files_per_batch = min(math.ceil(n_files / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
-    return waiting.sparkSession.readStream.schema(waiting.schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips a file that is a week older than the newest, as one moved in from an archive may be.
+    reader = waiting.sparkSession.readStream.schema(waiting.schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _backlog_of(table: DataFrame, file: str, output: str) -> str:

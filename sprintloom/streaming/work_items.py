@@ -1,5 +1,7 @@
 """Streaming jobs over arriving tasks and workbooks."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from sprintloom.operators.allocation import SPRINT_KEYS, as_work_items
 from sprintloom.operators.kpis import effort_sums, hour_sums, kpis_by
 from sprintloom.session import checkpoint
 from sprintloom.sources.batch_table import BatchTable
-from sprintloom.sources.layouts import WORKBOOK_LAYOUTS
+from sprintloom.sources.deliveries import unlisted_deliveries, without_problems
+from sprintloom.sources.layouts import DEFAULT_FILES, WORKBOOK_LAYOUTS, FileSettings
 from sprintloom.sources.range_table import RANGE_BITS, RangeTable
+from sprintloom.sources.storage import is_folder, write_table
 from sprintloom.sources.workbooks import inspect_workbooks, open_workbooks, read_workbook_records
-from sprintloom.streaming.stream_job import StreamJob
+from sprintloom.streaming.stream_job import StreamJob, stream_plain_files
 
 _EFFORTS = ("effort", "staffed_effort", "valued_effort", "value_days")
 _EFFORT_SUMS = "dataset string, sprint_id bigint, category_name string, " + ", ".join(f"{e} double" for e in _EFFORTS)
@@ -55,15 +59,28 @@ class TaskKpiStream(StreamJob):
 class WorkbookStream(StreamJob):
     """Appends the records of each delivered workbook to `work_items`, and its status to `file_report`."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, settings: FileSettings = DEFAULT_FILES) -> None:
         super().__init__(output)
+        self.spark, self.settings = spark, settings
         self.work_items = BatchTable(spark, output, "work_items", _WORK_ITEMS)
         self.file_report = BatchTable(spark, output, "file_report", _FILE_REPORT)
 
+    def load(self, data_dir: str) -> DataFrame:
+        """Catch up with the plain files under `<data_dir>/workbook_files` if there are any, else with that table.
+
+        A stream never sees files that are empty or have hidden names. Each run lists those in `unlisted_file_report`.
+        """
+        root = posixpath.join(data_dir, "workbook_files")
+        if not is_folder(self.spark, root):
+            return self.catch_up(without_problems(stream_table(self.spark, data_dir, "workbook_files", self.output)))
+        unlisted = open_workbooks(unlisted_deliveries(self.spark, root, root), self.settings)
+        write_table(inspect_workbooks(unlisted, self.settings), self.output, "unlisted_file_report")
+        return self.catch_up(stream_plain_files(self.spark, root))
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        opened = checkpoint(open_workbooks(batch))
-        self.file_report.write(batch_id, inspect_workbooks(opened))
-        self.work_items.write(batch_id, read_workbook_records(opened))
+        opened = checkpoint(open_workbooks(batch, self.settings))
+        self.file_report.write(batch_id, inspect_workbooks(opened, self.settings))
+        self.work_items.write(batch_id, read_workbook_records(opened, self.settings))
 
     def read(self) -> DataFrame:
         return self.work_items.read_all()

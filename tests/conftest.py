@@ -50,6 +50,14 @@ def fixed_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def small_file_limit(spark):
+    """Lower the size of the largest plain file that Spark reads, normally 2 GB."""
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10_000)
+    yield 10_000
+    spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir(data_root):
     return str(data_root / "sf0.001")

@@ -46,6 +46,13 @@ def write_input(data_dir, name, rows, part=None):
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), path)
 
 
+def write_files(folder, contents):
+    """Store bytes under their paths relative to a folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as database:

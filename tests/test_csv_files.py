@@ -11,7 +11,7 @@ import pytest
 from sprintloom.plans import files as queries
 from sprintloom.sources.layouts import CSV_LAYOUTS, MISSING_MARKERS
 from tests.deliveries import csv_bytes, csv_records_by_hand, csv_rows_by_hand, deliveries, fits_integer, is_decimal
-from tests.support import assert_same_rows, defined_result, rows_of, run_sql, write_input
+from tests.support import assert_same_rows, defined_result, measuring, rows_of, run_sql, write_files, write_input
 
 INGESTS = {
     "snapshots": queries.snapshot_csv_ingest,
@@ -99,6 +99,34 @@ def test_every_plain_file_is_reported_once_even_an_empty_one(spark, tmp_path):
     assert rows_of(report, "file_name", "status") == [("empty + 100%.csv", "unreadable"), ("full + 100%.csv", "ok")]
 
 
+def test_nested_hidden_and_oversized_plain_files_are_loaded_or_reported(spark, tmp_path, small_file_limit):
+    statuses = {
+        "a.csv": "ok",
+        "2024/05/b.csv": "ok",
+        "_late.csv": "hidden_name",
+        "2024/.draft.csv": "hidden_name",
+        "_old/_older/c.csv": "hidden_name",
+        "huge.csv": "too_large",
+    }
+    contents = {f"sprints/{name}": b"pkid\n%d" % n for n, name in enumerate(statuses)}
+    contents["sprints/huge.csv"] += b"\n" * small_file_limit
+    write_files(tmp_path / "csv_files", {**contents, "stray.csv": b"pkid\n9"})
+
+    assert rows_of(queries.sprint_csv_ingest(spark, str(tmp_path), str(tmp_path)), "pkid") == [(0,), (1,)]
+    report = spark.read.parquet(str(tmp_path / "sprints_file_report"))
+    assert rows_of(report, "file_name", "status") == sorted(statuses.items())
+    assert queries.request_csv_ingest(spark, str(tmp_path)).count() == 0
+    write_input(tmp_path, "workbook_files", [])
+    judged = rows_of(queries.file_intake_report(spark, str(tmp_path)), "status")
+    assert judged == sorted((status,) for status in [*statuses.values(), "unknown_kind"])
+
+
+def test_an_ingest_reads_its_files_once(spark, messy_dir):
+    with measuring(spark) as work:
+        queries.sprint_csv_ingest(spark, messy_dir).collect()
+    assert work["csv_files.parquet"] == 1
+
+
 def test_a_huge_cell_and_a_lone_carriage_return_are_kept_whole(spark, tmp_path):
     text = 'a "quoted",\nline ' * 100_000
     content = REQUEST_HEADER + csv_bytes([[1, text, "", "", 0]]) + b"2,carriage\rreturn,,,1"
