@@ -1,14 +1,18 @@
 """The command line: list the named queries, or run one from an input to an output location."""
 
 import argparse
+import dataclasses
 import inspect
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
+from sprintloom.learning.forest import ForestSettings
 from sprintloom.plans.catalog import TOPICS, all_queries, queries_of
 from sprintloom.session import build_session
+from sprintloom.sources.layouts import FileSettings
 from sprintloom.sources.storage import write_csv, write_table
 
 _WRITERS = {"parquet": write_table, "csv": write_csv}
+_SETTINGS = {"files": FileSettings, "forest": ForestSettings}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,11 +23,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     query = all_queries()[options.query]
-    stores_results = "output" in inspect.signature(query).parameters
+    parameters = inspect.signature(query).parameters
+    stores_results = "output" in parameters
     if options.output is None and (stores_results or options.save):
         parser.error(f"{options.query} is going to write, so it needs --output")
+    try:
+        settings = _job_settings(options, parameters)
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(options.master, dict(options.conf))
-    result = query(spark, options.input, options.output) if stores_results else query(spark, options.input)
+    result = query(spark, options.input, *[options.output] * stores_results, **settings)
     if options.save:
         _WRITERS[options.save](result, options.output, options.query)
     else:
@@ -41,9 +50,37 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", choices=_WRITERS, help="store all returned rows as OUTPUT/QUERY instead of showing some")
     run.add_argument("--master", help="a Spark master URL such as local[8]")
     run.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+
+    files = run.add_argument_group("delivered and exported files", argument_default=argparse.SUPPRESS)
+    mapping = {"action": "append", "type": _setting}
+    files.add_argument("--sheet-name", help="the sheet that holds a workbook's records")
+    files.add_argument("--input-headers", **mapping, metavar="DECLARED=USED", help="a header as the files spell it")
+    files.add_argument("--output-headers", **mapping, metavar="COLUMN=HEADER", help="the header of an exported column")
+    files.add_argument("--source-headers", action="store_true", help="export columns under their input headers")
+    files.add_argument("--all-sprint-columns", action="store_true", help="export undeclared sprint columns too")
+    models = run.add_argument_group("models", argument_default=argparse.SUPPRESS)
+    models.add_argument("--seed", type=int, help="the seed of splits, samples, synthetic rows and trees")
+    models.add_argument("--max-training-rows", type=int, help="the most labelled rows that a forest is fitted on")
+    models.add_argument("--n-trees", type=int, help="the number of trees in a forest")
     return parser
 
 
+def _job_settings(options: argparse.Namespace, parameters: Collection[str]) -> dict:
+    """The query's keyword arguments for the job settings that were given. One that it cannot use is an error."""
+    given = {name: dict(value) if isinstance(value, list) else value for name, value in vars(options).items()}
+    arguments, unused = {}, set()
+    for parameter, kind in _SETTINGS.items():
+        values = {field.name: given[field.name] for field in dataclasses.fields(kind) if field.name in given}
+        if parameter in parameters:
+            arguments[parameter] = kind(**values)
+        else:
+            arguments |= {name: value for name, value in values.items() if name in parameters}
+            unused |= values.keys() - arguments.keys()
+    if unused:
+        raise ValueError(f"{options.query} has no use for --{min(unused).replace('_', '-')}")
+    return arguments
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sprintloom.learning.balancing import N_NEIGHBORS, balance, find_minority
 from sprintloom.learning.neighbors import nearest_neighbors
-from sprintloom.learning.sampling import with_holdout
+from sprintloom.learning.sampling import DEFAULT_SEED, with_holdout
 from sprintloom.learning.vectors import BIGRAMS, COUNTS, TFIDF, FeatureSet, Vectorizer, choose_vocabularies, term_index
 from sprintloom.operators.corpus import labeled, unlabeled
 from sprintloom.operators.terms import count_occurrences, most_frequent
@@ -60,9 +60,9 @@ def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.join(widths, "experiment", "left").fillna(0)
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the labelled documents at random, but repeatably, into a training set and a test set of one fifth."""
-    return with_holdout(checkpoint(labeled(read_documents(spark, data_dir)).select("bbid", "label")), "bbid")
+    return with_holdout(checkpoint(labeled(read_documents(spark, data_dir)).select("bbid", "label")), "bbid", seed)
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +77,11 @@ def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.withColumn("distance", F.sqrt("squared_distance")).drop("squared_distance")
 
 
-def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_classes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add synthetic count vectors between minority documents and their neighbours until the classes are level."""
     documents = checkpoint(read_prepared_documents(spark, data_dir))
     vectors = Vectorizer.fit(COUNTS, documents).transform(labeled(documents)).drop("text_processed")
-    balanced = balance(checkpoint(vectors), "bbid").withColumnRenamed("neighbor", "neighbor_bbid")
+    balanced = balance(checkpoint(vectors), "bbid", seed).withColumnRenamed("neighbor", "neighbor_bbid")
     return balanced.withColumn("features", vector_to_array(F.col("features")))
 
 

@@ -1,10 +1,25 @@
+import csv
+import re
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from sprintloom.cli import main
+from sprintloom.learning.forest import ForestSettings
 from sprintloom.plans.catalog import all_queries
 from sprintloom.plans.kpis import sprint_kpi_report
-from tests.support import assert_same_rows, run_sql
+from sprintloom.sources.layouts import CSV_LAYOUTS, WORKBOOK_LAYOUTS
+from tests.deliveries import csv_bytes, workbook_bytes
+from tests.support import assert_same_rows, run_sql, write_files
+
+
+def run(query, folder, *options):
+    main(["run", query, "--input", str(folder), "--output", str(folder / "output"), *options])
+
+
+def exported(folder):
+    return [row for part in folder.glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
 
 
 def test_list_describes_every_query(capsys):
@@ -32,3 +47,48 @@ def test_a_whole_job_runs_on_a_folder_of_plain_files(spark, tiny_dir, tmp_path):
     locations = ["--input", str(tmp_path / "delivered here"), "--output", str(tmp_path / "output")]
     main(["run", "sprint_kpi_report", *locations, "--save", "parquet"])
     assert_same_rows(sprint_kpi_report(spark, tiny_dir), pq.read_table(tmp_path / "output" / "sprint_kpi_report"))
+
+
+def test_the_sheet_and_the_headers_of_input_and_output_can_be_named(spark, tmp_path):
+    header, day = ["Ticket", *(field.header for field in WORKBOOK_LAYOUTS["tasks"][1:])], date(2024, 1, 1)
+    book = workbook_bytes({"Plan": [header, [5, 1, 1, 2, 3, 1, day, day, 1, "Forms", 2]]})
+    write_files(tmp_path, {"workbook_files/tasks/a.xlsx": book})
+    headers = ["--input-headers", "Pk Id=Ticket", "--source-headers", "--output-headers", "work_date=date"]
+    run("sprint_kpi_report", tmp_path, "--sheet-name", "Plan", *headers)
+    (row,) = exported(tmp_path / "output" / "tasks_daily_hours")
+    expected = {"Ticket": "5", "Complexityvalue": "2.0", "daily_time_spent_hrs": "120.0", "date": "2024-01-01"}
+    assert expected.items() <= row.items()
+
+
+def test_undeclared_sprint_columns_can_be_exported(spark, tmp_path):
+    snapshot = [1, "", "", 10, "Sprint 2", "", "2024-01-01", "2024-01-01", 5, "", "", "", 8]
+    snapshots = csv_bytes([[field.header for field in CSV_LAYOUTS["snapshots"]], snapshot])
+    sprints = b"pkid,engagementId,cost.center,bbid\n10,6,North,77"
+    write_files(tmp_path / "csv_files", {"snapshots/a.csv": snapshots, "sprints/a.csv": sprints})
+    run("snapshot_hours_export", tmp_path, "--all-sprint-columns", "--source-headers")
+    (row,) = exported(tmp_path / "output" / "daily_hours")
+    expected = {"bbid": "1", "engagementId_x": "5", "engagementId_y": "6", "cost.center": "North", "bbid_y": "77"}
+    assert expected.items() <= row.items()
+
+
+def test_model_settings_reach_the_query(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr("sprintloom.plans.models._classify", lambda *given: seen.append(given[-1]) or spark.range(0))
+    run("classify_by_tfidf", tmp_path, "--seed", "3", "--max-training-rows", "900")
+    assert seen == [ForestSettings(seed=3, max_training_rows=900)]
+
+
+def test_another_seed_gives_another_split(spark, tiny_dir, tmp_path):
+    splits = []
+    for seed in ("1", "2"):
+        locations = ["--input", tiny_dir, "--output", str(tmp_path)]
+        main(["run", "holdout_split", *locations, "--save", "parquet", "--seed", seed])
+        splits.append(pq.read_table(tmp_path / "holdout_split").sort_by("bbid"))
+    assert splits[0]["bbid"] == splits[1]["bbid"] and splits[0]["subset"] != splits[1]["subset"]
+
+
+@pytest.mark.parametrize(("option", "value"), [("--seed", "3"), ("--input-headers", "Tikket=Ticket")])
+def test_a_setting_without_effect_is_refused(tmp_path, capsys, option, value):
+    with pytest.raises(SystemExit):
+        run("workbook_ingest", tmp_path, option, value)
+    assert re.search("no use for --seed|Tikket", capsys.readouterr().err)
