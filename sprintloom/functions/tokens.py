@@ -15,19 +15,18 @@ UNITS = """
 """.split()
 
 # Words that fuse two tokens, as (first halves, second half). Spellings that are also words in
-# their own right, such as "ill", "id", "its", "shed", "well" and "were", are left out.
+# their own right, such as "ill", "id", "its", "shed", "well" and "were", are left out. So are
+# those that stemming has changed by now, such as "youve" and "gimme".
 FUSED_WORDS = (
     ("ai are ca could did do does had has have is might must need sha should was were wo would", "nt"),
-    ("i could might must should they we what who would you", "ve"),
-    ("it that there they what who you", "ll"),
-    ("they what you", "re"),
-    ("he it that there they who you", "d"),
-    ("he here she that there what where who", "s"),
+    ("i we who", "ve"),
+    ("it that they what who you", "ll"),
+    ("he it that they who you", "d"),
+    ("he she who", "s"),
     ("i", "m"),
     ("can", "not"),
     ("gon wan", "na"),
     ("got", "ta"),
-    ("gim lem", "me"),
 )
 
 # A dollar sign, or an apostrophe of a run that opens or closes a piece between spaces and dollar

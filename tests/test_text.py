@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sprintloom.functions.stemming import stem_text, stem_word
 from sprintloom.functions.text import SYMBOL_SPELLINGS, labeled_concat, normalize, split_on
-from sprintloom.functions.tokens import CLITICS, token_pairs, tokenize, tokenize_with_exceptions
+from sprintloom.functions.tokens import CLITICS, FUSED_WORDS, UNITS, token_pairs, tokenize, tokenize_with_exceptions
 from sprintloom.operators.corpus import with_content_words
 from sprintloom.plans import corpus
 from sprintloom.plans.inputs import read_documents
@@ -103,13 +103,22 @@ def test_tokenize_handles_very_long_runs(spark):
 def test_tokenize_with_exceptions_splits_units_and_fused_words(spark):
     expected = {
         "cannot ship 10gb": "can not ship 10 gb",
-        "dont wont im gonna 'youve'": "do nt wo nt i m gon na ' you ve '",
+        "dont wont im gonna 'weve'": "do nt wo nt i m gon na ' we ve '",
         "$5k couldn't 250ms": "$ 5 k could n't 250 ms",
         "well were want ant 3rd v2m 10gbs gb": "well were want ant 3rd v2m 10gbs gb",
     }
     assert evaluate(spark, lambda text: F.array_join(tokenize_with_exceptions(text), " "), expected) == expected
 
 
+def test_every_fused_word_and_unit_is_still_split_after_stemming(spark, tmp_path):
+    pairs = [(first, second) for firsts, second in FUSED_WORDS for first in firsts.split()]
+    pairs += [("10", unit) for unit in UNITS]
+    requests = ({"bbid": n, "altsolutions": first + second} for n, (first, second) in enumerate(pairs))
+    write_input(tmp_path, "feature_requests", requests)
+    write_input(tmp_path, "stop_words", [{"word": "the"}])
+    assert [tuple(tokens[-2:]) for _, tokens in rows_of(corpus.tokenize_with_exceptions(spark, str(tmp_path)))] == pairs
+
+
 def test_tokenize_with_exceptions_only_refines_the_plain_tokens(spark, tiny_dir):
     plain = {row["bbid"]: row["tokens"] for row in defined_result(tiny_dir, "tokenize_corpus").to_pylist()}
     refined = dict(corpus.tokenize_with_exceptions(spark, tiny_dir).collect())
