@@ -26,9 +26,9 @@ ID_TYPE = np.dtype("<u4")
 PieceEncoder = Callable[[list[str]], Iterable[bytes]]
 TextEncoder = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
-# First bytes of the UTF-8 characters that are never white space.
+# The bytes that start neither white space in UTF-8 nor a special token, before which white space counts as trailing.
 _OPENS_WORD = np.arange(256) > 0x20
-_OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3, *b"<["]] = False
 
 # How a ByteLevel pre-tokenizer splits a text.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -83,7 +83,8 @@ def text_encoder(definition: str, encoder: Callable[[str], PieceEncoder] = faste
     A tokenizer whose tokens reach across such a cut is refused. Executors need no tokenizer file.
     """
     plain = library_encoder(definition)
-    if _encode_texts(pa.array([_PROBE]), BatchCache(plain)).to_pylist() != list(plain([_PROBE])):
+    probes = [_PROBE, *(f"a\n\n{token['content']} b" for token in json.loads(definition)["added_tokens"])]
+    if _encode_texts(pa.array(probes), BatchCache(plain)).to_pylist() != list(plain(probes)):
         raise ValueError("This tokenizer does not encode words independently of each other.")
     shared = SparkSession.active().sparkContext.broadcast(definition)
 
