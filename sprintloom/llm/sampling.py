@@ -8,8 +8,8 @@ MAX_CLASSES = 1000
 
 def bounded_sample(rows: DataFrame, share: Column | float, max_rows: int, seed: int) -> DataFrame:
     """About a `share` of the distinct rows in shuffled order, and never more than `max_rows`."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**53)) / 2**53
-    return rows.withColumn("draw", draw).where(F.col("draw") < share).distinct().orderBy("draw").limit(max_rows)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**53)) / 2**53 / share
+    return rows.withColumn("draw", draw).where("draw < 1").distinct().orderBy("draw").limit(max_rows)
 
 
 def balanced_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
@@ -19,7 +19,7 @@ def balanced_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
         raise ValueError(f"There are more than {MAX_CLASSES} different labels.")
     shares, room = [], max_rows
     for position, (label, count) in enumerate(classes):
-        quota = min(count, room / (len(classes) - position))
+        quota = room / (len(classes) - position)
         shares += [F.lit(label), F.lit(quota / count)]
-        room -= quota
-    return bounded_sample(rows, F.create_map(*shares)[F.col("label")] if shares else 0.0, max_rows, seed)
+        room -= min(quota, count)
+    return bounded_sample(rows, F.create_map(*shares)[F.col("label")] if shares else 1.0, max_rows, seed)
