@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintloom.llm.frames import named, per_key, screen, text_or_empty, unpack_row, whole_row
+from sprintloom.functions.names import named
+from sprintloom.llm.frames import per_key, screen, text_or_empty, unpack_row, whole_row
 from sprintloom.session import stage
 
 ASCII_WHITE_SPACE = "\t\n\v\f\r "

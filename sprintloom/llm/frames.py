@@ -6,21 +6,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.functions.names import named
+
 # A screen has one 64-bit word per slot, so at most this many rows are ever broadcast.
 SCREEN_SLOTS = 2**20
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, also if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def text_or_empty(name: str) -> Column:
     """A text column in which null counts as the empty text."""
     return F.coalesce(named(name).cast("string"), F.lit(""))
 
 
-def batch_function(step: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Callable[..., Column]:
+def batch_function(step: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Callable:
     """A column function that streams a task's Arrow batches through `step`.
 
     Marked as not deterministic, it is never copied into a filter and so runs once per row.

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.functions.names import named
 from sprintloom.llm.batches import code_points, run_starts, text_chunks
-from sprintloom.llm.frames import batch_function, named, text_or_empty, unpack_row, whole_row
+from sprintloom.llm.frames import batch_function, text_or_empty, unpack_row, whole_row
 from sprintloom.llm.sampling import balanced_sample
 
 UNDETERMINED = "und"

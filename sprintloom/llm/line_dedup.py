@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintloom.llm.frames import document_key, named, screen, unpack_row, whole_row
+from sprintloom.functions.names import named
+from sprintloom.llm.frames import document_key, screen, unpack_row, whole_row
 from sprintloom.session import stage
 
 # How many standard errors of the sketch lie between the threshold and an estimate that is trusted.

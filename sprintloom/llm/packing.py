@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sprintloom.llm.frames import batch_function, named, text_or_empty, unpack_row, whole_row
+from sprintloom.functions.names import named
+from sprintloom.llm.frames import batch_function, text_or_empty, unpack_row, whole_row
 from sprintloom.llm.tokens import ID_TYPE, count_ids, text_encoder
 
 # Enough pieces to fill each other's gaps, few enough to sort in one task.

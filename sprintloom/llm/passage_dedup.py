@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.functions.names import named
 from sprintloom.llm.batches import code_points, ranges
-from sprintloom.llm.frames import batch_function, document_key, named, screen, unpack_row, whole_row
+from sprintloom.llm.frames import batch_function, document_key, screen, unpack_row, whole_row
 from sprintloom.llm.minhash import MinHash
 from sprintloom.llm.near_dedup import similarity_classes
 from sprintloom.llm.verbatim import repeated_windows

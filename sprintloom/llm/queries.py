@@ -30,6 +30,52 @@ END_OF_DOCUMENT = 0
 TOXICITY_HOLDOUT = (3, 1)
 LANGUAGE_HOLDOUT = (4, 2)
 
+# What three of the queries return, stated in the plainest way for DuckDB.
+EXACT_COPIES_SQL = r"""
+WITH normalised AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER by_preference AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
+    row_number() OVER by_preference = 1 AS kept, sha256(content) AS text_sha256
+FROM normalised
+WINDOW by_preference AS (PARTITION BY content ORDER BY n_chars DESC, doc_id)
+"""
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), pairs AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.steps, other.steps)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM pairs
+QUALIFY rank <= 5
+"""
+
+CROSS_SITE_LINES_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, source, string_split(text, chr(10)) AS lines FROM documents
+), occurrences AS (
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
+    FROM (SELECT number, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split)
+), boilerplate AS (
+    SELECT content FROM occurrences WHERE content <> '' GROUP BY content HAVING count(DISTINCT source) >= 10
+), remaining AS (
+    SELECT number, string_agg(line, chr(10) ORDER BY place) AS text, count(*) AS n_lines
+    FROM occurrences ANTI JOIN boilerplate USING (content)
+    GROUP BY number
+)
+SELECT doc_id, source, CASE WHEN lines IS NOT NULL THEN coalesce(text, '') END AS text,
+    coalesce(len(lines), 0) AS n_lines, coalesce(len(lines), 0) - coalesce(remaining.n_lines, 0) AS n_lines_removed
+FROM split LEFT JOIN remaining USING (number)
+"""
+
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
