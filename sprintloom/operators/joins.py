@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sprintloom.functions.names import named
 from sprintloom.session import fits_broadcast, shuffle_partitions
 
 # A hot key is cut into pieces of about this fraction of one task's fair share of the work.
@@ -46,7 +47,7 @@ def equi_join(
     clashes = set(left.columns) & set(right.columns) - set(keys)
     left = left.withColumnsRenamed({name: name + suffixes[0] for name in clashes})
     right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashes})
-    columns = left.columns + [name for name in right.columns if name not in keys]
+    columns = [*map(named, left.columns), *(named(name) for name in right.columns if name not in keys)]
 
     plain = _join_on(left, right, keys, how, nulls_match).select(columns)
     if (how != "full" and fits_broadcast(right)) or (right_is_lookup and fits_broadcast(left)):
@@ -131,8 +132,8 @@ def _with_salt(side: DataFrame, name: str, keys: Sequence[str], hot_keys: DataFr
     """Give each row the `_salt` of one piece of its key or, on the side that is copied, of every piece."""
     # The input partition tells identical rows apart, and unlike a random number or a row counter
     # it stays the same when a lost task is run again.
-    draw = F.hash(F.spark_partition_id(), *side.columns) if by_content else F.spark_partition_id()
+    draw = F.hash(F.spark_partition_id(), *map(named, side.columns)) if by_content else F.spark_partition_id()
     n_pieces, copied = F.coalesce("_n_pieces", F.lit(1)), F.col("_copied_side").eqNullSafe(name)
     salts = F.when(copied, F.sequence(F.lit(0), n_pieces - 1)).otherwise(F.array(F.pmod(draw, n_pieces)))
     marked = _join_on(side, F.broadcast(hot_keys), keys, "left", nulls_match=True)
-    return marked.select(*side.columns, copied.alias(f"_{name}_copied"), F.explode(salts).alias("_salt"))
+    return marked.select(*map(named, side.columns), copied.alias(f"_{name}_copied"), F.explode(salts).alias("_salt"))

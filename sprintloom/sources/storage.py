@@ -50,7 +50,7 @@ def write_csv(df: DataFrame, output: str, name: str, separator: str = ",") -> st
     """
     path = _result_folder(df.sparkSession, output, name)
     writer = df.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
-    writer.csv(path, sep=separator, emptyValue="", maxRecordsPerFile=MAX_CSV_FILE_ROWS)
+    writer.option("maxRecordsPerFile", MAX_CSV_FILE_ROWS).csv(path, sep=separator, emptyValue="")
     return path
 
 
@@ -105,7 +105,7 @@ def literal_pattern(path: str) -> str:
 def listed_files(df: DataFrame) -> DataFrame:
     """The `uri` of each file that Spark has listed for `df`. The list stays in the JVM that holds it already."""
     spark = df.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(df._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return type(df)(listed.toDF(), spark).toDF("uri")
 

@@ -103,7 +103,7 @@ def measuring(spark):
                 work["rows_read"] += task["Input Metrics"]["Records Read"]
                 work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             elif event["Event"].endswith("SQLExecutionStart"):
-                work.update(re.findall(r"^Location: .*/([^/]+)]$", event["physicalPlanDescription"], re.MULTILINE))
+                work.update(re.findall(r"^Location: .*/(.+)]$", event["physicalPlanDescription"], re.MULTILINE))
 
 
 @contextmanager
