@@ -34,12 +34,17 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 @dataclass(eq=False)
 class Element:
-    """A block element. It holds the blocks `first` to `stop - 1`; `names` are the words of its class, id and role."""
+    """A block element that holds the blocks `first` to `stop - 1`.
+
+    `names` are the words of its class, id and role. `path` numbers the tags and names from the root
+    down to it, and `shape` the tags alone.
+    """
 
     tag: str
     names: frozenset[str]
     parent: "Element | None"
     path: int
+    shape: int
     first: int
     stop: int = 0
 
@@ -64,7 +69,7 @@ class Page:
 
     def __init__(self, markup: str):
         self.blocks: list[Block] = []
-        self.elements = [Element("body", frozenset(), None, 0, 0)]
+        self.elements = [Element("body", frozenset(), None, 0, 0, 0)]
         self._open, self._open_tags = [_Open("", self.elements[0], False, False)], Counter()
         self._paths, self._parts, self._link_chars, self._after_break = {}, [], 0, False
         position = 0
@@ -109,7 +114,8 @@ class Page:
             labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             names = frozenset(map(str.lower, _NAME_WORD.findall(labels)))
             path = self._paths.setdefault((element.path, tag, names), len(self._paths) + 1)
-            element = Element(tag, names, element, path, len(self.blocks))
+            shape = self._paths.setdefault((element.shape, tag), len(self._paths) + 1)
+            element = Element(tag, names, element, path, shape, len(self.blocks))
             self.elements.append(element)
         is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         is_unseen = is_unseen or tag in _UNSEEN or is_hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")))

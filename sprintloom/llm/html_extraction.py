@@ -18,6 +18,15 @@ from sprintloom.llm.batches import offsets_of, text_chunks
 from sprintloom.llm.frames import batch_function, text_or_empty
 from sprintloom.llm.html_blocks import HEADINGS, Block, Element, Page
 
+THRESHOLD = 0.45
+
+# A node's smoothed score is the mean of its own, as a share of the article's, and its nearness to the article.
+# Inside the article it always passes, beside it with a good score, and far from it never.
+_BESIDE = 0.55
+_MAX_OWN_SCORE = 0.8
+# The most blocks from the main heading to the article.
+_TITLE_REACH = 3
+
 # Elements, and words in class names, ids and roles, by which pages declare what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_NAMES = frozenset(
@@ -28,10 +37,11 @@ _FURNITURE_NAMES = frozenset(
     subscribe toolbar topbar widget""".split()
 )
 _WRAPPERS = frozenset("article body center div main section td".split())
+_FIGURES = frozenset("blockquote pre td th".split())
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
 
-def extract_main_text(pages: DataFrame, html_column: str = "html", threshold: float = 0.45) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_column: str = "html", threshold: float = THRESHOLD) -> DataFrame:
     """`pages` with `text`, the article's blocks in page order with an empty line between them, and `n_chars`.
 
     Character references are decoded, and white space inside a block becomes one space. A page is
@@ -48,7 +58,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", threshold: fl
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(markup: str, threshold: float = 0.45) -> str:
+def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     page = Page(markup)
     blocks, furniture = page.blocks, _furniture(page)
@@ -56,27 +66,45 @@ def main_text(markup: str, threshold: float = 0.45) -> str:
     for position, block in enumerate(blocks):
         if block.element not in furniture:
             paths[block.element.path].append(position)
-    titles = [position for nodes in paths.values() for position in nodes if blocks[position].element.tag == "h1"]
+    titles = sorted(position for nodes in paths.values() for position in nodes if blocks[position].element.tag == "h1")
     scores = {path: _path_score([blocks[position] for position in nodes]) for path, nodes in paths.items()}
     if not any(scores.values()):
         return ""
     best = max(paths, key=lambda path: scores[path] * _title_bonus(paths[path], titles, blocks))
-    article, core = _article_element(blocks, paths[best], page.elements[0])
-    title = max((position for position in titles if position <= core[0]), default=core[0])
-    asides = _set_apart(page.elements, blocks[core[0]].element)
-
-    def nearness(position: int) -> float:
-        element = blocks[position].element
-        inside = article.first <= position < article.stop if article.parent else title <= position <= core[-1]
-        is_inserted = element in asides and element.tag in ("div", "p")
-        return 1.0 if position == title or inside and not is_inserted else 0.4 * (title < position < core[-1])
+    article = _Article(page, paths[best], titles)
 
-    kept = [title]
+    kept = {article.start}
     for path, nodes in paths.items():
-        for group in _by_holder(blocks, nodes).values() if scores[path] else ():
-            own = min(_path_score([blocks[position] for position in group]) / scores[best], 0.8)
-            kept += [position for position in group if (own + nearness(position)) / 2 >= threshold]
-    return "\n\n".join(blocks[position].text for position in sorted(set(kept)))
+        groups = _by_holder(blocks, nodes) if scores[path] else {}
+        for group in groups.values():
+            own = _path_score([blocks[position] for position in group]) / scores[best] / len(groups) ** 0.5
+            smoothed = ((min(own, _MAX_OWN_SCORE) + article.nearness(position, group)) / 2 for position in group)
+            kept.update(position for position, score in zip(group, smoothed) if score >= threshold)
+    return "\n\n".join(blocks[position].text for position in sorted(kept))
+
+
+class _Article:
+    """Where the best path lies: the element around its strong parts, and the span from its title to their end."""
+
+    def __init__(self, page: Page, nodes: list[int], titles: list[int]):
+        self._blocks = page.blocks
+        self._element, core = _article_element(page.blocks, nodes, page.elements[0])
+        self._paragraph, self._end = page.blocks[core[0]].element, core[-1]
+        self._inserts = _set_apart(page.elements, self._paragraph)
+        earliest = (self._element.first if self._element.parent else core[0]) - _TITLE_REACH
+        self.start = max((title for title in titles if earliest <= title <= core[0]), default=core[0])
+
+    def nearness(self, position: int, group: list[int]) -> float:
+        """How much of the article's score reaches a node, given the nodes of its path that share its holder."""
+        element, around = self._blocks[position].element, self._element
+        in_span = self.start <= position <= self._end
+        if around.first <= position < around.stop if around.parent else in_span:
+            is_figure = element.tag in _FIGURES or in_span and element.tag not in ("div", "p")
+            return _BESIDE if element in self._inserts and not is_figure else 1.0
+        holder = _holder(element)
+        is_sibling = element.shape == self._paragraph.shape and holder.parent is around.parent
+        goes_on = is_sibling and len(group) > 1 and around.stop <= holder.first == group[0]
+        return _BESIDE if in_span or goes_on else 0.0
 
 
 def _path_score(nodes: list[Block]) -> float:
@@ -93,7 +121,7 @@ def _path_score(nodes: list[Block]) -> float:
 
 def _title_bonus(nodes: list[int], titles: list[int], blocks: list[Block]) -> float:
     """An article starts soon after the main heading, and its comments do not."""
-    follows = any(0 < nodes[0] - title <= 3 for title in titles[:3])
+    follows = any(0 < nodes[0] - title <= _TITLE_REACH for title in titles[:3])
     return 2.0 if follows and blocks[nodes[0]].element.tag not in HEADINGS else 1.0
 
 
@@ -123,14 +151,14 @@ def _article_element(blocks: list[Block], nodes: list[int], root: Element) -> tu
 
 
 def _set_apart(elements: list[Element], paragraph: Element) -> set[Element]:
-    """The elements that lie in a `div` off the path to the paragraphs of the article."""
+    """The elements that lie in a `div` or an inner `article` off the path to the paragraphs of the article."""
     on_the_way = set()
     while paragraph:
         on_the_way.add(paragraph.path)
         paragraph = paragraph.parent
     apart = set()
     for element in elements:
-        if element.parent in apart or element.tag == "div" and element.path not in on_the_way:
+        if element.parent in apart or element.tag in ("article", "div") and element.path not in on_the_way:
             apart.add(element)
     return apart
 
@@ -141,19 +169,20 @@ def _furniture(page: Page) -> set[Element]:
     A name alone does not condemn an element that wraps the main heading and most of the text, and
     the header of an article keeps its headings.
     """
-    chars = offsets_of([len(block.text) for block in page.blocks]).tolist()
+    chars = offsets_of([len(block.text) - block.link_chars for block in page.blocks]).tolist()
     titles = offsets_of([block.element.tag == "h1" for block in page.blocks]).tolist()
     furniture, in_article, article_headers = set(), set(), set()
     for element in page.elements[1:]:
         is_named = element.tag == "form" or not _FURNITURE_NAMES.isdisjoint(element.names)
         has_most = 2 * (chars[element.stop] - chars[element.first]) > chars[-1]
-        wraps_page = has_most and titles[element.stop] > titles[element.first]
+        has_title = titles[element.stop] > titles[element.first]
+        wraps_page = element.tag == "main" or has_title and (has_most or element.tag == "article")
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
         if element.parent in furniture:
             if element.parent not in article_headers or element.tag not in HEADINGS:
                 furniture.add(element)
-        elif (element.tag in _FURNITURE_TAGS or is_named) and not wraps_page:
+        elif element.tag in _FURNITURE_TAGS or is_named and not wraps_page:
             furniture.add(element)
             if element in in_article and "header" in {element.tag, *element.names}:
                 article_headers.add(element)

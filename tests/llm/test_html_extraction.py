@@ -29,6 +29,7 @@ LAYOUTS = {
         <div class=q>Buy now</div><ol><li>{LINKS}</ol></div><div class=w><p>All rights reserved.</div>""",
     "one path for everything": f"<div><p>Welcome</div><div>{BODY}</div><div><p>All rights reserved.</div>",
     "more comments than article": f"<div>{BODY}</div><section>{f'<div><b>Ann</b><p>{COMMENT}</div>' * 9}</section>",
+    "comments in the article": f"<article>{BODY}<div><h3>Your say</h3>{f'<article><p>{COMMENT}</article>' * 9}",
     "a layout table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
     "no wrapper": f"<div>{LINKS}</div>{BODY}<div>All rights reserved.</div>",
     "a heading of its own": "<article>" + BODY.replace("<h1>Harbour</h1>", "<header><h1>Harbour</h1>By Ann</header>"),
@@ -42,6 +43,13 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_lead_and_a_second_part_belong_to_the_article_but_what_follows_does_not():
+    page = f"""<div class=a><h1>Daily</h1><ul>{"<li><a href=/>Menu</a>" * 5}</ul></div><div class=b><h1>Harbour</h1>
+        <div class=c>{FIRST}</div><div class=d><p>{FIRST}<p>{SECOND}<p>{FIRST}</div><div class=e>Buy now.</div>
+        <div class=f><p>{SECOND}<p>{SECOND}</div><div class=g><h3>Your say</h3><p>{COMMENT}<p>{COMMENT}</div></div>"""
+    assert main_text(page).split("\n\n") == ["Harbour", FIRST, FIRST, SECOND, FIRST, SECOND, SECOND]
+
+
 def test_references_inline_markup_and_white_space():
     page = "<p title='a>b'> 1 &lt;b&gt;\n\t2 < 3 &amp;amp; &#x1F600;&nbsp;x<B>y</b><a href=z>z</a><br>next<br> <br>new"
     assert main_text(page) == "1 <b> 2 < 3 &amp; 😀 xyz next\n\nnew"
