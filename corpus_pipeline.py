@@ -6,6 +6,8 @@ table passes every stage as an empty table. Each result is stored before the nex
 a lost executor never costs more than tasks of the current stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from sprintloom.llm.packing import pack_best_fit, shards_for
 from sprintloom.llm.passage_dedup import remove_repeated_passages
 from sprintloom.llm.queries import SEQUENCE_TOKENS, read_corpus_table, stored_toxicity_model, training_pieces
 from sprintloom.llm.toxicity import drop_toxic
-from sprintloom.session import output_folder
+from sprintloom.session import build_session, output_folder
 from sprintloom.sources.storage import write_table
 
 
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, apply in STAGES:
         docs = write_table(apply(spark, docs, sf_dir), output, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="the folder under which each stage's result is stored")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
