@@ -14,7 +14,7 @@ from sprintloom.sources.layouts import DEFAULT_FILES, WORKBOOK_LAYOUTS, FileSett
 from sprintloom.sources.range_table import RANGE_BITS, RangeTable
 from sprintloom.sources.storage import is_folder, write_table
 from sprintloom.sources.workbooks import inspect_workbooks, open_workbooks, read_workbook_records
-from sprintloom.streaming.stream_job import StreamJob, stream_plain_files
+from sprintloom.streaming.stream_job import StreamJob, stream_plain_files, stream_table
 
 _EFFORTS = ("effort", "staffed_effort", "valued_effort", "value_days")
 _EFFORT_SUMS = "dataset string, sprint_id bigint, category_name string, " + ", ".join(f"{e} double" for e in _EFFORTS)
