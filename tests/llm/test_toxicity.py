@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sprintloom.llm.queries import toxicity_scores
 from sprintloom.llm.string_kernel import DEGREE, FLOOR, GAP_DECAY, MAX_SKIPPED, LandmarkKernel
