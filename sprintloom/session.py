@@ -1,6 +1,8 @@
 """The Spark session, and what the jobs ask of the cluster behind it."""
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -23,8 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
-    A local session that names none gets a temporary folder. A cluster must name one, because
-    files on a single machine are lost with that machine.
+    A local session that names none gets a temporary folder, which goes when the program ends. A
+    cluster must name one, because files on a single machine are lost with that machine.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="sprintloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
