@@ -15,7 +15,7 @@ from sprintloom.llm.sentences import Sentences
 from sprintloom.llm.shingles import HASH_FACTOR, window_hashes
 from sprintloom.llm.string_kernel import Entries, LandmarkKernel
 
-_ROUNDS = 3
+_PASSES = 3
 _SENTENCES_PER_TEXT = 2
 _CUE_LENGTH = 5
 _CUE_BITS = 22
@@ -58,7 +58,7 @@ def fit_svm(sentences: Sentences, is_toxic: np.ndarray, n_landmarks: int, cost:
 
     word_scores, bias, negatives = np.zeros(n_words), 0.0, np.zeros(0, int)
     word_scores[insults] = 1 + 1 / toxic_counts[insults]
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         margins = sentences.sums(word_scores) + bias
         top = _top_sentences(margins, texts, sentences.text_offsets)
         positives = top[in_toxic[top] & (margins[top] > 0)]

@@ -33,6 +33,9 @@ _OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3, *b"<["]] = False
 # How a ByteLevel pre-tokenizer splits a text.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken's time can grow with the square of a piece's length.
+_LONGEST_RANKED_PIECE = 256
+
 _PROBE = "It's  a\n probe,\t\t1 2   3.\n\nThe end.\nOr not.so "
 
 
@@ -56,7 +59,7 @@ def library_encoder(definition: str) -> PieceEncoder:
 def fastest_encoder(definition: str) -> PieceEncoder:
     """As `library_encoder`, but several times faster for a byte-level vocabulary whose ids follow its merges.
 
-    Such a vocabulary is a rank table for tiktoken, which then takes the pieces in Latin script. The
+    Such a vocabulary is a rank table for tiktoken, which then takes short pieces in Latin script. The
     two libraries may know different Unicode versions, so all other pieces stay with the first.
     """
     settings, plain = json.loads(definition), library_encoder(definition)
@@ -71,7 +74,10 @@ def fastest_encoder(definition: str) -> PieceEncoder:
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
         for piece in pieces:
-            yield plain([piece])[0] if is_unusual(piece) else array("I", ranked.encode_ordinary(piece)).tobytes()
+            if len(piece) > _LONGEST_RANKED_PIECE or is_unusual(piece):
+                yield from plain([piece])
+            else:
+                yield array("I", ranked.encode_ordinary(piece)).tobytes()
 
     return encode
 

@@ -65,6 +65,12 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_sequence(spark, definition):
     assert not sequences
 
 
+def test_a_text_of_one_enormous_word_or_gap(spark, definition):
+    rows = [(1, "a" * 300_000), (2, " " * 300_000 + "b")]
+    pieces = cut_into_pieces(documents(spark, rows), definition, 1024, 0)
+    assert rows_of(pieces) == list(pieces_by_hand(definition, rows, 1024))
+
+
 def test_places_do_not_depend_on_how_the_pieces_are_partitioned(spark):
     pieces = spark.range(500).selectExpr("id", "pmod(hash(id), 9) + 1 AS length", "'extra' AS shard", "0 AS offset")
     assert rows_of(pack_best_fit(pieces, 10, 4)) == rows_of(pack_best_fit(pieces.repartition(5), 10, 4))
