@@ -52,7 +52,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of `mark_near_duplicates`, the one with the smallest id, in all its columns."""
     rows = _units(docs, id_column, text_column)
-    classes = similarity_classes(rows, minhash or MinHash()).where("class_size > 1")
+    classes = similarity_classes(rows, minhash or MinHash()).where("class_size > 1 OR n_shingles = 0")
     decisions = stage(classes.select("unit", (F.col("unit") == F.col("leader")).alias("stays")).distinct())
     grouped, alone = screen(rows.drop("text"), decisions, "unit")
     leaders = grouped.join(decisions.where("NOT stays"), "unit", "left_anti").dropDuplicates(["unit"])

@@ -20,6 +20,7 @@ CASES = [
     (1, None, 0, 1),
     (2, " \n", 0, 2),
     (3, "", 0, 3),
+    (3, "", 0, 3),
     (4, "Two words", 1, 4),
     (5, "two\tWORDS ", 1, 4),
     (6, "É", 1, 6),
