@@ -33,7 +33,7 @@ def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of texts linked by 80% of their five-word shingles. Texts without words all stay."""
+    """Keep the smallest id of texts linked by 80% of their five-word shingles. Wordless texts link to none."""
     return drop_near_duplicates(docs)
 
 
