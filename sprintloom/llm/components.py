@@ -7,8 +7,7 @@ or gathers a node's neighbours: each is a minimum per node, joined back to the e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintloom.llm.frames import per_key
-from sprintloom.session import stage
+from sprintloom.llm.frames import per_key, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction and may be repeated. One with a null end, or from a node to itself, is ignored.
     """
     ends = F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")
-    edges = stage(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    edges = store(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintloom.functions.names import named
+from sprintloom.session import stage
 
 # A screen has one 64-bit word per slot, so at most this many rows are ever broadcast.
 SCREEN_SLOTS = 2**20
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_or_empty(name: str) -> Column:
     """A text column in which null counts as the empty text."""
@@ -49,6 +52,17 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("id"), content.alias("content"))
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Compute `df` into a table in the shared folder, and free the shuffle files that nothing will read again."""
+    settings = df.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return stage(df)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
+
+
 def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """One row of `aggregates` per key, ready to be joined back to rows among which that key may be hot.
 

@@ -13,9 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintloom.llm.components import connected_components
-from sprintloom.llm.frames import batch_function, document_key, per_key, screen, text_or_empty, unpack_row, whole_row
+from sprintloom.llm.frames import (
+    batch_function,
+    document_key,
+    per_key,
+    screen,
+    store,
+    text_or_empty,
+    unpack_row,
+    whole_row,
+)
 from sprintloom.llm.minhash import SKETCH_TYPE, MinHash
-from sprintloom.session import stage
 
 BLOCK_TEXTS = 512
 
@@ -53,7 +61,7 @@ def drop_near_duplicates(
     """Exactly one row of each component of `mark_near_duplicates`, the one with the smallest id, in all its columns."""
     rows = _units(docs, id_column, text_column)
     classes = similarity_classes(rows, minhash or MinHash()).where("class_size > 1 OR n_shingles = 0")
-    decisions = stage(classes.select("unit", (F.col("unit") == F.col("leader")).alias("stays")).distinct())
+    decisions = store(classes.select("unit", (F.col("unit") == F.col("leader")).alias("stays")).distinct())
     grouped, alone = screen(rows.drop("text"), decisions, "unit")
     leaders = grouped.join(decisions.where("NOT stays"), "unit", "left_anti").dropDuplicates(["unit"])
     return unpack_row(leaders.unionByName(alone))
@@ -65,16 +73,16 @@ def similarity_classes(texts: DataFrame, minhash: MinHash, block_texts: int = BL
     A unit is any sortable value that rows share only if they have the same text.
     """
     sketch = batch_function(minhash.sketch, SKETCH_TYPE)("text")
-    sketches = stage(texts.select("unit", sketch.alias("sketch")).select("unit", "sketch.*"))
+    sketches = store(texts.select("unit", sketch.alias("sketch")).select("unit", "sketch.*"))
     by_set = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
     sets = by_set.agg(F.min("unit").alias("unit"), F.first("bands").alias("bands"), F.count("*").alias("n_rows"))
     # The node numbers are fixed once the table is written.
-    nodes = stage(sets.withColumn("node", F.monotonically_increasing_id()))
+    nodes = store(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    members = stage(_neighborhoods(nodes, block_texts))
-    colliding = stage(nodes.join(members.select("node").distinct(), "node").select("node", "unit"))
+    members = store(_neighborhoods(nodes, block_texts))
+    colliding = store(nodes.join(members.select("node").distinct(), "node").select("node", "unit"))
     fetched = screen(texts.select("unit", "text"), colliding, "unit")[0].dropDuplicates(["unit"])
-    node_texts = stage(fetched.join(colliding, "unit").select("node", "text"))
+    node_texts = store(fetched.join(colliding, "unit").select("node", "text"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
         dealt = tiles.join(node_texts, "node").repartition("hub", "left", "right")
@@ -84,7 +92,7 @@ def similarity_classes(texts: DataFrame, minhash: MinHash, block_texts: int = BL
     sized = members.join(per_key(members, "hub", blocks=F.ceil(F.sum("places") / block_texts)), "hub")
     components = connected_components(links_in(_single_blocks(sized)))
     crowded = sized.where("blocks > 1").join(components, "node", "left")
-    tiles = stage(_block_pairs(crowded.withColumn("part", F.coalesce("component", "node")), block_texts))
+    tiles = store(_block_pairs(crowded.withColumn("part", F.coalesce("component", "node")), block_texts))
     if not tiles.isEmpty():
         components = connected_components(links_in(tiles).union(components))
 
@@ -109,7 +117,7 @@ def _neighborhoods(nodes: DataFrame, block_texts: int) -> DataFrame:
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts))
     entries = nodes.select("node", places.alias("places"), F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    hubs = stage(buckets.where("size > 1").select("bucket", "hub"))
+    hubs = store(buckets.where("size > 1").select("bucket", "hub"))
     return screen(entries, hubs, "bucket")[0].join(hubs, "bucket").select("hub", "node", "places").distinct()
 
 

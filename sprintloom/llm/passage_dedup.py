@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from sprintloom.functions.names import named
 from sprintloom.llm.batches import code_points, ranges
-from sprintloom.llm.frames import batch_function, document_key, screen, unpack_row, whole_row
+from sprintloom.llm.frames import batch_function, document_key, screen, store, unpack_row, whole_row
 from sprintloom.llm.minhash import MinHash
 from sprintloom.llm.near_dedup import similarity_classes
 from sprintloom.llm.verbatim import repeated_windows
-from sprintloom.session import stage
 
 _SPANS_TYPE = "array<struct<start: int, stop: int>>"
 _CUT = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))})
@@ -51,7 +50,7 @@ def remove_repeated_passages(
     found = _repeated_paragraphs(rows, minhash).unionByName(repeated_windows(rows, min_words), allowMissingColumns=True)
     run = F.when(F.col("start").isNotNull(), F.struct("start", "count"))
     marks = F.collect_set("paragraph").alias("paragraphs"), F.collect_set(run).alias("windows")
-    cuts = stage(found.groupBy("document").agg(*marks))
+    cuts = store(found.groupBy("document").agg(*marks))
 
     touched, untouched = screen(rows, cuts, "document")
     cut = batch_function(partial(_cut_texts, min_words=min_words), f"struct<text: string, spans: {_SPANS_TYPE}>")

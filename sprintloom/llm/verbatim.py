@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintloom.llm.batches import list_array, offsets_of, ranges, row_chunks, run_starts, text_chunks
-from sprintloom.llm.frames import batch_function, per_key, screen
+from sprintloom.llm.frames import batch_function, per_key, screen, store
 from sprintloom.llm.shingles import window_hashes, window_minima, word_hashes
-from sprintloom.session import stage
 
 _STRETCHES_TYPE = "array<struct<anchor: bigint, content: bigint, start: int, count: int>>"
 
@@ -29,22 +28,22 @@ def repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
     `texts` has the columns `document`, a `document_key` with an integer id, and `text`.
     """
     find_stretches = batch_function(partial(_stretches, min_words=min_words), _STRETCHES_TYPE)
-    sketched = stage(texts.select("document", find_stretches("text").alias("stretches")))
+    sketched = store(texts.select("document", find_stretches("text").alias("stretches")))
     stretches = sketched.select("document", _owner(), F.inline("stretches"))
     spread = stretches.groupBy("anchor").agg(
         F.min("owner").alias("first"),
         F.max("owner").alias("last"),
         (F.min("content") == F.max("content")).alias("uniform"),
     )
-    anchors = stage(spread.where("first < last").drop("last"))
-    shared = stage(screen(stretches, anchors, "anchor")[0].join(anchors, "anchor").drop("anchor", "content"))
+    anchors = store(spread.where("first < last").drop("last"))
+    shared = store(screen(stretches, anchors, "anchor")[0].join(anchors, "anchor").drop("anchor", "content"))
 
     mixed = shared.where("NOT uniform")
     wanted = mixed.groupBy("document").agg(F.collect_set(F.struct("start", "count")).alias("stretches"))
     fetched = screen(texts.select("document", "text"), mixed, "document")[0].dropDuplicates(["document"])
     schema = f"document {texts.schema['document'].dataType.simpleString()}, start int, content bigint"
     hashed = fetched.join(wanted, "document").mapInArrow(partial(_windows, min_words=min_words), schema)
-    windows = stage(hashed).select("*", _owner())
+    windows = store(hashed).select("*", _owner())
     holders = per_key(windows, "content", first=F.min("owner"), last=F.max("owner")).where("first < last")
     singly = windows.join(holders, "content").where("owner > first").select("document", "start", F.lit(1))
     return shared.where("uniform AND owner > first").select("document", "start", "count").union(singly)
