@@ -2,8 +2,9 @@
 
 A window of `min_words` words has an anchor: the least hash among its shorter runs of words. Equal
 windows have equal anchors, and neighbouring windows mostly share theirs, so a text gives about one
-stretch of windows per third of `min_words`. Stretches are grouped by anchor. If all stretches of an
-anchor are the same they repeat as a whole; otherwise their windows are compared one by one.
+stretch of windows per third of `min_words`. Only stretches whose anchor several documents have
+matter. Those that an earlier document has too repeat as a whole. Of the others, the windows are
+compared one by one, unless their anchor has no other stretch.
 """
 
 from collections.abc import Iterator
@@ -35,10 +36,11 @@ def repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
         F.max("owner").alias("last"),
         (F.min("content") == F.max("content")).alias("uniform"),
     )
-    anchors = store(spread.where("first < last").drop("last"))
-    shared = store(screen(stretches, anchors, "anchor")[0].join(anchors, "anchor").drop("anchor", "content"))
+    anchors = store(spread.where("first < last").select("anchor", "uniform"))
+    shared = store(screen(stretches, anchors, "anchor")[0].join(anchors, "anchor").drop("anchor"))
+    ranked = store(shared.join(per_key(shared, "content", first=F.min("owner")), "content").drop("content"))
 
-    mixed = shared.where("NOT uniform")
+    mixed = ranked.where("owner = first AND NOT uniform")
     wanted = mixed.groupBy("document").agg(F.collect_set(F.struct("start", "count")).alias("stretches"))
     fetched = screen(texts.select("document", "text"), mixed, "document")[0].dropDuplicates(["document"])
     schema = f"document {texts.schema['document'].dataType.simpleString()}, start int, content bigint"
@@ -46,7 +48,7 @@ def repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
     windows = store(hashed).select("*", _owner())
     holders = per_key(windows, "content", first=F.min("owner"), last=F.max("owner")).where("first < last")
     singly = windows.join(holders, "content").where("owner > first").select("document", "start", F.lit(1))
-    return shared.where("uniform AND owner > first").select("document", "start", "count").union(singly)
+    return ranked.where("owner > first").select("document", "start", "count").union(singly)
 
 
 def _owner() -> Column:
