@@ -89,7 +89,8 @@ def similarity_classes(texts: DataFrame, minhash: MinHash, block_texts: int = BL
         ordered = dealt.sortWithinPartitions("hub", "left", "right", "node")
         return ordered.mapInArrow(minhash.link_tiles, "left bigint, right bigint")
 
-    sized = members.join(per_key(members, "hub", blocks=F.ceil(F.sum("places") / block_texts)), "hub")
+    # Single blocks are not copied between tiles as paired ones are, so they can be small enough to deal out evenly.
+    sized = members.join(per_key(members, "hub", blocks=F.ceil(F.sum("places") / max(block_texts // 4, 2))), "hub")
     components = connected_components(links_in(_single_blocks(sized)))
     crowded = sized.where("blocks > 1").join(components, "node", "left")
     tiles = store(_block_pairs(crowded.withColumn("part", F.coalesce("component", "node")), block_texts))
