@@ -129,13 +129,14 @@ def _cut_at_words(texts: pa.Array) -> Pieces:
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
     data = np.frombuffer(content, np.uint8, offsets[-1])
-    is_cut = np.zeros(len(data) + 1, bool)
+    opens_text = np.zeros(len(data) + 1, bool)
+    opens_text[offsets] = True
+    is_cut = opens_text.copy()
     for space, shifts in ((" ", [0]), ("\n", [0, 1])):
         found = np.flatnonzero(data[:-1] == ord(space))
-        is_cut[np.add.outer(shifts, found[_OPENS_WORD[data[found + 1]]])] = True
+        is_cut[np.add.outer(shifts, found[_OPENS_WORD[data[found + 1]] & ~opens_text[found + 1]])] = True
     before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[before_marks[(data[before_marks] >= ord("a")) & (data[before_marks] <= ord("z"))] + 1] = True
-    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return Pieces.of(pieces, np.searchsorted(cuts, offsets))
