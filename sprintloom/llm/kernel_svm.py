@@ -33,6 +33,11 @@ class FittedSvm(NamedTuple):
     bias: float
     calibration: np.ndarray
 
+    @classmethod
+    def harmless(cls) -> "FittedSvm":
+        """The model that scores every text 0."""
+        return cls(LandmarkKernel([]), np.zeros(0), 0.0, np.array([0, 0, -np.inf]))
+
     def word_scores(self, words: list[str]) -> list[float]:
         """What each word adds to the margin of a sentence."""
         return _times(self.kernel.entries(words), self.weights, len(words)).tolist()
@@ -50,7 +55,7 @@ def fit_svm(sentences: Sentences, is_toxic: np.ndarray, n_landmarks: int, cost:
     toxic_counts, clean_counts = _text_counts(sentences, in_toxic), _text_counts(sentences, in_clean)
     insults = _likely_insults(sentences.words, toxic_counts, clean_counts)[: n_landmarks * 2 // 3]
     if not len(insults):
-        return FittedSvm(LandmarkKernel([]), np.zeros(0), 0.0, np.array([0, 0, -np.inf]))
+        return FittedSvm.harmless()
     kernel = _landmarks(sentences.words, insults, np.flatnonzero(clean_counts > toxic_counts), n_landmarks)
     entries = kernel.entries(sentences.words)
     eigenvalues, eigenvectors = np.linalg.eigh(kernel.matrix(kernel.landmarks))

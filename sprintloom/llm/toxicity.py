@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sprintloom.functions.names import named
 from sprintloom.llm.batches import BatchCache, text_chunks
@@ -17,9 +18,13 @@ from sprintloom.llm.frames import batch_function, text_or_empty
 from sprintloom.llm.kernel_svm import FittedSvm, fit_svm
 from sprintloom.llm.sampling import balanced_sample
 from sprintloom.llm.sentences import split_sentences
+from sprintloom.llm.string_kernel import LandmarkKernel
 
 TOXIC_FROM = 0.7
 
+_NUMBERS = pa.list_(pa.float64())
+_MODEL = pa.schema({"words": pa.list_(pa.string()), "weights": _NUMBERS, "bias": pa.float64(), "calibration": _NUMBERS})
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -44,9 +49,21 @@ def fit_toxicity_model(
     known = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
     chosen = balanced_sample(known.join(texts.select("id").distinct(), "id"), max_training_rows, seed)
     examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
-    sample = examples.toArrow().sort_by("id")
-    sentences = split_sentences(sample["text"].combine_chunks())
-    return fit_svm(sentences, sample["label"].to_numpy() == 1, n_landmarks, cost, seed)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            sample = pa.Table.from_batches(received).sort_by("id")
+            sentences = split_sentences(sample["text"].combine_chunks())
+            model = fit_svm(sentences, sample["label"].to_numpy() == 1, n_landmarks, cost, seed)
+            fields = [model.kernel.landmarks, model.weights.tolist(), model.bias, model.calibration.tolist()]
+            yield pa.record_batch([[field] for field in fields], schema=_MODEL)
+
+    # The bounded sample meets in one task, and only the small model comes back.
+    fitted = examples.repartition(1).mapInArrow(fit, from_arrow_schema(_MODEL)).collect()
+    if not fitted:
+        return FittedSvm.harmless()
+    landmarks, weights, bias, calibration = fitted[0]
+    return FittedSvm(LandmarkKernel(landmarks), np.array(weights), bias, np.array(calibration))
 
 
 def toxicity_score(text: Column, model: FittedSvm) -> Column:
