@@ -27,7 +27,9 @@ def batch_function(step: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], res
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return step(batches)
+        yield from step(batches)
+        # The worker outlives the task, and would otherwise sit idle on this memory.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type).asNondeterministic()
 
