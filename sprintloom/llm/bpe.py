@@ -9,7 +9,7 @@ it. Nothing is shuffled.
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,6 +25,8 @@ from sprintloom.llm.tokens import ID_TYPE, PieceEncoder, text_encoder
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _MAX_REMEMBERED_STEPS = 2**18
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
 _NEVER = float("inf")
 
 
@@ -75,23 +77,36 @@ def trie_encoder(definition: str) -> PieceEncoder:
     special_token = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
     encode_words = BatchCache(WordTrieEncoder(settings["model"]).encode, capacity=2**18)
 
+    def words_of(stretch: str) -> list[str]:
+        return [word for word, _ in split(normalize(stretch))]
+
+    spelling = _plain_spelling(words_of)
+
     def parts_of(piece: str) -> list[str | bytes]:
         """The words of a piece, and between them the finished ids of its special tokens."""
         if piece in special:
             return [special[piece]]
         if special_token.search(piece):
             return [part for stretch in special_token.split(piece) for part in parts_of(stretch)]
-        return [word for word, _ in split(normalize(piece))]
+        return [piece.translate(spelling)] if spelling and _PLAIN_WORD.fullmatch(piece) else words_of(piece)
 
     def encode(pieces: list[str]) -> list[bytes]:
         parts = list(map(parts_of, pieces))
-        words = list(set(chain.from_iterable(parts)).difference(special.values()))
+        words = sorted(set(chain.from_iterable(parts)).difference(special.values()))
         ids = dict(zip(words, encode_words(words)))
         return [b"".join(map(ids.get, some, some)) for some in parts]
 
     return encode
 
 
+def _plain_spelling(words_of: Callable[[str], list[str]]) -> dict[int, str] | None:
+    """How the tokenizer respells each character of a plain Latin word, if that is all it does to such a word."""
+    spelling = {ord(letter): "".join(words_of(letter)) for letter in _PLAIN_LETTERS}
+    spelling[ord(" ")] = "".join(words_of(" a")).removesuffix("a")
+    probes = (_PLAIN_LETTERS, " " + _PLAIN_LETTERS[::-1])
+    return spelling if all(words_of(probe) == [probe.translate(spelling)] for probe in probes) else None
+
+
 class WordTrieEncoder:
     """The merges of a BPE model, applied to many words at once."""
 
