@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from sprintloom.llm.batches import BatchCache, list_array, offsets_of, text_chunks
 from sprintloom.llm.frames import batch_function
-from sprintloom.llm.tokens import ID_TYPE, PieceEncoder, text_encoder
+from sprintloom.llm.tokens import ID_TYPE, PieceEncoder, TextEncoder, text_encoder
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -35,14 +35,10 @@ def bpe_encode(text: Column, definition: str) -> Column:
 
     `definition` is the JSON of a BPE tokenizer over bytes, with or without word-end marks. No
     special token is added, but one that a text spells out gets its id. Null and empty texts have no
-    ids, and texts and words may have any length. Each row is encoded on its own, repeated or not.
+    ids, and texts and words may have any length. Each row is encoded on its own, repeated or not,
+    no other column is read, and an empty table gives no rows.
     """
-    settings = json.loads(definition)
-    refused = [name for name in _UNSUPPORTED_MODEL_OPTIONS if settings["model"].get(name)]
-    refused += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in settings["added_tokens"])]
-    if settings["model"]["type"] != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]) or refused:
-        raise ValueError(f"A plain BPE tokenizer over bytes is needed. Unsupported options: {refused}")
-    return batch_function(text_encoder(definition, trie_encoder), "binary")(text.cast("string"))
+    return batch_function(_checked_encoder(definition), "binary")(text.cast("string"))
 
 
 def bpe_decode(ids: Column, definition: str) -> Column:
@@ -51,21 +47,44 @@ def bpe_decode(ids: Column, definition: str) -> Column:
     Null and empty ids give the empty text, and ids outside the vocabulary are skipped.
     """
     shared = SparkSession.active().sparkContext.broadcast(definition)
+    return batch_function(lambda batches: map(_decoder(shared.value), text_chunks(batches)), "string")(ids)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        spellings = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
-        for chunk in text_chunks(batches):
-            flat = np.frombuffer(b"".join(chunk.to_pylist()), ID_TYPE)
-            known = flat < len(spellings)
-            offsets = offsets_of(known)[offsets_of(pc.binary_length(chunk).to_numpy() // ID_TYPE.itemsize)]
-            tokens = list_array(spellings.take(flat[known]), offsets)
-            if tokenizer.decoder is None:
-                yield pc.binary_join(tokens, " ")
-            else:
-                yield pa.array([tokenizer.decoder.decode(row.as_py()) for row in tokens], pa.string())
 
-    return batch_function(decode, "string")(ids)
+def bpe_encode_and_decode(text: Column, definition: str) -> Column:
+    """A struct of each text's `ids` and what is `decoded` from them, with one Python worker per core instead of two."""
+    encode, shared = _checked_encoder(definition), SparkSession.active().sparkContext.broadcast(definition)
+
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = _decoder(shared.value)
+        for ids in encode(batches):
+            yield pa.record_batch({"ids": ids, "decoded": decode(ids)}).to_struct_array()
+
+    return batch_function(round_trip, "struct<ids: binary, decoded: string>")(text.cast("string"))
+
+
+def _checked_encoder(definition: str) -> TextEncoder:
+    settings = json.loads(definition)
+    refused = [name for name in _UNSUPPORTED_MODEL_OPTIONS if settings["model"].get(name)]
+    refused += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in settings["added_tokens"])]
+    if settings["model"]["type"] != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]) or refused:
+        raise ValueError(f"A plain BPE tokenizer over bytes is needed. Unsupported options: {refused}")
+    return text_encoder(definition, trie_encoder)
+
+
+def _decoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = Tokenizer.from_str(definition)
+    spellings = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
+
+    def decode(ids: pa.Array) -> pa.Array:
+        flat = np.frombuffer(b"".join(ids.to_pylist()), ID_TYPE)
+        known = flat < len(spellings)
+        offsets = offsets_of(known)[offsets_of(pc.binary_length(ids).to_numpy() // ID_TYPE.itemsize)]
+        tokens = list_array(spellings.take(flat[known]), offsets)
+        if tokenizer.decoder is None:
+            return pc.binary_join(tokens, " ")
+        return pa.array([tokenizer.decoder.decode(row.as_py()) for row in tokens], pa.string())
+
+    return decode
 
 
 def trie_encoder(definition: str) -> PieceEncoder:

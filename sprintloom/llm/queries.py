@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintloom.llm.bpe import bpe_decode, bpe_encode
+from sprintloom.llm.bpe import bpe_encode_and_decode
 from sprintloom.llm.exact_dedup import mark_exact_copies, without_white_space
 from sprintloom.llm.frames import text_or_empty
 from sprintloom.llm.html_extraction import extract_main_text
@@ -116,11 +116,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
     definition = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe_encode(F.col("text"), definition).alias("ids")).select(
+    return docs.select("doc_id", bpe_encode_and_decode(F.col("text"), definition).alias("tokens")).select(
         "doc_id",
-        count_ids(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe_decode(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        count_ids(F.col("tokens.ids")).alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
