@@ -3,7 +3,7 @@
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 
 from sprintloom.learning.forest import ForestSettings
 from sprintloom.plans.catalog import TOPICS, all_queries, queries_of
@@ -15,6 +15,13 @@ _WRITERS = {"parquet": write_table, "csv": write_csv}
 _SETTINGS = {"files": FileSettings, "forest": ForestSettings}
 
 
+class _AddToMapping(argparse.Action):
+    """Gathers the KEY=VALUE pairs of a repeated option."""
+
+    def __call__(self, parser, namespace, pair, option_string=None) -> None:
+        setattr(namespace, self.dest, getattr(namespace, self.dest, {}) | dict([pair]))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -52,8 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
 
     files = run.add_argument_group("delivered and exported files", argument_default=argparse.SUPPRESS)
-    mapping = {"action": "append", "type": _setting}
-    files.add_argument("--sheet-name", help="the sheet that holds a workbook's records")
+    mapping = {"action": _AddToMapping, "type": _setting}
+    files.add_argument("--sheet-name", action="append", dest="sheet_names", help="a sheet to try, in the order given")
     files.add_argument("--input-headers", **mapping, metavar="DECLARED=USED", help="a header as the files spell it")
     files.add_argument("--output-headers", **mapping, metavar="COLUMN=HEADER", help="the header of an exported column")
     files.add_argument("--source-headers", action="store_true", help="export columns under their input headers")
@@ -62,17 +69,17 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--seed", type=int, help="the seed of splits, samples, synthetic rows and trees")
     models.add_argument("--max-training-rows", type=int, help="the most labelled rows that a forest is fitted on")
     models.add_argument("--n-trees", type=int, help="the number of trees in a forest")
+    models.add_argument("--max-depth", type=int, help="the most levels of a tree, up to 30")
     return parser
 
 
-def _job_settings(options: argparse.Namespace, parameters: Collection[str]) -> dict:
+def _job_settings(options: argparse.Namespace, parameters: Mapping[str, inspect.Parameter]) -> dict:
     """The query's keyword arguments for the job settings that were given. One that it cannot use is an error."""
-    given = {name: dict(value) if isinstance(value, list) else value for name, value in vars(options).items()}
-    arguments, unused = {}, set()
+    given, arguments, unused = vars(options), {}, set()
     for parameter, kind in _SETTINGS.items():
         values = {field.name: given[field.name] for field in dataclasses.fields(kind) if field.name in given}
         if parameter in parameters:
-            arguments[parameter] = kind(**values)
+            arguments[parameter] = dataclasses.replace(parameters[parameter].default, **values)
         else:
             arguments |= {name: value for name, value in values.items() if name in parameters}
             unused |= values.keys() - arguments.keys()

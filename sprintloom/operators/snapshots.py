@@ -35,7 +35,9 @@ def snapshot_rates(snapshots: DataFrame, sprints: DataFrame, sprints_may_repeat:
     A snapshot without a sprint id matches a sprint row without one. The snapshot's `engagement_id`
     gets the suffix _x, and the sprint's _y.
     """
-    details = sprints.withColumnRenamed("pkid", "snapshot_id").withColumn("budget_hours", finite(F.col("budget_hours")))
+    details = sprints.withColumnRenamed("pkid", "snapshot_id")
+    if "budget_hours" in details.columns:
+        details = details.withColumn("budget_hours", finite(F.col("budget_hours")))
     numbered = with_sprint_number(usable_snapshots(snapshots))
     enriched = equi_join(numbered, details, ["snapshot_id"], nulls_match=True, right_is_lookup=not sprints_may_repeat)
     return enriched.withColumn("exp_person_hours", daily_rate(F.col("person_hours"), *SNAPSHOT_SPAN.bounds))

@@ -1,8 +1,9 @@
-"""Delivered files: reading them, judging them, and writing CSV that reads back."""
+"""Delivered files: reading them, judging them, and writing CSV in their image."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprintloom.jobs.intake import load_csv_records, load_workbook_records, screen_deliveries
+from sprintloom.jobs.intake import find_rejected_cells, load_csv_records, load_workbook_records, screen_deliveries
+from sprintloom.jobs.source_exports import export_snapshot_hours, export_workbook_hours
 from sprintloom.operators.corpus import TEXT_FIELDS
 from sprintloom.session import output_folder
 from sprintloom.sources.csv_files import infer_column_types, infer_layout, open_csv_files, read_csv_records
@@ -11,6 +12,8 @@ from sprintloom.sources.layouts import DEFAULT_FILES, FileSettings
 from sprintloom.sources.storage import read_csv, write_csv
 from sprintloom.sources.tables import read_table
 
+EITHER_SHEET = FileSettings(sheet_names=("Sheet1", "Export"))
+
 
 def snapshot_csv_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
@@ -61,6 +64,29 @@ def file_intake_report(
     return report.select("file_type", "file_id", "kind", "status", "missing_columns", "n_records")
 
 
+def rejected_cell_report(spark: SparkSession, data_dir: str, files: FileSettings = DEFAULT_FILES) -> DataFrame:
+    """List every delivered number or date that is read as null, so that it can be corrected at the source."""
+    csv_files, workbook_files = (read_deliveries(spark, data_dir, name) for name in ("csv_files", "workbook_files"))
+    return find_rejected_cells(csv_files, workbook_files, files)
+
+
+def configured_workbook_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = EITHER_SHEET
+) -> DataFrame:
+    """Export daily feature and task hours with all the workbooks' columns and headers, and give control totals."""
+    workbook_files = read_deliveries(spark, data_dir, "workbook_files")
+    return export_workbook_hours(workbook_files, output_folder(spark, output), files)
+
+
+def passthrough_snapshot_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: FileSettings = DEFAULT_FILES
+) -> DataFrame:
+    """Export daily snapshot hours under the files' own headers, with every column that the sprint files have."""
+    snapshots, sprints = (read_deliveries(spark, data_dir, "csv_files", kind) for kind in ("snapshots", "sprints"))
+    written = export_snapshot_hours(snapshots, sprints, output_folder(spark, output), files)
+    return written.select("bbid", "snapshot_id", "snapshot_num", "exp_person_hours", "work_date", "sprint_cells")
+
+
 def request_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the requests' free text as a folder of CSV files, and return what reads back from it."""
     requests = read_table(spark, data_dir, "feature_requests").select("bbid", *TEXT_FIELDS, "followup")

@@ -6,15 +6,17 @@ A table of deliveries has one row per file: `file_id`, `kind`, `file_name`, `del
 
 import posixpath
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintloom.sources.layouts import MISSING_MARKERS, Layout
+from sprintloom.sources.layouts import MISSING_MARKERS, Field, Layout
 from sprintloom.sources.storage import absolute_path, hidden_files, is_folder, listed_files, literal_pattern
 from sprintloom.sources.tables import SCHEMAS, literal_table, read_table
 
+MAX_FOUND_COLUMNS = 2_000
+
 _MAX_BYTES_SETTING = "spark.sql.sources.binaryFile.maxLength"
 
 
@@ -76,6 +78,41 @@ def missing_headers(layouts: Mapping[str, Layout]) -> Column:
     return F.array_except(_by_kind(required), "header")
 
 
+def is_usable(layouts: Mapping[str, Layout]) -> Column:
+    """Whether an opened file is of one of these kinds and has every header that its kind requires."""
+    return F.array_size(missing_headers(layouts)) == 0
+
+
+def further_fields(opened: DataFrame, kind: str, layout: Layout) -> Layout:
+    """A text field for each header outside the layout that a usable file of the kind has, in code point order.
+
+    The fields are named by number, so that no spelling of a header can clash with another column.
+    """
+    undeclared = F.array_except("header", F.lit([field.header for field in layout]))
+    headers = opened.where(is_usable({kind: layout})).select(F.explode(undeclared)).distinct()
+    found = enumerate(collect_columns(headers, kind))
+    return tuple(Field(header, f"further_{number}", "string", required=False) for number, (header,) in found)
+
+
+def collect_columns(columns: DataFrame, kind: str) -> list[tuple]:
+    """The sorted rows of a table with one row per column found in files. More than a table can have is an error."""
+    found = sorted(columns.limit(MAX_FOUND_COLUMNS + 1).collect())
+    if len(found) > MAX_FOUND_COLUMNS:
+        raise ValueError(f"The {kind} files have over {MAX_FOUND_COLUMNS} distinct headers; do some lack a header?")
+    return found
+
+
+def unfit_cells(records: DataFrame, layout: Layout, typed: Callable[[Column, str], Column]) -> DataFrame:
+    """The `header` and `raw_value` of those `cells`, one per field, that hold something and yet are `typed` as null."""
+
+    def if_unfit(cell: Column, field: Field) -> Column:
+        is_lost = null_if_missing(cell).isNotNull() & typed(cell, field.data_type).isNull()
+        return F.when(is_lost, F.struct(F.lit(field.header).alias("header"), cell.alias("raw_value")))
+
+    judged = [if_unfit(F.get("cells", n), field) for n, field in enumerate(layout) if field.data_type != "string"]
+    return records.select("file_id", "kind", "record_number", F.inline(F.array_compact(F.array(*judged))))
+
+
 def intake_report(opened: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     """Judge files by their `kind`, the `problem` met in opening them, their `header` and `n_records`."""
     missing, status = missing_headers(layouts), F.col("status")

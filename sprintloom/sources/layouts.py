@@ -1,6 +1,6 @@
 """The kinds of files that are delivered, and the columns that each kind holds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -78,13 +78,14 @@ WORKBOOK_LAYOUTS: dict[str, Layout] = {
 class FileSettings:
     """How a team's files differ from the declared layouts, and what its exports should look like.
 
+    Of a workbook, only the first of the `sheet_names` that it has is read.
     `input_headers` maps a declared header to the one that the files use, and `output_headers` an
     exported column to its header. With `source_headers`, the other exported columns get the header
     that they were read from. With `all_sprint_columns`, the daily hours of snapshots also carry
     every undeclared column of the sprint files.
     """
 
-    sheet_name: str = "Sheet1"
+    sheet_names: Sequence[str] = ("Sheet1",)
     input_headers: Mapping[str, str] = field(default_factory=dict)
     output_headers: Mapping[str, str] = field(default_factory=dict)
     source_headers: bool = False

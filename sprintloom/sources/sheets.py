@@ -5,7 +5,7 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -13,6 +13,9 @@ from xml.etree.ElementTree import Element
 # What the zip and XML readers raise on a file that is cut short, encrypted, garbled or lacks a part.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
+# What stands before the code of an error cell. XML cannot hold this character, so no text starts with it.
+ERROR_MARK = "\x01"
+
 
 class Sheet(NamedTuple):
     """The wanted headers that a sheet has, with their cells row by row; or the `problem` that was met."""
@@ -23,19 +26,23 @@ class Sheet(NamedTuple):
     rows: tuple[list[str | None], ...] = ()
 
 
-def read_sheet(content: bytes, sheet_name: str, wanted_headers: Collection[str]) -> Sheet:
-    """Read a named sheet. Damage anywhere in it voids all its rows; the format allows about a million."""
+def read_sheet(content: bytes, sheet_names: Sequence[str], wanted_headers: Collection[str] | None = None) -> Sheet:
+    """Read the first of the named sheets that exists, by default with every column that has a header.
+
+    Damage anywhere in it voids all its rows; the format allows about a million.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _read_sheet(archive, sheet_name, wanted_headers)
+            return _read_sheet(archive, sheet_names, wanted_headers)
     except _DAMAGE:
         return Sheet("unreadable")
 
 
-def _read_sheet(archive: zipfile.ZipFile, sheet_name: str, wanted_headers: Collection[str]) -> Sheet:
+def _read_sheet(archive: zipfile.ZipFile, sheet_names: Sequence[str], wanted_headers: Collection[str] | None) -> Sheet:
     workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
     ns = workbook.tag.removesuffix("workbook")
-    sheet = next((sheet for sheet in workbook.iter(f"{ns}sheet") if sheet.get("name") == sheet_name), None)
+    listed = list(workbook.iter(f"{ns}sheet"))
+    sheet = next((sheet for name in sheet_names for sheet in listed if sheet.get("name") == name), None)
     if sheet is None:
         return Sheet("missing_sheet")
 
@@ -47,7 +54,9 @@ def _read_sheet(archive: zipfile.ZipFile, sheet_name: str, wanted_headers: Colle
 
     sheet_link = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
     rows = filter(None, (_cells(row, strings, ns) for row in _elements(archive, parts[sheet_link], f"{ns}row")))
-    header = {column: text for column, text in next(rows, {}).items() if text in wanted_headers}
+    header = {column: text for column, text in next(rows, {}).items() if text and not text.startswith(ERROR_MARK)}
+    if wanted_headers is not None:
+        header = {column: text for column, text in header.items() if text in wanted_headers}
     from_1904 = any(settings.get("date1904") in ("1", "true") for settings in workbook.iter(f"{ns}workbookPr"))
     return Sheet(None, from_1904, tuple(header.values()), tuple(list(map(row.get, header)) for row in rows))
 
@@ -60,8 +69,8 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _cells(row: Element, strings: list[str], ns: str) -> dict[int, str | None]:
-    """The row's cells that hold a value, by column number. An error value is None."""
+def _cells(row: Element, strings: list[str], ns: str) -> dict[int, str]:
+    """The row's cells that hold a value, by column number."""
     cells, column = {}, 0
     for cell in row:
         letters = cell.get("r", "").rstrip("0123456789")
@@ -74,12 +83,12 @@ def _cells(row: Element, strings: list[str], ns: str) -> dict[int, str | None]:
     return cells
 
 
-def _stored_text(cell_type: str | None, stored: str, strings: list[str]) -> str | None:
+def _stored_text(cell_type: str | None, stored: str, strings: list[str]) -> str:
     match cell_type:
         case "s":
             return strings[int(stored)]
         case "e":
-            return None
+            return ERROR_MARK + stored
         case "b":
             return "TRUE" if stored == "1" else "FALSE"
         case "d":

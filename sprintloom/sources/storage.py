@@ -12,6 +12,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sprintloom.session import temporary_setting
+
 # A CSV file with line breaks in its cells can only be read by one task, so no file may grow with the data.
 MAX_CSV_FILE_ROWS = 1_000_000
 
@@ -47,18 +49,22 @@ def write_csv(df: DataFrame, output: str, name: str, separator: str = ",") -> st
     """Store `df` as the folder `<output>/<name>` of CSV files, each with a header, and return its path.
 
     Null and empty text both become an empty cell, and timestamps are written to the second.
+    Headers may differ in letter case alone.
     """
     path = _result_folder(df.sparkSession, output, name)
     writer = df.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
-    writer.option("maxRecordsPerFile", MAX_CSV_FILE_ROWS).csv(path, sep=separator, emptyValue="")
+    with temporary_setting(df.sparkSession, "spark.sql.caseSensitive", "true"):
+        writer.option("maxRecordsPerFile", MAX_CSV_FILE_ROWS).csv(path, sep=separator, emptyValue="")
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
-    """Read what `write_csv` wrote. A header or a cell that does not fit the schema is an error."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, separator: str = ",", by_position: bool = False
+) -> DataFrame:
+    """Read what `write_csv` wrote. A cell or, unless read `by_position`, a header that does not fit is an error."""
     # Left at its default, charToEscapeQuoteEscaping is NUL, and NUL would vanish from quoted cells.
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, charToEscapeQuoteEscaping='"')
-    return reader.csv(path, sep=separator, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, sep=separator, multiLine=True, enforceSchema=by_position, mode="FAILFAST")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

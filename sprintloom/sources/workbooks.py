@@ -4,7 +4,7 @@ Executors unzip the workbooks and hand their cells to Spark as text. Checking he
 columns and converting types are column expressions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sprintloom.functions.dates import parse_date
 from sprintloom.functions.numbers import to_integer, to_number
 from sprintloom.session import use_all_cores
-from sprintloom.sources.deliveries import header_places, intake_report, missing_headers, null_if_missing
-from sprintloom.sources.layouts import FileSettings
-from sprintloom.sources.sheets import Sheet, read_sheet
+from sprintloom.sources.deliveries import header_places, intake_report, is_usable, null_if_missing, unfit_cells
+from sprintloom.sources.layouts import FileSettings, Layout
+from sprintloom.sources.sheets import ERROR_MARK, Sheet, read_sheet
 
 _ROWS_PER_CHUNK = 2_000
 _CHUNK = pa.schema(
@@ -34,17 +34,18 @@ _CHUNK = pa.schema(
 )
 
 
-def open_workbooks(files: DataFrame, settings: FileSettings) -> DataFrame:
-    """Unzip one sheet of each workbook into at least one chunk of rows.
+def open_workbooks(files: DataFrame, settings: FileSettings, all_columns: bool = False) -> DataFrame:
+    """Unzip the declared columns, or `all_columns`, of one sheet of each workbook into at least one chunk of rows.
 
     This is the costly step; store its result before both inspecting it and reading its records.
     """
-    wanted_headers = {field.header for layout in settings.workbook_layouts.values() for field in layout}
+    declared = {field.header for layout in settings.workbook_layouts.values() for field in layout}
+    wanted_headers = None if all_columns else declared
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
             content, problem = file["file_bytes"], file["problem"]
-            sheet = Sheet(problem) if problem else read_sheet(content, settings.sheet_name, wanted_headers)
+            sheet = Sheet(problem) if problem else read_sheet(content, settings.sheet_names, wanted_headers)
             facts = {**file, **sheet._asdict(), "n_records": len(sheet.rows)}
             for first_row in range(0, max(len(sheet.rows), 1), _ROWS_PER_CHUNK):
                 chunk = {**facts, "first_row": first_row, "rows": sheet.rows[first_row : first_row + _ROWS_PER_CHUNK]}
@@ -64,11 +65,29 @@ def read_workbook_records(opened: DataFrame, settings: FileSettings) -> DataFram
 
     A cell that is absent, an error, marked as missing or unfit for its type becomes null; its row stays.
     """
-    usable = F.array_size(missing_headers(settings.workbook_layouts)) == 0
-    placed = opened.withColumn("places", header_places(settings.workbook_layouts))
-    records = placed.withColumn("row", F.explode(F.when(usable, F.col("rows"))))
-    records = records.withColumn("cells", F.transform("places", lambda place: F.get("row", place)))
-    layout = settings.workbook_layouts["features"]
+    return _typed_records(_picked_cells(opened, settings.workbook_layouts), settings.workbook_layouts["features"])
+
+
+def read_dataset_records(opened: DataFrame, kind: str, layout: Layout) -> DataFrame:
+    """As `read_workbook_records`, for the workbooks of one kind and any layout."""
+    return _typed_records(_picked_cells(opened, {kind: layout}), layout)
+
+
+def rejected_workbook_cells(opened: DataFrame, kind: str, layout: Layout) -> DataFrame:
+    """The cells of one kind's numbers and dates that are read as null for being errors or unfit for their type."""
+    rejected = unfit_cells(_picked_cells(opened, {kind: layout}), layout, _typed)
+    return rejected.withColumn("raw_value", F.ltrim("raw_value", F.lit(ERROR_MARK)))
+
+
+def _picked_cells(opened: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Per row of a usable workbook: its file's columns, `record_number` from 1, and in `cells` each field's text."""
+    rows = F.posexplode(F.when(is_usable(layouts), F.col("rows"))).alias("index", "row")
+    records = opened.withColumn("places", header_places(layouts)).select("*", rows)
+    number, picked = F.col("first_row") + F.col("index") + 1, F.transform("places", lambda place: F.get("row", place))
+    return records.withColumns({"record_number": number, "cells": picked})
+
+
+def _typed_records(records: DataFrame, layout: Layout) -> DataFrame:
     fields = (_typed(F.get("cells", index), field.data_type).alias(field.name) for index, field in enumerate(layout))
     return records.select("file_id", F.col("kind").alias("dataset"), *fields)
 
@@ -76,7 +95,7 @@ def read_workbook_records(opened: DataFrame, settings: FileSettings) -> DataFram
 def _typed(cell: Column, data_type: str) -> Column:
     match data_type:
         case "string":
-            return null_if_missing(cell)
+            return F.when(~cell.startswith(ERROR_MARK), null_if_missing(cell))
         case "double":
             return to_number(cell)
         case "date":
