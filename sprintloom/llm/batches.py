@@ -1,5 +1,6 @@
 """NumPy views of the Arrow text batches that Spark hands to a task."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -43,6 +44,14 @@ class BatchCache:
         return values
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise sit idle on its peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library keeps freed memory until it is asked for it.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

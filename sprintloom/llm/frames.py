@@ -3,15 +3,18 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sprintloom.functions.names import named
-from sprintloom.session import stage
+from sprintloom.llm.batches import CHUNK_BYTES, release_memory
+from sprintloom.session import stage, temporary_setting
 
 # A screen has one 64-bit word per slot, so at most this many rows are ever broadcast.
 SCREEN_SLOTS = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,13 +28,14 @@ def batch_function(step: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], res
 
     Marked as not deterministic, it is never copied into a filter and so runs once per row.
     """
+    return F.arrow_udf(_in_bounded_memory(SparkSession.active(), step), result_type).asNondeterministic()
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from step(batches)
-        # The worker outlives the task, and would otherwise sit idle on this memory.
-        pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(run, result_type).asNondeterministic()
+def map_batches(
+    df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """The rows that `step` makes of each task's Arrow batches."""
+    return df.mapInArrow(_in_bounded_memory(df.sparkSession, step), schema)
 
 
 def whole_row(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -56,13 +60,8 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 def store(df: DataFrame) -> DataFrame:
     """Compute `df` into a table in the shared folder, and free the shuffle files that nothing will read again."""
-    settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with temporary_setting(df.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return stage(df)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
@@ -91,3 +90,19 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Dat
     probed = rows.join(F.broadcast(words), slot == F.col("_slot"), "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(passes).drop("_slot", "_bits"), probed.where(~passes).drop("_slot", "_bits")
+
+
+def _in_bounded_memory(spark: SparkSession, step: Callable) -> Callable:
+    """`step`, fed with small batches and followed by a release of its memory.
+
+    A batch is copied several times outside the JVM's heap, and by default holds up to 64 MB. Plans
+    run later, so the lower limit stays with the session, unless that has chosen a limit of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from step(batches)
+        release_memory()
+
+    return run

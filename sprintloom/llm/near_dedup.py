@@ -16,6 +16,7 @@ from sprintloom.llm.components import connected_components
 from sprintloom.llm.frames import (
     batch_function,
     document_key,
+    map_batches,
     per_key,
     screen,
     store,
@@ -87,7 +88,7 @@ def similarity_classes(texts: DataFrame, minhash: MinHash, block_texts: int = BL
     def links_in(tiles: DataFrame) -> DataFrame:
         dealt = tiles.join(node_texts, "node").repartition("hub", "left", "right")
         ordered = dealt.sortWithinPartitions("hub", "left", "right", "node")
-        return ordered.mapInArrow(minhash.link_tiles, "left bigint, right bigint")
+        return map_batches(ordered, minhash.link_tiles, "left bigint, right bigint")
 
     # Single blocks are not copied between tiles as paired ones are, so they can be small enough to deal out evenly.
     sized = members.join(per_key(members, "hub", blocks=F.ceil(F.sum("places") / max(block_texts // 4, 2))), "hub")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sprintloom.functions.names import named
-from sprintloom.llm.frames import batch_function, text_or_empty, unpack_row, whole_row
+from sprintloom.llm.frames import batch_function, map_batches, text_or_empty, unpack_row, whole_row
 from sprintloom.llm.tokens import ID_TYPE, count_ids, text_encoder
 
 # Enough pieces to fill each other's gaps, few enough to sort in one task.
@@ -113,7 +113,7 @@ def pack_best_fit(pieces: DataFrame, window: int, shards: int) -> DataFrame:
             yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
 
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return unpack_row(ordered.mapInArrow(place, schema), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    return unpack_row(map_batches(ordered, place, schema), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sprintloom.llm.batches import BatchCache, Pieces, list_array, text_chunks
+from sprintloom.llm.batches import BatchCache, Pieces, list_array, release_memory, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
@@ -49,6 +49,8 @@ def library_encoder(definition: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Parsing the definition takes far more memory than the tokenizer keeps.
+    release_memory()
 
     def encode(pieces: list[str]) -> list[bytes]:
         return [array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes() for piece in pieces]

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sprintloom.functions.names import named
 from sprintloom.llm.batches import BatchCache, text_chunks
-from sprintloom.llm.frames import batch_function, text_or_empty
+from sprintloom.llm.frames import batch_function, map_batches, text_or_empty
 from sprintloom.llm.kernel_svm import FittedSvm, fit_svm
 from sprintloom.llm.sampling import balanced_sample
 from sprintloom.llm.sentences import split_sentences
@@ -59,7 +59,7 @@ def fit_toxicity_model(
             yield pa.record_batch([[field] for field in fields], schema=_MODEL)
 
     # The bounded sample meets in one task, and only the small model comes back.
-    fitted = examples.repartition(1).mapInArrow(fit, from_arrow_schema(_MODEL)).collect()
+    fitted = map_batches(examples.repartition(1), fit, from_arrow_schema(_MODEL)).collect()
     if not fitted:
         return FittedSvm.harmless()
     landmarks, weights, bias, calibration = fitted[0]

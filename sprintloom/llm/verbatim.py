@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintloom.llm.batches import list_array, offsets_of, ranges, row_chunks, run_starts, text_chunks
-from sprintloom.llm.frames import batch_function, per_key, screen, store
+from sprintloom.llm.frames import batch_function, map_batches, per_key, screen, store
 from sprintloom.llm.shingles import window_hashes, window_minima, word_hashes
 
 _STRETCHES_TYPE = "array<struct<anchor: bigint, content: bigint, start: int, count: int>>"
@@ -44,7 +44,7 @@ def repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
     wanted = mixed.groupBy("document").agg(F.collect_set(F.struct("start", "count")).alias("stretches"))
     fetched = screen(texts.select("document", "text"), mixed, "document")[0].dropDuplicates(["document"])
     schema = f"document {texts.schema['document'].dataType.simpleString()}, start int, content bigint"
-    hashed = fetched.join(wanted, "document").mapInArrow(partial(_windows, min_words=min_words), schema)
+    hashed = map_batches(fetched.join(wanted, "document"), partial(_windows, min_words=min_words), schema)
     windows = store(hashed).select("*", _owner())
     holders = per_key(windows, "content", first=F.min("owner"), last=F.max("owner")).where("first < last")
     singly = windows.join(holders, "content").where("owner > first").select("document", "start", F.lit(1))

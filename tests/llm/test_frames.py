@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
 
-from sprintloom.llm.frames import screen
+from sprintloom.llm.batches import CHUNK_BYTES
+from sprintloom.llm.frames import batch_function, map_batches, screen
 from tests.support import rows_of
 
 
@@ -12,3 +14,17 @@ def test_a_screen_passes_every_wanted_row_even_when_it_is_full(spark, monkeypatc
     passing, others = screen(rows, wanted, "key")
     assert set(rows_of(wanted)) <= set(rows_of(passing)) and passing.count() <= most_passing
     assert rows_of(passing.union(others)) == rows_of(rows)
+
+
+def test_long_texts_reach_a_task_in_batches_of_bounded_bytes(spark):
+    def batch_bytes(batches):
+        return (pa.array([batch.nbytes] * len(batch)) for batch in batches)
+
+    def batch_bytes_as_rows(batches):
+        return (pa.record_batch({"bytes": sizes}) for sizes in batch_bytes(batches))
+
+    texts = spark.range(200, numPartitions=1).selectExpr("concat(id, repeat('x', 100000)) AS text")
+    by_column = texts.select(batch_function(batch_bytes, "bigint")("text"))
+    for measured in (by_column, map_batches(texts, batch_bytes_as_rows, "bytes bigint")):
+        sizes = [row[0] for row in measured.collect()]
+        assert len(sizes) == 200 and max(sizes) < 1.1 * CHUNK_BYTES
