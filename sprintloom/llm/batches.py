@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2**22
+CACHED_KEYS = 2**19
 
 
 class Pieces(NamedTuple):
@@ -29,7 +30,7 @@ class Pieces(NamedTuple):
 class BatchCache:
     """Remembers what a function of many keys gave for each, and forgets everything beyond `capacity` keys."""
 
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 2**19):
+    def __init__(self, compute: Callable[[list], Iterable], capacity: int = CACHED_KEYS):
         self._compute, self._capacity, self._known = compute, capacity, {}
 
     def __call__(self, keys: Sequence) -> list:
@@ -45,7 +46,7 @@ class BatchCache:
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. A worker outlives its task, and would otherwise sit idle on its peak."""
+    """Hand freed memory back to the system. A worker would otherwise keep its peak, also while it is idle."""
     pa.default_memory_pool().release_unused()
     # Only the GNU C library keeps freed memory until it is asked for it.
     if trim := getattr(ctypes.pythonapi, "malloc_trim", None):

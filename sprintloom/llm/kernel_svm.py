@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sprintloom.llm.batches import code_points, offsets_of, ranges, run_starts
+from sprintloom.llm.batches import code_points, offsets_of, ranges, release_memory, run_starts
 from sprintloom.llm.sentences import Sentences
 from sprintloom.llm.shingles import HASH_FACTOR, window_hashes
 from sprintloom.llm.string_kernel import Entries, LandmarkKernel
@@ -64,6 +64,7 @@ def fit_svm(sentences: Sentences, is_toxic: np.ndarray, n_landmarks: int, cost:
     word_scores, bias, negatives = np.zeros(n_words), 0.0, np.zeros(0, int)
     word_scores[insults] = 1 + 1 / toxic_counts[insults]
     for _ in range(_PASSES):
+        release_memory()
         margins = sentences.sums(word_scores) + bias
         top = _top_sentences(margins, texts, sentences.text_offsets)
         positives = top[in_toxic[top] & (margins[top] > 0)]

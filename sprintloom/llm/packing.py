@@ -66,7 +66,9 @@ def cut_into_pieces(
     A null or empty text gives one piece that holds `end_id`, and a long text as many as it needs.
     Every row is a document, also if it is repeated or has no id. Other columns are left out.
     """
-    encode, end, step = text_encoder(definition), _id_bytes(end_id), window * ID_TYPE.itemsize
+    # Encoding a piece again is cheap here, so less is held in memory than by default.
+    encode = text_encoder(definition, chunk_bytes=2**20, cached_pieces=2**18)
+    end, step = _id_bytes(end_id), window * ID_TYPE.itemsize
 
     def cut_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in encode(batches):

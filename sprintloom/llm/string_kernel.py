@@ -47,7 +47,7 @@ class LandmarkKernel:
 
     def entries(self, words: Sequence[str]) -> Entries:
         """The kernel matrix, with a row per word and a column per landmark."""
-        width, blocks = max(len(self.landmarks), 1), [Entries(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        width, blocks = max(len(self.landmarks), 1), [Entries(*np.zeros((2, 0), np.int32), np.zeros(0))]
         for start, stop in bounded_runs(np.fromiter(map(len, words), int, len(words)) + 2, _BLOCK_CHARACTERS):
             rows, keys, weights = _subsequences(words[start:stop])
             likely = np.flatnonzero(self._may_hold[keys >> _KEY_BITS - 20])
@@ -55,7 +55,7 @@ class LandmarkKernel:
             counts = self._counts[places] * (self._keys[places] == keys[likely])
             own, theirs = np.repeat(likely, counts), ranges(self._firsts[places], counts)
             cosines = np.bincount(rows[own] * width + self._holders[theirs], weights[own] * self._weights[theirs])
-            cells = np.flatnonzero(cosines >= FLOOR ** (1 / DEGREE))
+            cells = np.flatnonzero(cosines >= FLOOR ** (1 / DEGREE)).astype(np.int32)
             blocks.append(Entries(start + cells // width, cells % width, cosines[cells] ** DEGREE))
         return Entries(*map(np.concatenate, zip(*blocks)))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sprintloom.llm.batches import BatchCache, Pieces, list_array, release_memory, text_chunks
+from sprintloom.llm.batches import CACHED_KEYS, CHUNK_BYTES, BatchCache, Pieces, list_array, release_memory, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
@@ -84,11 +84,17 @@ def fastest_encoder(definition: str) -> PieceEncoder:
     return encode
 
 
-def text_encoder(definition: str, encoder: Callable[[str], PieceEncoder] = fastest_encoder) -> TextEncoder:
+def text_encoder(
+    definition: str,
+    encoder: Callable[[str], PieceEncoder] = fastest_encoder,
+    chunk_bytes: int = CHUNK_BYTES,
+    cached_pieces: int = CACHED_KEYS,
+) -> TextEncoder:
     """A function for tasks, from their batches of texts to the ids of those texts; null and empty texts have none.
 
     Texts are cut where words begin and end, and a task encodes each distinct piece once.
     A tokenizer whose tokens reach across such a cut is refused. Executors need no tokenizer file.
+    `chunk_bytes` and `cached_pieces` trade a task's memory against its time, and never change an id.
     """
     plain = library_encoder(definition)
     probes = [_PROBE, *(f"a\n\n{token['content']} b" for token in json.loads(definition)["added_tokens"])]
@@ -98,8 +104,8 @@ def text_encoder(definition: str, encoder: Callable[[str], PieceEncoder] = faste
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_pieces = None
-        for texts in text_chunks(batches):
-            encode_pieces = encode_pieces or BatchCache(encoder(shared.value))
+        for texts in text_chunks(batches, chunk_bytes):
+            encode_pieces = encode_pieces or BatchCache(encoder(shared.value), cached_pieces)
             yield _encode_texts(texts, encode_pieces)
 
     return encode

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sprintloom.functions.names import named
-from sprintloom.llm.batches import BatchCache, text_chunks
+from sprintloom.llm.batches import BatchCache, release_memory, text_chunks
 from sprintloom.llm.frames import batch_function, map_batches, text_or_empty
 from sprintloom.llm.kernel_svm import FittedSvm, fit_svm
 from sprintloom.llm.sampling import balanced_sample
@@ -54,6 +54,7 @@ def fit_toxicity_model(
         if received := list(batches):
             sample = pa.Table.from_batches(received).sort_by("id")
             sentences = split_sentences(sample["text"].combine_chunks())
+            release_memory()
             model = fit_svm(sentences, sample["label"].to_numpy() == 1, n_landmarks, cost, seed)
             fields = [model.kernel.landmarks, model.weights.tolist(), model.bias, model.calibration.tolist()]
             yield pa.record_batch([[field] for field in fields], schema=_MODEL)
