@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 
 from sprintloom.llm.batches import bounded_runs, list_array, offsets_of, row_chunks, text_chunks
-from sprintloom.llm.shingles import shingle_sets
+from sprintloom.llm.shingles import HASHED_BYTES, shingle_sets
 
 SKETCH_TYPE = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>>"
 
@@ -76,7 +76,7 @@ class MinHash:
 
     def sketch(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Per text, the size and 128-bit digest of its set and a bucket for each band. An empty set has only a size."""
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, HASHED_BYTES):
             shingles, offsets = shingle_sets(texts, self.shingle_words, self.min_words)
             sizes = np.diff(offsets)
             digests = [xxhash.xxh3_128_digest(shingles[a:b]) if a < b else None for a, b in pairwise(offsets.tolist())]
@@ -97,7 +97,7 @@ class MinHash:
         yield _link_batch(links)
 
     def _members(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Member]:
-        for rows in row_chunks(batches):
+        for rows in row_chunks(batches, HASHED_BYTES):
             shingles, offsets = shingle_sets(rows["text"], self.shingle_words)
             tiles = zip(*(rows[name].to_numpy().tolist() for name in ("hub", "left", "right")))
             blocks, parts = rows["block"].to_numpy().tolist(), rows["part"].to_numpy().tolist()

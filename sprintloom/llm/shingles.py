@@ -12,6 +12,9 @@ from sprintloom.llm.batches import offsets_of, ranges, run_starts, split_words
 # 2**64 divided by the golden ratio: multiplying by it spreads any change over the high bits.
 HASH_FACTOR = 0x9E3779B97F4A7C15
 
+# The text that is hashed at once; its words and their runs take some twenty times as much memory.
+HASHED_BYTES = 2**20
+
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with A-Z in lower case, and the offsets of each text's words."""

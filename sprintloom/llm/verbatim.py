@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sprintloom.llm.batches import list_array, offsets_of, ranges, row_chunks, run_starts, text_chunks
 from sprintloom.llm.frames import batch_function, map_batches, per_key, screen, store
-from sprintloom.llm.shingles import window_hashes, window_minima, word_hashes
+from sprintloom.llm.shingles import HASHED_BYTES, window_hashes, window_minima, word_hashes
 
 _STRETCHES_TYPE = "array<struct<anchor: bigint, content: bigint, start: int, count: int>>"
 
@@ -57,7 +57,7 @@ def _owner() -> Column:
 
 def _stretches(batches: Iterator[pa.Array], min_words: int) -> Iterator[pa.Array]:
     anchor_words = max(min_words // 3, 1)
-    for texts in text_chunks(batches):
+    for texts in text_chunks(batches, HASHED_BYTES):
         words, word_offsets = word_hashes(texts)
         counts = np.maximum(np.diff(word_offsets) - min_words + 1, 0)
         positions, offsets = ranges(word_offsets[:-1], counts), offsets_of(counts)
@@ -76,7 +76,7 @@ def _stretches(batches: Iterator[pa.Array], min_words: int) -> Iterator[pa.Array
 
 
 def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for rows in row_chunks(batches):
+    for rows in row_chunks(batches, HASHED_BYTES):
         words, word_offsets = word_hashes(rows["text"])
         firsts, counts = (field.to_numpy() for field in rows["stretches"].flatten().flatten())
         stretch_rows = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["stretches"]).to_numpy())
