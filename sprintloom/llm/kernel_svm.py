@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sprintloom.llm.batches import code_points, offsets_of, ranges, release_memory, run_starts
+from sprintloom.llm.batches import code_points, ranges, release_memory, run_starts
 from sprintloom.llm.sentences import Sentences
 from sprintloom.llm.shingles import HASH_FACTOR, window_hashes
 from sprintloom.llm.string_kernel import Entries, LandmarkKernel
@@ -23,6 +23,9 @@ _CUE_BITS = 22
 _INSULT_PURITY = 0.97
 # The share of toxic texts that calibration expects to hold just one insult, and that in disguise.
 _LONE_INSULT_SHARE = 0.01
+# How many sentences and kernel entries are worked on at once, which bounds the temporary arrays.
+_BLOCK_SENTENCES = 2**10
+_BLOCK_ENTRIES = 2**16
 
 
 class FittedSvm(NamedTuple):
@@ -72,7 +75,8 @@ def fit_svm(sentences: Sentences, is_toxic: np.ndarray, n_landmarks: int, cost:
         chosen = _sentence_kernels(sentences, np.concatenate([positives, negatives]), entries, len(whitening))
         disguised = chosen[: len(positives)] + _disguises(sentences, positives, word_scores, kernel, seed)
         signs = np.repeat(np.float32([1, -1]), [2 * len(positives), len(negatives)])
-        direction, bias = _squared_hinge_svm(np.vstack([disguised, chosen]) @ whitening, signs, cost)
+        chosen = chosen @ whitening
+        direction, bias = _squared_hinge_svm(np.vstack([disguised @ whitening, chosen]), signs, cost)
         weights = whitening @ direction
         word_scores = _times(entries, weights, n_words)
 
@@ -131,13 +135,14 @@ def _top_sentences(margins: np.ndarray, texts: np.ndarray, text_offsets: np.ndar
 
 def _sentence_kernels(sentences: Sentences, chosen: np.ndarray, entries: Entries, width: int) -> np.ndarray:
     """The kernel between each chosen sentence and each landmark."""
-    lengths = np.diff(sentences.offsets)[chosen]
-    codes = sentences.codes[ranges(sentences.offsets[chosen], lengths)]
-    per_word = np.bincount(entries.rows, minlength=len(sentences.words))
-    cells = ranges(offsets_of(per_word)[codes], per_word[codes])
-    rows = np.repeat(np.repeat(np.arange(len(chosen)), lengths), per_word[codes])
-    sums = np.zeros((len(chosen), width), np.float32)
-    np.add.at(sums, (rows, entries.columns[cells]), entries.values[cells])
+    starts, lengths = sentences.offsets[chosen], np.diff(sentences.offsets)[chosen]
+    word_offsets = np.searchsorted(entries.rows, np.arange(len(sentences.words) + 1, dtype=entries.rows.dtype))
+    per_word, sums = np.diff(word_offsets), np.zeros((len(chosen), width), np.float32)
+    for block in _blocks(len(chosen), _BLOCK_SENTENCES):
+        codes = sentences.codes[ranges(starts[block], lengths[block])]
+        cells = ranges(word_offsets[codes], per_word[codes])
+        rows = np.repeat(np.repeat(np.arange(block.start, block.stop), lengths[block]), per_word[codes])
+        np.add.at(sums, (rows, entries.columns[cells]), entries.values[cells])
     return sums
 
 
@@ -199,4 +204,11 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _times(entries: Entries, weights: np.ndarray, n_rows: int) -> np.ndarray:
-    return np.bincount(entries.rows, entries.values * weights[entries.columns], n_rows).astype(float)
+    products, weights = np.zeros(n_rows), weights.astype(float)
+    for block in _blocks(len(entries.rows), _BLOCK_ENTRIES):
+        np.add.at(products, entries.rows[block], entries.values[block] * weights[entries.columns[block]])
+    return products
+
+
+def _blocks(count: int, size: int) -> list[slice]:
+    return [slice(start, min(start + size, count)) for start in range(0, count, size)]

@@ -47,7 +47,9 @@ class LandmarkKernel:
 
     def entries(self, words: Sequence[str]) -> Entries:
         """The kernel matrix, with a row per word and a column per landmark."""
-        width, blocks = max(len(self.landmarks), 1), [Entries(*np.zeros((2, 0), np.int32), np.zeros(0))]
+        width = max(len(self.landmarks), 1)
+        column_type = np.min_scalar_type(width)
+        blocks = [Entries(np.zeros(0, np.int32), np.zeros(0, column_type), np.zeros(0, np.float32))]
         for start, stop in bounded_runs(np.fromiter(map(len, words), int, len(words)) + 2, _BLOCK_CHARACTERS):
             rows, keys, weights = _subsequences(words[start:stop])
             likely = np.flatnonzero(self._may_hold[keys >> _KEY_BITS - 20])
@@ -56,7 +58,8 @@ class LandmarkKernel:
             own, theirs = np.repeat(likely, counts), ranges(self._firsts[places], counts)
             cosines = np.bincount(rows[own] * width + self._holders[theirs], weights[own] * self._weights[theirs])
             cells = np.flatnonzero(cosines >= FLOOR ** (1 / DEGREE)).astype(np.int32)
-            blocks.append(Entries(start + cells // width, cells % width, cosines[cells] ** DEGREE))
+            values = (cosines[cells] ** DEGREE).astype(np.float32)
+            blocks.append(Entries(start + cells // width, (cells % width).astype(column_type), values))
         return Entries(*map(np.concatenate, zip(*blocks)))
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
