@@ -3,9 +3,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sprintloom.learning.sampling import with_folds, with_holdout, with_random_position
+from sprintloom.learning.sampling import at_most, with_folds, with_holdout, with_random_position
 from sprintloom.plans.features import holdout_split
-from tests.support import defined_result, rows_of
+from tests.support import defined_result, measuring, rows_of
 
 
 def test_positions_are_a_permutation_that_only_the_seed_changes(spark):
@@ -25,6 +25,14 @@ def test_the_test_set_is_a_fifth_rounded_up(spark, n_rows, n_test):
     assert sorted(subsets) == ["test"] * n_test + ["train"] * (n_rows - n_test)
 
 
+def test_a_sample_is_the_start_of_the_random_order_and_does_not_shuffle_the_rest(spark):
+    rows = spark.range(0, 200_000, numPartitions=1)
+    with measuring(spark) as work:
+        sample = at_most(rows, "id", 500, seed=1)
+    assert rows_of(sample) == rows_of(with_random_position(rows, "id", 1).where("position < 500"), "id")
+    assert work["rows_shuffled"] < 20_000
+
+
 def test_larger_folds_come_first(spark):
     sizes = with_folds(spark.range(13), "id", 5).groupBy("fold").count()
     assert rows_of(sizes) == [(1, 3), (2, 3), (3, 3), (4, 2), (5, 2)]
